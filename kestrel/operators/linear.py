@@ -84,22 +84,51 @@ def compress(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_n"))
 
 
+def score_sql(features: list[str], weights: list[float]) -> str:
+    """x . w as SQL text, evaluated left to right."""
+    if not features:
+        return "0D"
+    return " + ".join(f"{c} * CAST({float(w)!r} AS DOUBLE)" for c, w in zip(features, weights))
+
+
 def _pass(comp: DataFrame, features, label, w, loss_fn, delta_fn, with_grad=True):
-    z = linear_score(features, w)
-    y = F.col(label).cast("double")
-    n = F.col("_n")
-    p = sigmoid(z)
+    # z and p come from one SQL projection, so the aggregate works on plain
+    # column references and the plan stays cheap to build every epoch.
+    s = comp.selectExpr(*features, f"CAST({label} AS DOUBLE) AS _y", "_n", f"{score_sql(features, w)} AS _z")
+    s = s.selectExpr("*", "1D / (1D + exp(-_z)) AS _p")
+    y, p, z, n = F.col("_y"), F.col("_p"), F.col("_z"), F.col("_n")
     aggs = [F.sum(n).alias("rows"), F.sum(n * loss_fn(y, p)).alias("loss")]
     if with_grad:
         d = delta_fn(y, p, z)
         aggs += [F.sum(n * d * F.col(c)).alias(f"g{k}") for k, c in enumerate(features)]
-    r = comp.agg(*aggs).collect()[0]
+    r = s.agg(*aggs).collect()[0]
     rows = r["rows"] or 0.0
     loss = (r["loss"] / rows) if rows else None
     grad = [r[f"g{k}"] or 0.0 for k in range(len(features))] if with_grad else None
     return loss, grad
 
 
+ROWS_PER_PARTITION = 500_000
+
+
+def cached_compressed(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """The compressed training frame, cached with partitions sized to its rows.
+
+    Iterative passes pay a scheduling cost per task, so a small compressed
+    frame is held in few partitions while a large one keeps about
+    ``ROWS_PER_PARTITION`` rows per partition.
+    """
+    comp = compress(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    m = comp.count()
+    parts = max(1, -(-m // ROWS_PER_PARTITION))
+    if comp.rdd.getNumPartitions() > parts:
+        sized = comp.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        sized.count()
+        comp.unpersist()
+        return sized
+    return comp
+
+
 def gradient(
     df: DataFrame, features: list[str], label: str, weights: list[float], delta: str | DeltaFn = "bce"
 ) -> list[float]:
@@ -130,7 +159,7 @@ def fit_full_batch(
     the weights after that epoch's update.
     """
     loss_fn, delta_fn = LOSSES[loss] if isinstance(loss, str) else loss
-    comp = compress(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    comp = cached_compressed(df, features, label)
     try:
         if rate is None:
             n = n_rows if n_rows is not None else int(comp.agg(F.sum("_n")).collect()[0][0] or 0)
