@@ -78,7 +78,8 @@ def _logistic_block(x, y, t, w, epochs, rate):
     out = []
     for k in range(epochs + 1):
         z = wx * x + wy * y + b
-        p = 1.0 / (1.0 + np.exp(-z))
+        with np.errstate(over="ignore"):
+            p = 1.0 / (1.0 + np.exp(-z))
         q = np.clip(p, CLAMP, 1.0 - CLAMP)
         loss = float(np.mean(-(t * np.log(q) + (1.0 - t) * np.log(1.0 - q))))
         acc = float(np.mean(((p >= 0.5).astype(np.float64) == t).astype(np.float64)))
