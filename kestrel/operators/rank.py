@@ -134,3 +134,28 @@ def exact_split(
         split_col, F.when(F.col("_split_rank") < k, F.lit("test")).otherwise(F.lit("train"))
     ).drop("_split_rank")
     return out, n - k, k
+
+
+def rows_at(df: DataFrame, key: str, positions: list[int], rank_col: str = "idx") -> DataFrame:
+    """The rows at the given 0-based positions of the ``key`` order.
+
+    Rows are cut into key-ordered buckets and counted; only the buckets
+    that hold a requested position are ranked, so a lookup does not sort
+    the whole table.  Positions that are negative or past the end give no row.
+    """
+    n = df.count()
+    wanted = sorted({int(p) for p in positions if 0 <= int(p) < n})
+    if not wanted:
+        return df.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
+    b = with_quantile_bucket(df, key, bucket_count(n), "_kb")
+    counts = sorted((r[0], r[1]) for r in b.groupBy("_kb").count().collect())
+    offsets, start = {}, 0
+    for kb, c in counts:
+        offsets[kb] = (start, c)
+        start += c
+    need = sorted({kb for kb, (o, c) in offsets.items() for p in wanted if o <= p < o + c})
+    sub = b.where(F.col("_kb").isin(need))
+    off = F.create_map(*[x for kb in need for x in (F.lit(kb), F.lit(offsets[kb][0]))])
+    within = Window.partitionBy("_kb").orderBy(key)
+    ranked = sub.withColumn(rank_col, (off[F.col("_kb")] + F.row_number().over(within) - 1).cast("long"))
+    return ranked.where(F.col(rank_col).isin(wanted)).drop("_kb")
