@@ -160,18 +160,23 @@ def _list_array(values: np.ndarray, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), type=pa.float64()))
 
 
-def score_images(images: DataFrame, net: Network, model_id: int, output: str = "log_probs") -> DataFrame:
-    """Per image: ``log_probs`` (10 values), or ``first_layer`` (X W1 + b1).
+def score_images(
+    images: DataFrame, net: Network, model_id: int, output: str = "log_probs", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per image: ``log_probs`` (class log-probabilities) or ``z`` (the first
+    layer X W1 + b1), beside model_id, image_id and the ``keep`` columns.
 
     ``images`` has image_id and pixels (784 bytes each, already checked).
-    Runs per Arrow batch; the input order and partitioning are kept.
+    Runs per Arrow batch with no shuffle; input order and partitioning are kept.
     """
     width = net.layers[0][0].shape[1] if output == "first_layer" else net.layers[-1][0].shape[1]
     col = "z" if output == "first_layer" else "log_probs"
+    kept = [images.schema[c] for c in keep]
     schema = T.StructType(
         [
             T.StructField("model_id", T.LongType(), False),
             T.StructField("image_id", T.LongType(), False),
+            *kept,
             T.StructField(col, T.ArrayType(T.DoubleType(), False), False),
         ]
     )
@@ -187,11 +192,13 @@ def score_images(images: DataFrame, net: Network, model_id: int, output: str = "
             else:
                 out = log_softmax_rows(relu_forward(net, x))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(rb.num_rows, model_id, dtype=np.int64)), rb.column("image_id"), _list_array(out, width)],
-                names=["model_id", "image_id", col],
+                [pa.array(np.full(rb.num_rows, model_id, dtype=np.int64)), rb.column("image_id")]
+                + [rb.column(c) for c in keep]
+                + [_list_array(out, width)],
+                names=["model_id", "image_id", *keep, col],
             )
 
-    return images.select("image_id", "pixels").mapInArrow(run, schema)
+    return images.select("image_id", "pixels", *keep).mapInArrow(run, schema)
 
 
 # ----------------------------------------------------------------- training
@@ -232,3 +239,99 @@ def sgd_epoch(net: Network, x: np.ndarray, y: np.ndarray, rate: float, batch_siz
         losses.append(loss)
         cur = Network([(w - rate * gw, b - rate * gb) for (w, b), (gw, gb) in zip(cur.layers, grads)])
     return cur, losses
+
+
+def _shard_epoch_fn(current: Network, rate: float, batch_size: int):
+    """One epoch of ordered batch updates over a shard's images."""
+
+    def shard_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_u", "image_id"], kind="stable")
+        x = decode_normalize(pdf["pixels"].tolist())
+        y = pdf["label"].to_numpy(np.int64)
+        fitted, bl = sgd_epoch(current, x, y, rate, batch_size)
+        return pd.DataFrame(
+            {
+                "_shard": [int(pdf["_shard"].iloc[0])],
+                "n": [len(pdf)],
+                "loss_sum": [float(np.sum(bl))],
+                "n_batches": [len(bl)],
+                "params": [fitted.flat()],
+            }
+        )
+
+    return shard_epoch
+
+
+ROWS_PER_SHARD = 20_000
+
+
+def fit_mlp(
+    train: DataFrame,
+    sizes: list[int],
+    epochs: int = 10,
+    rate: float = 0.003,
+    seed: int = 42,
+    batch_size: int = 64,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> tuple[Network, list[float]]:
+    """Mini-batch descent on mean NLL; returns the network and the epoch losses.
+
+    ``train`` has image_id, label and pixels.  Each epoch, every shard
+    orders its images by the keyed draw u('epoch<e>', image_id), runs the
+    batch updates from the current parameters, and reports its parameters,
+    image count and batch losses; parameters are averaged weighted by
+    images with a grouped aggregate over parameter positions.  The epoch
+    loss is the unweighted mean of all batch losses, each taken before its
+    batch's update.
+    """
+    from pyspark import StorageLevel
+
+    from kestrel.functions.core import keyed_uniform
+
+    n = train.count()
+    shards = max(1, math.ceil(n / rows_per_shard))
+    base = train.select(
+        "image_id",
+        "label",
+        "pixels",
+        F.least(F.floor(keyed_uniform("shard", F.col("image_id"), seed) * shards), F.lit(shards - 1))
+        .cast("int")
+        .alias("_shard"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    net = init_network(sizes, seed)
+    losses: list[float] = []
+    out_schema = T.StructType(
+        [
+            T.StructField("_shard", T.IntegerType(), False),
+            T.StructField("n", T.LongType(), False),
+            T.StructField("loss_sum", T.DoubleType(), False),
+            T.StructField("n_batches", T.LongType(), False),
+            T.StructField("params", T.ArrayType(T.DoubleType(), False), False),
+        ]
+    )
+    try:
+        for e in range(1, epochs + 1):
+            shard_epoch = _shard_epoch_fn(net, rate, batch_size)
+            res = (
+                base.withColumn("_u", keyed_uniform(f"epoch{e}", F.col("image_id"), seed))
+                .groupBy("_shard")
+                .applyInPandas(shard_epoch, out_schema)
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            try:
+                tot = res.agg(F.sum("n"), F.sum("loss_sum"), F.sum("n_batches")).first()
+                losses.append(float(tot[1]) / float(tot[2]))
+                avg = (
+                    res.select("n", F.posexplode("params").alias("pos", "v"))
+                    .groupBy("pos")
+                    .agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
+                    .orderBy("pos")
+                )
+                # One value per network parameter: the size is fixed by the architecture.
+                flat = np.array([r[0] for r in avg.select("v").collect()], dtype=np.float64)
+                net = Network.from_flat(net.sizes, flat)
+            finally:
+                res.unpersist()
+    finally:
+        base.unpersist()
+    return net, losses
