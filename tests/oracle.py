@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v):
         return int(v)
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize("UTC").isoformat()
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").isoformat() if v.tzinfo else v.tz_localize("UTC").isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
