@@ -21,6 +21,9 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+ROUNDING_STEP = 1.0001e-6
+
+
 def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
@@ -64,5 +67,7 @@ def _close(a, b, tol):
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= tol * max(1.0, abs(b))
+        # Both sides were rounded to 6 decimals in _norm, which alone can
+        # move them one step of 1e-6 apart.
+        return abs(a - b) <= tol * max(1.0, abs(b)) + ROUNDING_STEP
     return a == b
