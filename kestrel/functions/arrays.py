@@ -120,3 +120,25 @@ def reshape_rows(v, rows: int, cols: int) -> Column:
     """Row-major reshape of a flat array into rows x cols."""
     v = _c(v)
     return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.slice(v, r * cols + 1, cols))
+
+
+def constant_like(v, value: float) -> Column:
+    """An array of the same length as ``v`` with every element ``value``."""
+    return F.transform(_c(v), lambda x: F.lit(float(value)))
+
+
+def index_range(n) -> Column:
+    """The half-open range [0, n) as an array of longs; empty when n <= 0."""
+    n = _c(n).cast("long")
+    return F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def linspace(lo: float, hi: float, n) -> Column:
+    """n evenly spaced doubles from lo to hi inclusive: lo + i (hi - lo) / (n - 1),
+    with the last element exactly hi; [lo] when n = 1, empty when n <= 0."""
+    n = _c(n).cast("long")
+    step = F.when(n > 1, (F.lit(float(hi)) - F.lit(float(lo))) / (n - 1).cast("double")).otherwise(F.lit(0.0))
+    return F.transform(
+        index_range(n),
+        lambda i: F.when((n > 1) & (i == n - 1), F.lit(float(hi))).otherwise(F.lit(float(lo)) + i.cast("double") * step),
+    )

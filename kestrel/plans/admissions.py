@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.core import dot, sigmoid, sigmoid_derivative
 from kestrel.operators import encode, linear, rank
 from kestrel.session import run_folder
 from kestrel.sources import clean
@@ -197,8 +198,6 @@ def loss_gradient(spark: SparkSession, folder: str, weights: list[float] | None
     f = _clean_features(spark, folder)
     comp = linear.compress(f, FEATURES, "admit")
     z = linear.linear_score(FEATURES, w)
-    from kestrel.functions.core import sigmoid
-
     p = sigmoid(z)
     y = F.col("admit").cast("double")
     n = F.col("_n")
@@ -318,8 +317,6 @@ def admissions_holdout_accuracy(
         [(k, FEATURES[k], float(w)) for k, w in enumerate(fit.weights)], "k int, feature string, weight double"
     ).write.parquet(base + "/weights")
     z = linear.linear_score(FEATURES, fit.weights)
-    from kestrel.functions.core import sigmoid
-
     pred = (sigmoid(z) > 0.5).cast("int")
     test = s.where(F.col("split") == "test")
     res = test.agg(
@@ -332,3 +329,50 @@ def admissions_holdout_accuracy(
         F.col("n_correct").cast("bigint"),
         F.when(F.col("n_test") > 0, F.col("n_correct") / F.col("n_test")).alias("accuracy"),
     )
+
+
+# Example weights for scoring assembled admissions vectors: one per feature
+# [gre/800, gpa/4, r1, r2, r3, r4, 1.0]; callers pass their own.
+SCORE_WEIGHTS = [0.5, 0.5, 0.4, 0.1, -0.1, -0.4, -0.5]
+
+
+def _scored_vectors(spark, folder, weights, bias):
+    w = SCORE_WEIGHTS if weights is None else [float(v) for v in weights]
+    if len(w) != len(FEATURES):
+        raise ValueError(f"expected {len(FEATURES)} weights, got {len(w)}")
+    a = encode.assemble(clean.admissions_clean(_applicants(spark, folder)))
+    z = dot("features", F.array(*[F.lit(v) for v in w])) + F.lit(float(bias))
+    return a.select("applicant_id", z.alias("z"))
+
+
+def linear_score(spark: SparkSession, folder: str, weights: list[float] | None = None, bias: float = 0.0) -> DataFrame:
+    """z = x . w + b for every clean applicant's assembled feature vector.
+
+    The generic form for vectors of any width: the product of the two
+    arrays summed left to right, one native expression per row.
+    """
+    return _scored_vectors(spark, folder, weights, bias)
+
+
+def _score_sql(weights: list[float], bias: float) -> str:
+    x = ["CAST(gre AS DOUBLE) / 800.0", "gpa / 4.0"] + [f"CAST(rank = {k} AS DOUBLE)" for k in encode.RANKS] + ["1.0"]
+    terms = " + ".join(f"({xk}) * {float(wk)!r}" for xk, wk in zip(x, weights))
+    return f"(0.0 + {terms}) + {float(bias)!r}"
+
+
+LINEAR_SCORE_SQL = f"""
+SELECT applicant_id, {_score_sql(SCORE_WEIGHTS, 0.0)} AS z FROM ({ADMISSIONS_CLEAN_SQL})
+"""
+
+
+def sigmoid_scores(spark: SparkSession, folder: str, weights: list[float] | None = None, bias: float = 0.0) -> DataFrame:
+    """z = x . w + b, p = sigmoid(z) and its derivative p (1 - p) per clean applicant."""
+    s = _scored_vectors(spark, folder, weights, bias)
+    p = sigmoid("z")
+    return s.select("applicant_id", "z", p.alias("p")).withColumn("dp", sigmoid_derivative("p"))
+
+
+SIGMOID_SQL = f"""
+SELECT applicant_id, z, p, p * (1 - p) AS dp
+FROM (SELECT applicant_id, z, 1.0 / (1.0 + exp(-z)) AS p FROM ({LINEAR_SCORE_SQL}))
+"""

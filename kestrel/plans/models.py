@@ -1,6 +1,6 @@
 """Candidate-model jobs: score two-input linear models on the four Boolean
 inputs, name the function each computes, draw their decision lines, and
-check and transform their weight vectors."""
+check, transform and size new arrays by their weight vectors."""
 
 from __future__ import annotations
 
@@ -165,3 +165,36 @@ def array_broadcast(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 ARRAY_BROADCAST_SQL = """
 SELECT model_id, [weights, weights, weights] AS repeated FROM (SELECT DISTINCT * FROM candidate_models)
 """
+
+
+def array_construct(
+    spark: SparkSession, folder: str, fill: float = 7.0, lo: float = 0.0, hi: float = 1.0
+) -> DataFrame:
+    """Arrays sized by each distinct model's weight vector (n elements):
+    zeros, ones like the weights, a constant fill, n evenly spaced values
+    from lo to hi inclusive (just lo when n = 1; the last is exactly hi),
+    and the half-open range 0..n-1.  An empty weight vector gives empty
+    arrays."""
+    d = clean.models_distinct(_models(spark, folder))
+    n = F.size("weights")
+    return d.select(
+        "model_id",
+        n.cast("int").alias("n"),
+        A.constant_like("weights", 0.0).alias("zeros"),
+        A.constant_like("weights", 1.0).alias("ones"),
+        A.constant_like("weights", fill).alias("filled"),
+        A.linspace(lo, hi, n).alias("linspace"),
+        A.index_range(n).alias("range"),
+    )
+
+
+ARRAY_CONSTRUCT_SQL = """
+SELECT model_id, CAST(n AS INTEGER) AS n,
+  list_transform(weights, lambda x: 0.0) AS zeros,
+  list_transform(weights, lambda x: 1.0) AS ones,
+  list_transform(weights, lambda x: 7.0) AS filled,
+  list_transform(range(n), lambda i: CASE WHEN n > 1 AND i = n - 1 THEN 1.0
+                                     ELSE 0.0 + i * (CASE WHEN n > 1 THEN (1.0 - 0.0) / (n - 1) ELSE 0.0 END) END) AS linspace,
+  range(n) AS range
+FROM (SELECT model_id, weights, len(weights) AS n FROM (SELECT DISTINCT * FROM candidate_models))
+"""

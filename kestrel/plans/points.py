@@ -1,5 +1,5 @@
 """Labelled-point jobs: load and clean points, binarize labels, filter
-classes, count and bound each dataset, score given linear models, and fit
+classes, count and bound each dataset, score given linear and step models, and fit
 one logistic model and one perceptron per dataset."""
 
 from __future__ import annotations
@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.core import step
 from kestrel.operators import linear, pointfit
 from kestrel.session import run_folder
 from kestrel.sources import clean
@@ -240,3 +241,20 @@ def perceptron_step(
 ) -> DataFrame:
     """One ordered pass per dataset from (w_x, w_y, b)."""
     return pointfit.perceptron_one_pass(_clean(spark, folder), (w_x, w_y, b), rate, max_rows_in_task)
+
+
+def step_output(spark: SparkSession, folder: str, w_x: float = 1.0, w_y: float = 1.0, b: float = -1.0) -> DataFrame:
+    """Perceptron step output of every distinct point, unusable ones included.
+
+    z = w_x x + w_y y + b and out = 1.0 when z >= 0, else 0.0.  A NaN or
+    NULL feature makes z NaN or NULL, and the step gives 0.0 for both.
+    """
+    d = _raw(spark, folder).dropDuplicates(["point_id"])
+    z = F.col("x") * F.lit(float(w_x)) + F.col("y") * F.lit(float(w_y)) + F.lit(float(b))
+    return d.select("point_id", z.alias("z")).withColumn("out", step("z"))
+
+
+STEP_SQL = """
+SELECT point_id, z, CASE WHEN z IS NOT NULL AND NOT isnan(z) AND z >= 0 THEN 1.0 ELSE 0.0 END AS out
+FROM (SELECT point_id, x * 1.0 + y * 1.0 + -1.0 AS z FROM (SELECT DISTINCT * FROM labeled_points))
+"""
