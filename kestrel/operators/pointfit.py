@@ -7,9 +7,16 @@ share of all rows, so each fit has two exact paths chosen from counted
 sizes:
 
 * a dataset with at most ``max_rows_in_task`` rows is fitted inside one
-  Arrow-batched task (``applyInPandas`` grouped by dataset): its rows are
-  a proven-bounded block of three double columns, and every epoch is a
-  vectorised NumPy pass (logistic) or a tight loop (perceptron);
+  task: its rows are a proven-bounded block of three double columns.
+  Rows are hash-partitioned by dataset into a task count derived from the
+  counted rows (an explicit count, so adaptive execution does not fold
+  the CPU-heavy fits into a few tasks) and sorted by dataset.  Logistic
+  descent streams whole datasets out of the sorted partition in chunks
+  and fits every dataset of a chunk at once: each epoch is one vectorised
+  NumPy pass over the chunk with per-dataset sums by ``bincount``, so
+  thousands of tiny datasets cost no more than one large one.  The
+  perceptron, a sequential rule, runs a tight loop per dataset
+  (``applyInPandas``);
 * a larger dataset never sits in one task.  Logistic descent runs one
   grouped aggregate per epoch over the cached rows of all large datasets,
   with the current parameters broadcast (one row per large dataset, at
@@ -53,44 +60,126 @@ def dataset_sizes(points: DataFrame) -> DataFrame:
     return points.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
 
 
-def split_by_size(points: DataFrame, max_rows_in_task: int) -> tuple[DataFrame, DataFrame, list[int]]:
-    """(rows of bounded datasets, rows of large datasets, ids of large datasets).
+ROWS_PER_FIT_TASK = 250_000
+FIT_CHUNK_ROWS = 250_000
 
-    Only the ids of large datasets reach the driver; there are at most
+
+def split_by_size(points: DataFrame, max_rows_in_task: int) -> tuple[DataFrame, DataFrame, list[int], int]:
+    """(rows of bounded datasets, rows of large datasets, ids of large
+    datasets, number of rows in bounded datasets).
+
+    One aggregate over the per-dataset counts; only the ids of large
+    datasets reach the driver, and there are at most
     ``total_rows / max_rows_in_task`` of them.
     """
     sizes = dataset_sizes(points)
-    big_ids = [r[0] for r in sizes.where(F.col("_n") > max_rows_in_task).select("dataset_id").collect()]
+    small = F.col("_n") <= max_rows_in_task
+    r = sizes.agg(
+        F.sum(F.when(small, F.col("_n"))).alias("small_rows"),
+        F.collect_list(F.when(~small, F.col("dataset_id"))).alias("big_ids"),
+    ).first()
+    small_rows = int(r["small_rows"] or 0)
+    big_ids = sorted(int(v) for v in r["big_ids"])
     if not big_ids:
-        return points, points.limit(0), []
-    small_ids = sizes.where(F.col("_n") <= max_rows_in_task).select("dataset_id")
+        return points, points.limit(0), [], small_rows
+    small_ids = sizes.where(small).select("dataset_id")
     big = points.where(F.col("dataset_id").isin(big_ids))
-    return points.join(small_ids, "dataset_id", "left_semi"), big, big_ids
+    return points.join(small_ids, "dataset_id", "left_semi"), big, big_ids, small_rows
+
+
+def by_dataset(points: DataFrame, rows: int) -> DataFrame:
+    """Rows hash-partitioned by dataset into enough tasks for ``rows`` rows
+    of fitting work (never fewer than the cluster's parallelism)."""
+    spark = points.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_FIT_TASK))
+    return points.repartition(tasks, "dataset_id")
+
+
+def whole_groups(batches, key: str, chunk_rows: int = FIT_CHUNK_ROWS):
+    """Frames of complete ``key`` groups from batches sorted by ``key``.
+
+    Rows are gathered until at least ``chunk_rows`` are held; every group
+    but the last (which may continue in the next batch) is then released.
+    A frame holds at most ``chunk_rows`` plus one group's rows.
+    """
+    held: list[pd.DataFrame] = []
+    n = 0
+    check_at = chunk_rows
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        held.append(pdf)
+        n += len(pdf)
+        if n < check_at:
+            continue
+        cur = pd.concat(held, ignore_index=True)
+        done = (cur[key] != cur[key].iloc[-1]).to_numpy()
+        if done.any():
+            yield cur[done]
+            rest = cur[~done].reset_index(drop=True)
+            held, n = [rest], len(rest)
+            check_at = n + chunk_rows
+        else:
+            held = [cur]
+            check_at = n + chunk_rows
+    if held:
+        cur = pd.concat(held, ignore_index=True)
+        if len(cur):
+            yield cur
 
 
 # ------------------------------------------------------------ logistic
 
 
-def _logistic_block(x, y, t, w, epochs, rate):
-    """Evaluate and update ``epochs`` times; returns E+1 evaluation rows
-    (loss, accuracy, w_x, w_y, bias) at the parameters after k updates."""
-    wx, wy, b = w
-    out = []
+def _logistic_segments(seg, n_seg, x, y, t, w, epochs, rate):
+    """Evaluate and update ``epochs`` times, for many datasets at once.
+
+    Evaluation k gives the loss and accuracy at the parameters after k
+    updates.  ``seg`` numbers each row's dataset 0..n_seg-1.  Parameters are arrays
+    with one entry per dataset; means per dataset are segment sums
+    (``bincount``) over the dataset's row count.  Returns an array of shape
+    (epochs + 1, 5, n_seg): loss, accuracy, w_x, w_y, bias per evaluation.
+    """
+    cnt = np.bincount(seg, minlength=n_seg).astype(np.float64)
+    wx = np.full(n_seg, float(w[0]))
+    wy = np.full(n_seg, float(w[1]))
+    b = np.full(n_seg, float(w[2]))
+    ev = np.empty((epochs + 1, 5, n_seg))
     for k in range(epochs + 1):
-        z = wx * x + wy * y + b
+        z = wx[seg] * x + wy[seg] * y + b[seg]
         with np.errstate(over="ignore"):
             p = 1.0 / (1.0 + np.exp(-z))
         q = np.clip(p, CLAMP, 1.0 - CLAMP)
-        loss = float(np.mean(-(t * np.log(q) + (1.0 - t) * np.log(1.0 - q))))
-        acc = float(np.mean(((p >= 0.5).astype(np.float64) == t).astype(np.float64)))
-        out.append((loss, acc, wx, wy, b))
+        ev[k, 0] = np.bincount(seg, -(t * np.log(q) + (1.0 - t) * np.log(1.0 - q)), n_seg) / cnt
+        ev[k, 1] = np.bincount(seg, ((p >= 0.5).astype(np.float64) == t).astype(np.float64), n_seg) / cnt
+        ev[k, 2], ev[k, 3], ev[k, 4] = wx, wy, b
         if k == epochs:
             break
         g = np.where((p >= CLAMP) & (p <= 1.0 - CLAMP), p - t, 0.0)
-        wx = wx - rate * float(np.mean(g * x))
-        wy = wy - rate * float(np.mean(g * y))
-        b = b - rate * float(np.mean(g))
-    return out
+        wx = wx - rate * (np.bincount(seg, g * x, n_seg) / cnt)
+        wy = wy - rate * (np.bincount(seg, g * y, n_seg) / cnt)
+        b = b - rate * (np.bincount(seg, g, n_seg) / cnt)
+    return ev
+
+
+def _history_frame(ids, ev) -> pd.DataFrame:
+    """History rows of ``_history_rows`` for every dataset of ``ids`` from
+    the evaluations of ``_logistic_segments``."""
+    epochs = ev.shape[0] - 1
+    n_seg = len(ids)
+    e = np.arange(epochs + 1)
+    after = np.minimum(e + 1, epochs)
+    cols = {
+        "dataset_id": np.repeat(np.asarray(ids, dtype=np.int64), epochs + 1),
+        "epoch": np.tile(e.astype(np.int32), n_seg),
+        "loss": ev[e, 0, :].T.reshape(-1),
+        "accuracy": ev[after, 1, :].T.reshape(-1),
+        "w_x": ev[after, 2, :].T.reshape(-1),
+        "w_y": ev[after, 3, :].T.reshape(-1),
+        "bias": ev[after, 4, :].T.reshape(-1),
+        "mistakes": pd.array([None] * (n_seg * (epochs + 1)), dtype="Int64"),
+    }
+    return pd.DataFrame(cols)
 
 
 def _history_rows(dataset_id, evals):
@@ -124,16 +213,19 @@ def logistic_history(
     """
     spark = points.sparkSession
     pts = points.select("dataset_id", "x", "y", F.col("t").cast("double").alias("t"))
-    small, big, big_ids = split_by_size(pts, max_rows_in_task)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        evals = _logistic_block(
-            pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64), pdf["t"].to_numpy(np.float64),
-            start, epochs, rate,
-        )
-        return _frame(_history_rows(int(pdf["dataset_id"].iloc[0]), evals))
+    small, big, big_ids, small_rows = split_by_size(pts, max_rows_in_task)
+
+    def fit(batches):
+        for chunk in whole_groups(batches, "dataset_id"):
+            ids, seg = np.unique(chunk["dataset_id"].to_numpy(np.int64), return_inverse=True)
+            ev = _logistic_segments(
+                seg, len(ids),
+                chunk["x"].to_numpy(np.float64), chunk["y"].to_numpy(np.float64), chunk["t"].to_numpy(np.float64),
+                start, epochs, rate,
+            )
+            yield _history_frame(ids, ev)
 
-    out = small.groupBy("dataset_id").applyInPandas(fit, HISTORY_SCHEMA)
+    out = by_dataset(small, small_rows).sortWithinPartitions("dataset_id").mapInPandas(fit, HISTORY_SCHEMA)
     if big_ids:
         out = out.unionByName(_logistic_big(spark, big, big_ids, epochs, rate, start))
     return out
@@ -213,7 +305,7 @@ def perceptron_history(
     number of mistakes in it.  Rows are visited in ascending ``seq``."""
     spark = points.sparkSession
     pts = points.select("dataset_id", "seq", "x", "y", F.col("t").cast("double").alias("t"))
-    small, big, big_ids = split_by_size(pts, max_rows_in_task)
+    small, big, big_ids, small_rows = split_by_size(pts, max_rows_in_task)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
@@ -226,7 +318,7 @@ def perceptron_history(
             rows.append((d, e, None, None, wx, wy, b, m))
         return _frame(rows)
 
-    out = small.groupBy("dataset_id").applyInPandas(fit, HISTORY_SCHEMA)
+    out = by_dataset(small, small_rows).groupBy("dataset_id").applyInPandas(fit, HISTORY_SCHEMA)
     if big_ids:
         out = out.unionByName(_perceptron_big(spark, big, epochs, rate, start, max_rows_in_task))
     return out

@@ -302,14 +302,19 @@ def admissions_holdout_accuracy(
 ) -> DataFrame:
     """Encode, scale, split 75/25, fit on train, report hold-out accuracy.
 
-    Writes the split assignment and the fitted weights; the accuracy is
-    computed on executors from the test side (prediction: p > 0.5).
+    The clean rows are written once and every later step reads that
+    table, so the cleaning shuffles run once and a lost executor never
+    recomputes them.  The split assignment is written with each row's
+    values beside it, so training and testing read it without a join;
+    the fitted weights are written too.  The accuracy is computed on
+    executors from the test side (prediction: p > 0.5).
     """
-    c = clean.admissions_clean(_applicants(spark, folder))
-    s, n_train, n_test = rank.exact_split(c, "applicant_id", fraction, seed)
     base = run_folder(spark, "admissions_holdout_accuracy", out)
-    s.select("applicant_id", "split").write.parquet(base + "/split")
-    s = encode.with_feature_columns(spark.read.parquet(base + "/split").join(c, "applicant_id"))
+    clean.admissions_clean(_applicants(spark, folder)).write.parquet(base + "/clean")
+    c = spark.read.parquet(base + "/clean")
+    s, n_train, n_test = rank.exact_split(c, "applicant_id", fraction, seed)
+    s.select("applicant_id", "split", *[x for x in c.columns if x != "applicant_id"]).write.parquet(base + "/split")
+    s = encode.with_feature_columns(spark.read.parquet(base + "/split"))
     train = s.where(F.col("split") == "train")
     rate = 0.15 / n_train if n_train else 0.0
     fit = linear.fit_full_batch(train, FEATURES, "admit", epochs=epochs, rate=rate)

@@ -116,11 +116,20 @@ def test_custom_loss_equals_builtin(spark, sf001):
     assert all(math.isclose(u, v, rel_tol=1e-12) for u, v in zip(a["loss"], b["loss"]))
 
 
-def test_holdout_accuracy(spark, sf001):
-    r = A.admissions_holdout_accuracy(spark, sf001, epochs=10).collect()[0]
-    n = duck(sf001, f"SELECT count(*) n, avg(CAST(admit = 0 AS DOUBLE)) z FROM ({A.ADMISSIONS_CLEAN_SQL})")
+def test_holdout_accuracy(spark, sf001, scratch):
+    import glob
+
+    r = A.admissions_holdout_accuracy(spark, sf001, epochs=10, out=scratch).collect()[0]
+    n = duck(sf001, f"SELECT count(*) n FROM ({A.ADMISSIONS_CLEAN_SQL})")
     total = int(n.n[0])
     assert r.n_test == rank.test_count(total, 0.25)
     assert r.n_train == total - r.n_test
     assert r.accuracy == r.n_correct / r.n_test
-    assert r.accuracy >= min(n.z[0], 1 - n.z[0]) - 0.1
+    (run,) = glob.glob(scratch + "/admissions_holdout_accuracy/run-*")
+    split = spark.read.parquet(run + "/split").toPandas()
+    assert len(split) == total and split.applicant_id.is_unique
+    assert (split.split == "test").sum() == r.n_test
+    test_side = split[split.split == "test"]
+    commoner = max((test_side.admit == 0).mean(), (test_side.admit == 1).mean())
+    assert r.accuracy >= commoner - 0.02
+    assert spark.read.parquet(run + "/weights").count() == 7

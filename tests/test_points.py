@@ -140,3 +140,23 @@ def test_perceptron_step_job(spark, sf0001):
         wx, wy, b, m = _brute_perceptron(list(zip(g.x, g.y, g.t)), 1, 0.01, (0.5, 0.5, 0.5))[0]
         r = got[d]
         assert (r.w_x, r.w_y, r.bias, r.mistakes) == (wx, wy, b, m)
+
+
+def test_whole_groups_releases_complete_groups_only():
+    import pandas as pd
+
+    from kestrel.operators.pointfit import whole_groups
+
+    keys = [1] * 7 + [2] + [3] * 30 + [4, 5, 5] + [6] * 3
+    frame = pd.DataFrame({"k": keys, "v": range(len(keys))})
+    batches = [frame.iloc[i : i + 4] for i in range(0, len(frame), 4)] + [frame.iloc[0:0]]
+    out = list(whole_groups(iter(batches), "k", chunk_rows=5))
+    seen = pd.concat(out)
+    assert seen.v.tolist() == list(range(len(keys)))
+    for f in out:
+        # every group of a frame is complete, and a frame holds at most the
+        # chunk plus one group (30 rows here) plus the batch that crossed it
+        for k in f.k.unique():
+            assert (f.k == k).sum() == keys.count(k)
+        assert len(f) <= 5 + 30 + 4
+    assert list(whole_groups(iter([]), "k")) == []
