@@ -210,12 +210,14 @@ FROM ({VALID_CLASS_SQL}) GROUP BY model_id
 def class_score_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per network: raw, invalid and valid counts, NLL, correct count and accuracy.
 
-    Invalid rows go to a quarantine with their reason; the report is
-    written as a table.
+    Invalid rows go to a quarantine with their reason (picked out at the
+    scan, so only they are shuffled a second time); the report is written
+    as a table.
     """
-    checked = clean.class_scores_checked(_logs(spark, folder))
+    logs = _logs(spark, folder)
+    checked = clean.class_scores_checked(logs)
     base = run_folder(spark, "class_score_report", out)
-    checked.where(F.col("reason").isNotNull()).write.parquet(base + "/quarantine")
+    clean.quarantined(logs, clean.class_score_reason(), "score_id").write.parquet(base + "/quarantine")
     ok = F.col("reason").isNull()
     logits = F.when(ok, F.col("logits"))
     lp = F.element_at(log_softmax(logits), F.col("label") + 1)

@@ -99,13 +99,16 @@ FROM ({VALID_BINARY_SQL}) GROUP BY run_id
 def binary_score_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per run: raw, invalid and valid counts and every loss and accuracy.
 
-    One pass over the checked log: invalid rows count in ``n_bad`` and are
-    written to a quarantine with their reason; the metrics use valid rows
-    only (NULL when a run has none).  The report is written as a table.
+    One aggregate over the checked log: invalid rows count in ``n_bad``;
+    the metrics use valid rows only (NULL when a run has none).  The
+    report is written as a table.  Invalid rows are written to a
+    quarantine with their reason; they are picked out at the scan, so only
+    they, not the whole log, are shuffled a second time.
     """
-    checked = clean.binary_scores_checked(read_table(spark, folder, "binary_score_logs"))
+    logs = read_table(spark, folder, "binary_score_logs")
+    checked = clean.binary_scores_checked(logs)
     base = run_folder(spark, "binary_score_report", out)
-    checked.where(F.col("reason").isNotNull()).write.parquet(base + "/quarantine")
+    clean.quarantined(logs, clean.binary_score_reason(), "score_id").write.parquet(base + "/quarantine")
     ok = F.col("reason").isNull()
     y = F.when(ok, F.col("label"))
     p = F.when(ok, F.col("prob"))

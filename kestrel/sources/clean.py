@@ -159,10 +159,9 @@ def images_clean(images: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ score logs
 
 
-def binary_scores_checked(logs: DataFrame) -> DataFrame:
-    """Distinct binary score log entries with a quarantine reason."""
-    d = logs.dropDuplicates(["score_id"])
-    reason = first_failure(
+def binary_score_reason() -> Column:
+    """The first failed rule of a binary score log entry, NULL when valid."""
+    return first_failure(
         [
             (F.col("label").isNull(), "label is null"),
             (~F.col("label").isin(0, 1), "label not 0 or 1"),
@@ -171,7 +170,23 @@ def binary_scores_checked(logs: DataFrame) -> DataFrame:
             ((F.col("prob") < 0) | (F.col("prob") > 1), "prob outside 0-1"),
         ]
     )
-    return d.withColumn("reason", reason)
+
+
+def binary_scores_checked(logs: DataFrame) -> DataFrame:
+    """Distinct binary score log entries with a quarantine reason."""
+    return logs.dropDuplicates(["score_id"]).withColumn("reason", binary_score_reason())
+
+
+def quarantined(logs: DataFrame, reason: Column, key: str) -> DataFrame:
+    """Distinct invalid entries with their reason, filtered before the
+    duplicate removal.
+
+    Entries sharing a key are exact copies and so share a reason: keeping
+    the invalid rows first and removing copies among them equals the
+    invalid rows of the distinct table, while only the (few) invalid rows
+    are shuffled.
+    """
+    return logs.withColumn("reason", reason).where(F.col("reason").isNotNull()).dropDuplicates([key])
 
 
 def binary_scores_clean(logs: DataFrame) -> DataFrame:
@@ -181,10 +196,9 @@ def binary_scores_clean(logs: DataFrame) -> DataFrame:
 N_CLASSES = 10
 
 
-def class_scores_checked(logs: DataFrame) -> DataFrame:
-    """Distinct class score log entries with a quarantine reason."""
-    d = logs.dropDuplicates(["score_id"])
-    reason = first_failure(
+def class_score_reason() -> Column:
+    """The first failed rule of a class score log entry, NULL when valid."""
+    return first_failure(
         [
             (F.col("logits").isNull(), "logits missing"),
             (F.size("logits") != N_CLASSES, "logits not 10 elements"),
@@ -193,7 +207,11 @@ def class_scores_checked(logs: DataFrame) -> DataFrame:
             ((F.col("label") < 0) | (F.col("label") > 9), "label outside 0-9"),
         ]
     )
-    return d.withColumn("reason", reason)
+
+
+def class_scores_checked(logs: DataFrame) -> DataFrame:
+    """Distinct class score log entries with a quarantine reason."""
+    return logs.dropDuplicates(["score_id"]).withColumn("reason", class_score_reason())
 
 
 def class_scores_clean(logs: DataFrame) -> DataFrame:

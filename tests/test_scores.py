@@ -122,3 +122,38 @@ def test_split_law(spark, sf001):
     logs = spark.read.parquet(sf001 + "/class_score_logs.parquet").dropDuplicates(["score_id"])
     bad = d.join(logs, "score_id").where(~(F.col("w") == F.col("logits"))).count()
     assert bad == 0
+
+
+BINARY_QUARANTINE_SQL = """
+SELECT score_id, CASE WHEN label IS NULL THEN 'label is null' WHEN label NOT IN (0, 1) THEN 'label not 0 or 1'
+  WHEN prob IS NULL THEN 'prob is null' WHEN isnan(prob) THEN 'prob is NaN' ELSE 'prob outside 0-1' END AS reason
+FROM (SELECT DISTINCT * FROM binary_score_logs)
+WHERE NOT (label IN (0, 1) AND prob IS NOT NULL AND NOT isnan(prob) AND prob BETWEEN 0 AND 1) IS TRUE
+"""
+
+CLASS_QUARANTINE_SQL = """
+SELECT score_id, CASE WHEN logits IS NULL THEN 'logits missing' WHEN len(logits) <> 10 THEN 'logits not 10 elements'
+  WHEN NOT list_bool_and(list_transform(logits, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+    THEN 'logits not finite'
+  WHEN label IS NULL THEN 'label is null' ELSE 'label outside 0-9' END AS reason
+FROM (SELECT DISTINCT * FROM class_score_logs)
+WHERE NOT (logits IS NOT NULL AND len(logits) = 10
+  AND list_bool_and(list_transform(logits, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+  AND label BETWEEN 0 AND 9) IS TRUE
+"""
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize(
+    "job, name, sql",
+    [(S.binary_score_report, "binary_score_report", BINARY_QUARANTINE_SQL), (C.class_score_report, "class_score_report", CLASS_QUARANTINE_SQL)],
+)
+def test_report_quarantine(spark, request, scratch, which, job, name, sql):
+    import glob
+
+    folder = request.getfixturevalue(which)
+    job(spark, folder, out=scratch).count()
+    (run,) = glob.glob(f"{scratch}/{name}/run-*")
+    q = spark.read.parquet(run + "/quarantine")
+    assert q.select("score_id").distinct().count() == q.count()
+    assert_same(q.select("score_id", "reason"), folder, sql)
