@@ -242,7 +242,11 @@ def _history(spark, fit: linear.LinearFit, all_weights: bool) -> DataFrame:
 
 
 def logistic_fit_sum(
-    spark: SparkSession, folder: str, epochs: int = 10, weights: list[float] | None = None
+    spark: SparkSession,
+    folder: str,
+    epochs: int = 10,
+    weights: list[float] | None = None,
+    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Loss per epoch of full-batch descent on the summed cross-entropy gradient.
 
@@ -250,16 +254,24 @@ def logistic_fit_sum(
     update; the last row carries the final weights.
     """
     f = _clean_features(spark, folder)
-    fit = linear.fit_full_batch(f, FEATURES, "admit", epochs=epochs, loss="bce", weights=weights)
+    fit = linear.fit_full_batch(
+        f, FEATURES, "admit", epochs=epochs, loss="bce", weights=weights, max_rows_in_task=max_rows_in_task
+    )
     return _history(spark, fit, all_weights=False)
 
 
 def logistic_fit_mse(
-    spark: SparkSession, folder: str, epochs: int = 10, weights: list[float] | None = None
+    spark: SparkSession,
+    folder: str,
+    epochs: int = 10,
+    weights: list[float] | None = None,
+    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Loss per epoch of the same trainer with the squared-error delta."""
     f = _clean_features(spark, folder)
-    fit = linear.fit_full_batch(f, FEATURES, "admit", epochs=epochs, loss="mse", weights=weights)
+    fit = linear.fit_full_batch(
+        f, FEATURES, "admit", epochs=epochs, loss="mse", weights=weights, max_rows_in_task=max_rows_in_task
+    )
     return _history(spark, fit, all_weights=True)
 
 
@@ -299,9 +311,14 @@ def admissions_holdout_accuracy(
     fraction: float = 0.25,
     seed: int = 42,
     out: str | None = None,
+    rate: float | None = None,
+    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Encode, scale, split 75/25, fit on train, report hold-out accuracy.
 
+    The rate defaults to 0.15 / n_train (a summed gradient grows with the
+    rows); a fixed ``rate`` may be given instead.
+
     The clean rows are written once and every later step reads that
     table, so the cleaning shuffles run once and a lost executor never
     recomputes them.  The split assignment is written with each row's
@@ -316,8 +333,11 @@ def admissions_holdout_accuracy(
     s.select("applicant_id", "split", *[x for x in c.columns if x != "applicant_id"]).write.parquet(base + "/split")
     s = encode.with_feature_columns(spark.read.parquet(base + "/split"))
     train = s.where(F.col("split") == "train")
-    rate = 0.15 / n_train if n_train else 0.0
-    fit = linear.fit_full_batch(train, FEATURES, "admit", epochs=epochs, rate=rate)
+    if rate is None:
+        rate = 0.15 / n_train if n_train else 0.0
+    fit = linear.fit_full_batch(
+        train, FEATURES, "admit", epochs=epochs, rate=rate, max_rows_in_task=max_rows_in_task
+    )
     spark.createDataFrame(
         [(k, FEATURES[k], float(w)) for k, w in enumerate(fit.weights)], "k int, feature string, weight double"
     ).write.parquet(base + "/weights")

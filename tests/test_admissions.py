@@ -133,3 +133,27 @@ def test_holdout_accuracy(spark, sf001, scratch):
     commoner = max((test_side.admit == 0).mean(), (test_side.admit == 1).mean())
     assert r.accuracy >= commoner - 0.02
     assert spark.read.parquet(run + "/weights").count() == 7
+
+
+@pytest.mark.parametrize("job", [A.logistic_fit_sum, A.logistic_fit_mse])
+def test_in_task_fit_equals_per_epoch_aggregates(spark, sf001, job):
+    import numpy as np
+
+    a = job(spark, sf001, epochs=6).orderBy("epoch").toPandas()
+    b = job(spark, sf001, epochs=6, max_rows_in_task=10).orderBy("epoch").toPandas()
+    assert a.epoch.tolist() == b.epoch.tolist() == list(range(6))
+    assert np.allclose(a.loss, b.loss, rtol=1e-11, atol=0)
+    assert np.allclose(np.array(a.weights.iloc[-1]), np.array(b.weights.iloc[-1]), rtol=1e-10, atol=1e-15)
+
+
+def test_in_task_fit_keeps_infinite_loss(spark):
+    import numpy as np
+
+    from kestrel.operators import linear
+
+    # Made-up rows: a certain wrong answer after one step makes the unguarded loss infinite.
+    x = np.array([[1.0, 0.0], [0.0, 1.0]])
+    losses, hist = linear.descend_block(x, np.array([1.0, 0.0]), np.array([1.0, 1.0]), [800.0, -800.0], 1, 0.0, "bce")
+    assert losses == [0.0] and hist[0].tolist() == [800.0, -800.0]
+    losses, _ = linear.descend_block(x, np.array([0.0, 1.0]), np.array([1.0, 1.0]), [800.0, -800.0], 1, 0.0, "bce")
+    assert losses == [np.inf]
