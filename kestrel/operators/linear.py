@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.core import sigmoid, xlogy
+from kestrel.session import ship_package
 
 LossFn = Callable[[Column, Column], Column]
 DeltaFn = Callable[[Column, Column, Column], Column]
@@ -203,6 +204,7 @@ def _fit_in_task(comp: DataFrame, features, label, w, epochs, rate, loss) -> tup
         return pd.DataFrame({"epoch": np.arange(epochs, dtype=np.int32), "loss": losses, "weights": [list(h) for h in hist]})
 
     one = comp.select(*features, F.col(label).cast("double").alias(label), "_n", F.lit(0).alias("_fit"))
+    ship_package(one.sparkSession)
     rows = one.groupBy("_fit").applyInPandas(fit, schema).collect()
     rows = sorted(rows, key=lambda r: r["epoch"])
     return [r["loss"] for r in rows], [list(r["weights"]) for r in rows]

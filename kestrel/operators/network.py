@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import ship_package
+
 PIXEL_SCALE = 255.0
 PIXEL_MEAN = 0.1307
 PIXEL_STD = 0.3081
@@ -198,6 +200,7 @@ def score_images(
                 names=["model_id", "image_id", *keep, col],
             )
 
+    ship_package(images.sparkSession)
     return images.select("image_id", "pixels", *keep).mapInArrow(run, schema)
 
 
@@ -288,6 +291,7 @@ def fit_mlp(
 
     from kestrel.functions.core import keyed_uniform
 
+    ship_package(train.sparkSession)
     n = train.count()
     shards = max(1, math.ceil(n / rows_per_shard))
     base = train.select(

@@ -39,6 +39,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.session import ship_package
+
 MAX_ROWS_IN_TASK = 1_000_000
 CLAMP = 1e-10
 
@@ -91,6 +93,7 @@ def by_dataset(points: DataFrame, rows: int) -> DataFrame:
     """Rows hash-partitioned by dataset into enough tasks for ``rows`` rows
     of fitting work (never fewer than the cluster's parallelism)."""
     spark = points.sparkSession
+    ship_package(spark)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_FIT_TASK))
     return points.repartition(tasks, "dataset_id")
 
@@ -212,6 +215,7 @@ def logistic_history(
     ``points`` has dataset_id, x, y, t.
     """
     spark = points.sparkSession
+    ship_package(spark)
     pts = points.select("dataset_id", "x", "y", F.col("t").cast("double").alias("t"))
     small, big, big_ids, small_rows = split_by_size(pts, max_rows_in_task)
 
@@ -304,6 +308,7 @@ def perceptron_history(
     """Per dataset and epoch 1..E: parameters at the end of the epoch and the
     number of mistakes in it.  Rows are visited in ascending ``seq``."""
     spark = points.sparkSession
+    ship_package(spark)
     pts = points.select("dataset_id", "seq", "x", "y", F.col("t").cast("double").alias("t"))
     small, big, big_ids, small_rows = split_by_size(pts, max_rows_in_task)
 

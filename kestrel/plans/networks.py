@@ -16,7 +16,7 @@ from kestrel.functions.text import class_name
 from kestrel.operators import network as N
 from kestrel.operators import rank
 from kestrel.plans.images import valid_images
-from kestrel.session import run_folder
+from kestrel.session import run_folder, ship_package
 from kestrel.sources.tables import read_table
 
 TRAIN_SIZES = [784, 128, 64, 10]
@@ -195,4 +195,5 @@ def custom_batch_map(
                 )
 
         schema = "image_id long, label int, mean_pixel double, ink_pixels long"
+    ship_package(imgs.sparkSession)
     return imgs.select("image_id", "label", "pixels").mapInArrow(batch_fn, schema)

@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from kestrel.session import ship_package
+
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
 RECORDS_PER_PARTITION = 20_000
@@ -154,6 +156,7 @@ class IdxLabels(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(IdxImages)
     spark.dataSource.register(IdxLabels)
 
