@@ -205,6 +205,28 @@ def loss_trend(
     )
 
 
+def logistic_fit_mean(
+    spark: SparkSession,
+    folder: str,
+    epochs: int = 500,
+    rate: float = 0.1,
+    start: tuple[float, float, float] = (0.0, 0.0, 0.0),
+    out: str | None = None,
+    max_rows_in_task: int = pointfit.MAX_ROWS_IN_TASK,
+) -> DataFrame:
+    """The whole descent history of the per-dataset logistic fit, with the
+    decision line after every update.
+
+    Row e < E holds the mean clamped loss before update e and the accuracy,
+    parameters and line after it; row E holds the loss and accuracy at the
+    final parameters.  The line w_x x + w_y y + b = 0 is given as
+    y = slope x + intercept, NULL when |w_y| <= 1e-10 (a vertical line).
+    This is the table behind loss curves and boundary plots per epoch.
+    """
+    fit = _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task)
+    return _boundary(fit.select("dataset_id", "epoch", "loss", "accuracy", "w_x", "w_y", "bias"))
+
+
 def _boundary(df: DataFrame, tol: float = 1e-10) -> DataFrame:
     ok = F.abs(F.col("w_y")) > F.lit(tol)
     return df.withColumn("slope", F.when(ok, -F.col("w_x") / F.col("w_y"))).withColumn(

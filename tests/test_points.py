@@ -77,6 +77,27 @@ def test_logistic_large_path_equals_task_path(spark, sf0001):
         assert np.allclose(a[c], b[c], rtol=1e-10, atol=1e-14)
 
 
+def test_logistic_history_with_boundary_matches_brute_force(spark, sf0001):
+    epochs = 12
+    got = P.logistic_fit_mean(spark, sf0001, epochs=epochs).toPandas()
+    pdf = _clean_pdf(sf0001)
+    assert set(got.dataset_id) == set(pdf.dataset_id)
+    for d, g in list(pdf.groupby("dataset_id"))[:5]:
+        x, y, t = g.x.to_numpy(), g.y.to_numpy(), g.t.to_numpy().astype(float)
+        sub = got[got.dataset_id == d].sort_values("epoch")
+        assert sub.epoch.tolist() == list(range(epochs + 1))
+        for e in range(epochs + 1):
+            r = sub.iloc[e]
+            (wx, wy, b, loss, acc), hist = _brute_logistic(x, y, t, min(e + 1, epochs))
+            want_loss = hist[e] if e < epochs else loss
+            for a, w in [(r.loss, want_loss), (r.accuracy, acc), (r.w_x, wx), (r.w_y, wy), (r.bias, b)]:
+                assert math.isclose(a, w, rel_tol=1e-9, abs_tol=1e-12)
+            if abs(wy) > 1e-10:
+                assert math.isclose(r.slope, -wx / wy, rel_tol=1e-9) and math.isclose(r.intercept, -b / wy, rel_tol=1e-9)
+            else:
+                assert r.slope is None or math.isnan(r.slope)
+
+
 def test_loss_trend(spark, sf0001):
     tr = P.loss_trend(spark, sf0001, epochs=25).orderBy("dataset_id", "epoch").toPandas()
     pdf = _clean_pdf(sf0001)
