@@ -255,18 +255,24 @@ def confusion_counts(spark, folder) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense 10 x 10 counts per network with a valid row, zero cells included."""
+    """Dense 10 x 10 counts per network with a valid row, zero cells included.
+
+    The log is scanned and shuffled once, into the non-zero cell counts.
+    Each network's cells (at most 100, so the group is bounded whatever
+    the network's share of the log) are gathered into one map, and the
+    full grid is expanded from it with zeros for absent cells.
+    """
     counts = confusion_counts(spark, folder)
-    grid = (
-        counts.select("model_id").distinct()
-        .select("model_id", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("true_label"))
-        .select("model_id", "true_label", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("predicted"))
+    cell = (F.col("true_label") * 10 + F.col("predicted")).cast("int")
+    per_model = counts.groupBy("model_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(cell, F.col("n")))).alias("_cells")
     )
-    return grid.join(counts, ["model_id", "true_label", "predicted"], "left").select(
+    grid = per_model.select("model_id", "_cells", F.explode(F.sequence(F.lit(0), F.lit(99))).alias("_c"))
+    return grid.select(
         "model_id",
-        F.col("true_label").cast("int"),
-        F.col("predicted").cast("int"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.floor(F.col("_c") / 10).cast("int").alias("true_label"),
+        (F.col("_c") % 10).cast("int").alias("predicted"),
+        F.coalesce(F.element_at("_cells", F.col("_c")), F.lit(0)).cast("bigint").alias("n"),
     )
 
 
