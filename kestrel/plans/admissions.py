@@ -115,14 +115,19 @@ FROM ({ADMISSIONS_CLEAN_SQL})
 """
 
 
-def _split(spark, folder, fraction=0.25, seed=42):
-    c = clean.admissions_clean(_applicants(spark, folder))
-    return rank.exact_split(c, "applicant_id", fraction, seed)
+def _split(spark, folder, fraction, seed, base):
+    """The seeded split of the clean applicants, from a clean table written
+    once under ``base``: counting, bucket counts and ranking all read that
+    table instead of repeating the cleaning shuffles."""
+    clean.admissions_clean(_applicants(spark, folder)).select("applicant_id", "admit").write.parquet(base + "/clean")
+    return rank.exact_split(spark.read.parquet(base + "/clean"), "applicant_id", fraction, seed)
 
 
-def train_test_split(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 42) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 42, out: str | None = None
+) -> DataFrame:
     """'train' or 'test' per clean applicant; exactly min(n, max(1, round(n f))) test rows."""
-    s, _, _ = _split(spark, folder, fraction, seed)
+    s, _, _ = _split(spark, folder, fraction, seed, run_folder(spark, "train_test_split", out))
     return s.select("applicant_id", "split")
 
 
@@ -142,10 +147,19 @@ SELECT applicant_id, CASE WHEN rk < (SELECT k FROM k) THEN 'test' ELSE 'train' E
 """
 
 
-def union_splits(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """Train rows then test rows, each ordered by applicant_id, with an ordinal pos."""
-    s, n_train, n_test = _split(spark, folder, fraction, seed)
-    s = s.persist()
+def union_splits(
+    spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 42, out: str | None = None
+) -> DataFrame:
+    """Train rows then test rows, each ordered by applicant_id, with an ordinal pos.
+
+    The split assignment is written first, so the second ordering (by
+    side, then applicant) ranks a stored table rather than re-deriving the
+    first ranking.
+    """
+    base = run_folder(spark, "union_splits", out)
+    s, n_train, n_test = _split(spark, folder, fraction, seed, base)
+    s.write.parquet(base + "/split")
+    s = spark.read.parquet(base + "/split")
     # Side 0 = train, side 1 = test; the bucket is monotone in (side, applicant_id).
     side = F.when(F.col("split") == "train", F.lit(0)).otherwise(F.lit(1))
     n = n_train + n_test
