@@ -66,10 +66,21 @@ def saved_network_inference(
     return out
 
 
-def epoch_loss(spark: SparkSession, folder: str, model_id: int = 501, batch_size: int = 64) -> DataFrame:
+def epoch_loss(
+    spark: SparkSession, folder: str, model_id: int = 501, batch_size: int = 64, out: str | None = None
+) -> DataFrame:
     """Mean of batch-mean NLL over fixed batches (training images in
-    image_id order, batch = rank div batch_size), and the mean over rows."""
-    train = valid_images(spark, folder).where(F.col("split") == "train")
+    image_id order, batch = rank div batch_size), and the mean over rows.
+
+    The valid training images are written once, so counting, bucketing and
+    ranking read that table instead of repeating the deduplication shuffle
+    of the image bytes.
+    """
+    base = run_folder(spark, "epoch_loss", out)
+    valid_images(spark, folder).where(F.col("split") == "train").select("image_id", "label", "pixels").write.parquet(
+        base + "/train"
+    )
+    train = spark.read.parquet(base + "/train")
     ranked = rank.key_rank(train, "image_id", rank_col="_r").withColumn(
         "batch_id", (F.col("_r") / batch_size).cast("long")
     )
