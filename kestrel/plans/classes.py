@@ -21,7 +21,7 @@ def _logs(spark, folder) -> DataFrame:
 
 
 def _distinct(spark, folder) -> DataFrame:
-    return _logs(spark, folder).dropDuplicates(["score_id"])
+    return clean.distinct_by_key(_logs(spark, folder), ["score_id"])
 
 
 def _valid(spark, folder) -> DataFrame:

@@ -46,7 +46,7 @@ def points_clean_load(spark: SparkSession, folder: str, out: str | None = None)
 
 def label_binarize(spark: SparkSession, folder: str) -> DataFrame:
     """target = 1.0 for label 1, 0.0 for any other label, NULL for NULL."""
-    d = _raw(spark, folder).dropDuplicates(["point_id"])
+    d = clean.distinct_by_key(_raw(spark, folder), ["point_id"])
     return d.select("point_id", "label", (F.col("label") == 1).cast("double").alias("target"))
 
 
@@ -271,7 +271,7 @@ def step_output(spark: SparkSession, folder: str, w_x: float = 1.0, w_y: float =
     z = w_x x + w_y y + b and out = 1.0 when z >= 0, else 0.0.  A NaN or
     NULL feature makes z NaN or NULL, and the step gives 0.0 for both.
     """
-    d = _raw(spark, folder).dropDuplicates(["point_id"])
+    d = clean.distinct_by_key(_raw(spark, folder), ["point_id"])
     z = F.col("x") * F.lit(float(w_x)) + F.col("y") * F.lit(float(w_y)) + F.lit(float(b))
     return d.select("point_id", z.alias("z")).withColumn("out", step("z"))
 

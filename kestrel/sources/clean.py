@@ -5,9 +5,12 @@ Each ``*_checked`` function returns one row per distinct record with a
 the valid table and its quarantine come from one plan.  ``*_clean``
 functions keep the valid rows only.
 
-Copies are dropped by the record key with ``dropDuplicates(key)``: rows
-that agree on the key are exact copies, so keeping any one is exact, and
-the plan is a hash aggregate with a map-side partial step.
+Copies are dropped by the record key (``distinct_by_key``): rows that
+agree on the key are exact copies, so keeping any one is exact.  Copies
+are rare, so the rows are shuffled on the key first and each copy group
+is collapsed after the shuffle: one shuffle and one sort per table, with
+no map-side pass that would sort (for array and binary columns) the
+whole scan only to find almost nothing to merge.
 """
 
 from __future__ import annotations
@@ -35,6 +38,11 @@ IMAGE_SIDE = 28
 IMAGE_BYTES = IMAGE_SIDE * IMAGE_SIDE
 
 
+def distinct_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key``: shuffled on the key, then copies collapsed."""
+    return df.repartition(*key).dropDuplicates(key)
+
+
 def first_failure(rules: list[tuple[Column, str]]) -> Column:
     """The reason of the first rule whose condition holds, else NULL."""
     out = None
@@ -108,7 +116,7 @@ def admissions_clean(applicants: DataFrame) -> DataFrame:
 
 def points_checked(points: DataFrame) -> DataFrame:
     """Distinct points with binary target ``t`` and a quarantine reason."""
-    d = points.dropDuplicates(["point_id"])
+    d = distinct_by_key(points, ["point_id"])
     reason = first_failure(
         [
             (~is_finite("x"), "x is null or not finite"),
@@ -133,7 +141,7 @@ def points_clean(points: DataFrame) -> DataFrame:
 
 def images_checked(images: DataFrame) -> DataFrame:
     """Distinct images with the normalised split and a quarantine reason."""
-    d = images.dropDuplicates(["image_id"])
+    d = distinct_by_key(images, ["image_id"])
     split = F.lower(F.trim(F.col("split")))
     reason = first_failure(
         [
@@ -174,7 +182,7 @@ def binary_score_reason() -> Column:
 
 def binary_scores_checked(logs: DataFrame) -> DataFrame:
     """Distinct binary score log entries with a quarantine reason."""
-    return logs.dropDuplicates(["score_id"]).withColumn("reason", binary_score_reason())
+    return distinct_by_key(logs, ["score_id"]).withColumn("reason", binary_score_reason())
 
 
 def quarantined(logs: DataFrame, reason: Column, key: str) -> DataFrame:
@@ -211,7 +219,7 @@ def class_score_reason() -> Column:
 
 def class_scores_checked(logs: DataFrame) -> DataFrame:
     """Distinct class score log entries with a quarantine reason."""
-    return logs.dropDuplicates(["score_id"]).withColumn("reason", class_score_reason())
+    return distinct_by_key(logs, ["score_id"]).withColumn("reason", class_score_reason())
 
 
 def class_scores_clean(logs: DataFrame) -> DataFrame:
@@ -222,7 +230,7 @@ def class_scores_clean(logs: DataFrame) -> DataFrame:
 
 
 def models_distinct(models: DataFrame) -> DataFrame:
-    return models.dropDuplicates(["model_id"])
+    return distinct_by_key(models, ["model_id"])
 
 
 def models_usable(models: DataFrame, n_weights: int = 2) -> DataFrame:
@@ -243,7 +251,7 @@ def models_usable(models: DataFrame, n_weights: int = 2) -> DataFrame:
 
 
 def matrix_cells_distinct(cells: DataFrame) -> DataFrame:
-    return cells.dropDuplicates(["product_id", "side", "i", "j"])
+    return distinct_by_key(cells, ["product_id", "side", "i", "j"])
 
 
 def matrix_cells_present(cells: DataFrame) -> DataFrame:
