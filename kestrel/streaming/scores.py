@@ -1,9 +1,10 @@
 """Streaming jobs over logged scores that arrive as files in arrival order.
 
 * ``upsert_score_log`` merges each micro-batch into a table keyed by
-  score_id.  Rows sharing a score_id are identical, so a batch appends only
-  keys the table does not hold yet; replaying a batch after a failure or
-  restart therefore adds nothing twice.
+  score_id and partitioned by day of arrival.  Rows sharing a score_id are
+  identical, so a batch appends only keys the day partitions it touches do
+  not hold yet; replaying a batch after a failure or restart therefore adds
+  nothing twice.
 * ``binary_daily_accuracy`` and ``class_hourly_accuracy`` keep running
   counts per (run, UTC day) or (network, UTC hour) of scoring.  Copies are
   dropped by score_id within a watermark on the scoring time that is wider
@@ -72,23 +73,49 @@ def utc_hour(ts: str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600)) * F.lit(3600))
 
 
+LOG_COLUMNS = [f.name for f in BINARY_LOG_SCHEMA.fields]
+
+
 def upsert_score_log(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Merge the arriving log into ``out/table`` keyed by score_id."""
+    """Merge the arriving log into ``out/table`` keyed by score_id.
+
+    The table is partitioned by the UTC day of ``logged_at``.  Rows sharing
+    a score_id are identical, so they share that day: a batch is checked
+    against the day partitions it touches (partition pruning), not the
+    whole table, so the cost of a batch follows its own size however long
+    the table grows.  Keys already held are skipped, which also makes a
+    replayed batch (after a failure between writing and committing the
+    checkpoint) add nothing.  Files re-delivered long after their first
+    arrival are still caught, since their day partitions are read too.
+    """
     target = out + "/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["score_id"])
+        fresh = batch.withColumn("logged_day", utc_day("logged_at")).dropDuplicates(["score_id"])
+        fresh = fresh.persist()
         try:
-            held = batch.sparkSession.read.parquet(target).select("score_id")
-            fresh = fresh.join(held, "score_id", "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-        fresh.write.mode("append").parquet(target)
+            # Days present in one batch: bounded by the calendar span of its files.
+            days = [r[0] for r in fresh.select("logged_day").distinct().collect()]
+            if not days:
+                return
+            try:
+                held = (
+                    batch.sparkSession.read.parquet(target)
+                    .where(F.col("logged_day").isin(days))
+                    .select("score_id", "logged_day")
+                )
+                new = fresh.join(held, ["score_id", "logged_day"], "left_anti")
+            except Exception as e:
+                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                    raise
+                new = fresh
+            new.write.mode("append").partitionBy("logged_day").parquet(target)
+        finally:
+            fresh.unpersist()
 
     s = _stream(spark, source, BINARY_LOG_SCHEMA, files_per_batch)
     _run(s.writeStream.foreachBatch(merge), out + "/checkpoint")
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
 def _overwrite(path: str):
