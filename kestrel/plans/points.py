@@ -22,6 +22,18 @@ def _clean(spark, folder) -> DataFrame:
     return clean.points_clean(_raw(spark, folder))
 
 
+def _stored_clean(spark, folder, base) -> DataFrame:
+    """The clean points written once under ``base`` and read back.
+
+    A fit reads its points several times (dataset sizes, the split into
+    bounded and large datasets, the fit itself); reading a written table
+    runs the de-duplication shuffle once and means a lost executor never
+    recomputes it.
+    """
+    _clean(spark, folder).select("dataset_id", "seq", "x", "y", "t").write.parquet(base + "/points")
+    return spark.read.parquet(base + "/points")
+
+
 CLEAN_POINTS_SQL = """
 SELECT point_id, dataset_id, seq, x, y, CAST(label = 1 AS INTEGER) AS t
 FROM (SELECT DISTINCT * FROM labeled_points)
@@ -156,12 +168,12 @@ FROM (SELECT point_id, 1.0 / (1.0 + exp(-(1.0 * x + 1.0 * y + -1.0))) AS p FROM
 
 
 def _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task):
-    h = pointfit.logistic_history(
-        _clean(spark, folder), epochs=epochs, rate=rate, start=start, max_rows_in_task=max_rows_in_task
-    )
+    """(per-epoch history table, clean points table) of the per-dataset fit."""
     base = run_folder(spark, "points_logistic_fit", out)
+    pts = _stored_clean(spark, folder, base)
+    h = pointfit.logistic_history(pts, epochs=epochs, rate=rate, start=start, max_rows_in_task=max_rows_in_task)
     h.write.parquet(base + "/fit")
-    return spark.read.parquet(base + "/fit")
+    return spark.read.parquet(base + "/fit"), pts
 
 
 def points_logistic_fit(
@@ -178,8 +190,8 @@ def points_logistic_fit(
     The per-epoch history (loss before, accuracy and parameters after each
     update) is written beside the final models.
     """
-    fit = _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task)
-    sizes = _clean(spark, folder).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    fit, pts = _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task)
+    sizes = pts.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
     final = fit.where(F.col("epoch") == epochs)
     return final.join(sizes, "dataset_id").select(
         "dataset_id", "n_rows", "w_x", "w_y", "bias", "loss", "accuracy"
@@ -196,7 +208,7 @@ def loss_trend(
 ) -> DataFrame:
     """Every max(E div 10, 1)-th epoch's pre-update loss and the last one,
     flagged when it rises above the previous kept epoch of its dataset."""
-    fit = _logistic_fit(spark, folder, epochs, rate, (0.0, 0.0, 0.0), out, max_rows_in_task)
+    fit, _ = _logistic_fit(spark, folder, epochs, rate, (0.0, 0.0, 0.0), out, max_rows_in_task)
     every = max(epochs // 10, 1)
     kept = fit.where((F.col("epoch") < epochs) & ((F.col("epoch") % every == 0) | (F.col("epoch") == epochs - 1)))
     prev = F.lag("loss").over(Window.partitionBy("dataset_id").orderBy("epoch"))
@@ -223,7 +235,7 @@ def logistic_fit_mean(
     y = slope x + intercept, NULL when |w_y| <= 1e-10 (a vertical line).
     This is the table behind loss curves and boundary plots per epoch.
     """
-    fit = _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task)
+    fit, _ = _logistic_fit(spark, folder, epochs, rate, start, out, max_rows_in_task)
     return _boundary(fit.select("dataset_id", "epoch", "loss", "accuracy", "w_x", "w_y", "bias"))
 
 
@@ -244,10 +256,10 @@ def points_perceptron_fit(
     max_rows_in_task: int = pointfit.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Parameters, mistakes and boundary line per dataset after every epoch."""
+    base = run_folder(spark, "points_perceptron_fit", out)
     h = pointfit.perceptron_history(
-        _clean(spark, folder), epochs=epochs, rate=rate, start=start, max_rows_in_task=max_rows_in_task
+        _stored_clean(spark, folder, base), epochs=epochs, rate=rate, start=start, max_rows_in_task=max_rows_in_task
     )
-    base = run_folder(spark, "points_perceptron_fit", out)
     h.select("dataset_id", "epoch", "w_x", "w_y", "bias", "mistakes").write.parquet(base + "/history")
     return _boundary(spark.read.parquet(base + "/history"))
 
@@ -260,9 +272,11 @@ def perceptron_step(
     b: float = 0.5,
     rate: float = 0.01,
     max_rows_in_task: int = pointfit.MAX_ROWS_IN_TASK,
+    out: str | None = None,
 ) -> DataFrame:
     """One ordered pass per dataset from (w_x, w_y, b)."""
-    return pointfit.perceptron_one_pass(_clean(spark, folder), (w_x, w_y, b), rate, max_rows_in_task)
+    pts = _stored_clean(spark, folder, run_folder(spark, "perceptron_step", out))
+    return pointfit.perceptron_one_pass(pts, (w_x, w_y, b), rate, max_rows_in_task)
 
 
 def step_output(spark: SparkSession, folder: str, w_x: float = 1.0, w_y: float = 1.0, b: float = -1.0) -> DataFrame:
