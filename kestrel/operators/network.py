@@ -97,12 +97,28 @@ def network_from_rows(rows) -> Network:
     return Network(layers)
 
 
-def load_network(params: DataFrame, model_id: int) -> Network:
-    """Gather one model's parameter rows; their number is fixed by the
-    architecture (about 110,000 for 784-128-64-10)."""
-    rows = params.where(F.col("model_id") == model_id).select("layer", "kind", "i", "j", "value").collect()
+# Parameters one model may have: the model is gathered on the Spark driver
+# and shipped with every scoring task (10M float64 values are 80 MB).
+MAX_PARAMS = 10_000_000
+
+
+def load_network(params: DataFrame, model_id: int, max_params: int = MAX_PARAMS) -> Network:
+    """Gather one model's parameter rows.
+
+    Their number is fixed by the architecture (about 110,000 for
+    784-128-64-10), not by the data scored.  At most ``max_params + 1``
+    rows are ever pulled, and a larger model is refused rather than
+    gathered.
+    """
+    mine = params.where(F.col("model_id") == model_id).select("layer", "kind", "i", "j", "value")
+    rows = mine.limit(max_params + 1).collect()
     if not rows:
         raise ValueError(f"no parameters for model {model_id}")
+    if len(rows) > max_params:
+        raise ValueError(
+            f"model {model_id} has more than {max_params} parameters; "
+            "raise max_params only if the Spark driver and every task can hold them"
+        )
     return network_from_rows(rows)
 
 

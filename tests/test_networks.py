@@ -123,3 +123,13 @@ def test_sharded_training_runs(spark, sf0001):
     tr = I.valid_images(spark, sf0001).where(F.col("split") == "train")
     net, losses = N.fit_mlp(tr, [784, 16, 10], epochs=2, rows_per_shard=20)
     assert len(losses) == 2 and all(np.isfinite(losses)) and net.sizes == [784, 16, 10]
+
+
+def test_model_over_the_parameter_bound_is_refused(spark, sf0001):
+    params = spark.read.parquet(sf0001 + "/network_params.parquet")
+    small = N.load_network(params, 503, max_params=11)
+    assert [w.shape for w, _ in small.layers] == [(3, 2), (2, 1)]
+    with pytest.raises(ValueError, match="more than 10 parameters"):
+        N.load_network(params, 503, max_params=10)
+    with pytest.raises(ValueError, match="no parameters"):
+        N.load_network(params, 999)
