@@ -75,9 +75,12 @@ def with_line_numbers(lines: DataFrame, file_col: str = "_file", line_col: str =
         file_col, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_start")
     )
     within = Window.partitionBy(file_col, "_block").orderBy("_mid")
-    # The starts table has one row per file split; blocks are bounded by the split size.
+    # The starts table has one row per file split, so it grows with the input;
+    # the join strategy is left to the optimizer, which broadcasts it only
+    # while its measured size is under the broadcast threshold.  Each window
+    # partition is one split, bounded by the split size.
     return (
-        lines.join(F.broadcast(starts), [file_col, "_block"])
+        lines.join(starts, [file_col, "_block"])
         .withColumn(line_col, (F.col("_start") + F.row_number().over(within) - 1).cast("long"))
         .drop("_start")
     )
