@@ -95,8 +95,16 @@ def epoch_loss(
     )
 
 
-def _train(spark, folder, epochs, rate, seed):
-    train = valid_images(spark, folder).where(F.col("split") == "train")
+def _stored_images(spark, folder, base) -> DataFrame:
+    """The valid images written once under ``base`` and read back, so the
+    de-duplication shuffle of the image bytes runs once for training,
+    counting and evaluation."""
+    valid_images(spark, folder).select("image_id", "split", "label", "pixels").write.parquet(base + "/images")
+    return spark.read.parquet(base + "/images")
+
+
+def _train(images, epochs, rate, seed):
+    train = images.where(F.col("split") == "train")
     return N.fit_mlp(train, TRAIN_SIZES, epochs=epochs, rate=rate, seed=seed)
 
 
@@ -107,9 +115,12 @@ def _loss_frame(spark, losses) -> DataFrame:
     )
 
 
-def mlp_fit(spark: SparkSession, folder: str, epochs: int = 10, rate: float = 0.003, seed: int = 42) -> DataFrame:
+def mlp_fit(
+    spark: SparkSession, folder: str, epochs: int = 10, rate: float = 0.003, seed: int = 42, out: str | None = None
+) -> DataFrame:
     """Loss per epoch (1-based) of the mini-batch classifier."""
-    _, losses = _train(spark, folder, epochs, rate, seed)
+    images = _stored_images(spark, folder, run_folder(spark, "mlp_fit", out))
+    _, losses = _train(images, epochs, rate, seed)
     return _loss_frame(spark, losses)
 
 
@@ -123,12 +134,13 @@ def image_classifier_train_eval(
 ) -> DataFrame:
     """Train, write the parameters as a table, reload them, and report
     images, correct predictions and accuracy per split."""
-    net, losses = _train(spark, folder, epochs, rate, seed)
     base = run_folder(spark, "image_classifier_train_eval", out)
+    images = _stored_images(spark, folder, base)
+    net, losses = _train(images, epochs, rate, seed)
     _loss_frame(spark, losses).write.parquet(base + "/loss")
     save_network(spark, net, TRAINED_MODEL_ID, base + "/model")
     reloaded = N.load_network(spark.read.parquet(base + "/model"), TRAINED_MODEL_ID)
-    s = N.score_images(valid_images(spark, folder), reloaded, TRAINED_MODEL_ID, keep=("split", "label"))
+    s = N.score_images(images, reloaded, TRAINED_MODEL_ID, keep=("split", "label"))
     return s.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_images"),
         F.count_if(argmax("log_probs") == F.col("label")).alias("n_correct"),
