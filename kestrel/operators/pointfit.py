@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.session import ship_package
+from kestrel.session import run_folder, ship_package
 
 MAX_ROWS_IN_TASK = 1_000_000
 CLAMP = 1e-10
@@ -346,52 +346,57 @@ def _perceptron_big(spark, big, epochs, rate, start, max_rows_in_task) -> DataFr
     Range partitioning on (dataset_id, seq) cuts every large dataset into
     consecutive seq ranges of about ``max_rows_in_task`` rows; chunk k of
     every dataset is processed in one job, starting from the parameters
-    its chunk k-1 ended with, so each task holds a single chunk.
+    its chunk k-1 ended with, so each task holds a single chunk.  The
+    chunks are written partitioned by chunk number, so a step reads only
+    its own chunks (partition pruning), not every large row: an epoch
+    reads the large datasets once however many chunks they have.
     """
     n = big.count()
     parts = max(1, math.ceil(n / max_rows_in_task) * 2)
-    chunked = (
+    path = run_folder(spark, "perceptron_chunks") + "/chunks"
+    (
         big.repartitionByRange(parts, "dataset_id", "seq")
         .withColumn("_part", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .write.partitionBy("_part")
+        .parquet(path)
     )
-    try:
-        pairs = chunked.select("dataset_id", "_part").distinct().collect()
-        order: dict[int, list[int]] = {}
-        for r in sorted(pairs, key=lambda r: (r[0], r[1])):
-            order.setdefault(r[0], []).append(r[1])
-        n_steps = max(len(v) for v in order.values())
-        state = {d: tuple(start) for d in order}
-        hist = []
-        cschema = "dataset_id long, _part int, _wx double, _wy double, _b double"
-
-        def step(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values("seq", kind="stable")
-            x, y, t = (pdf[c].to_numpy(np.float64) for c in ("x", "y", "t"))
-            wx, wy, b, m = perceptron_pass(
-                x, y, t, float(pdf["_wx"].iloc[0]), float(pdf["_wy"].iloc[0]), float(pdf["_b"].iloc[0]), rate
-            )
-            return pd.DataFrame(
-                {"dataset_id": [int(pdf["dataset_id"].iloc[0])], "w_x": [wx], "w_y": [wy], "bias": [b], "mistakes": [m]}
+    chunked = spark.read.parquet(path)
+    pairs = chunked.select("dataset_id", "_part").distinct().collect()
+    order: dict[int, list[int]] = {}
+    for r in sorted(pairs, key=lambda r: (r[0], r[1])):
+        order.setdefault(r[0], []).append(r[1])
+    n_steps = max(len(v) for v in order.values())
+    state = {d: tuple(start) for d in order}
+    hist = []
+    cschema = "dataset_id long, _part int, _wx double, _wy double, _b double"
+
+    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq", kind="stable")
+        x, y, t = (pdf[c].to_numpy(np.float64) for c in ("x", "y", "t"))
+        wx, wy, b, m = perceptron_pass(
+            x, y, t, float(pdf["_wx"].iloc[0]), float(pdf["_wy"].iloc[0]), float(pdf["_b"].iloc[0]), rate
+        )
+        return pd.DataFrame(
+            {"dataset_id": [int(pdf["dataset_id"].iloc[0])], "w_x": [wx], "w_y": [wy], "bias": [b], "mistakes": [m]}
+        )
+
+    for e in range(1, epochs + 1):
+        mistakes = {d: 0 for d in order}
+        for k in range(n_steps):
+            todo = [(d, order[d][k], *state[d]) for d in order if k < len(order[d])]
+            step_parts = sorted({p for _, p, *_ in todo})
+            # One row per large dataset still in the chain at this step.
+            cur = F.broadcast(spark.createDataFrame(todo, cschema))
+            res = (
+                chunked.where(F.col("_part").isin(step_parts))
+                .join(cur, ["dataset_id", "_part"])
+                .groupBy("dataset_id")
+                .applyInPandas(step, STATE_SCHEMA)
+                .collect()
             )
-
-        for e in range(1, epochs + 1):
-            mistakes = {d: 0 for d in order}
-            for k in range(n_steps):
-                todo = [(d, order[d][k], *state[d]) for d in order if k < len(order[d])]
-                # One row per large dataset still in the chain at this step.
-                cur = F.broadcast(spark.createDataFrame(todo, cschema))
-                res = (
-                    chunked.join(cur, ["dataset_id", "_part"])
-                    .groupBy("dataset_id")
-                    .applyInPandas(step, STATE_SCHEMA)
-                    .collect()
-                )
-                for r in res:
-                    state[r["dataset_id"]] = (r["w_x"], r["w_y"], r["bias"])
-                    mistakes[r["dataset_id"]] += r["mistakes"]
-            for d in order:
-                hist.append((d, e, None, None, *state[d], mistakes[d]))
-    finally:
-        chunked.unpersist()
+            for r in res:
+                state[r["dataset_id"]] = (r["w_x"], r["w_y"], r["bias"])
+                mistakes[r["dataset_id"]] += r["mistakes"]
+        for d in order:
+            hist.append((d, e, None, None, *state[d], mistakes[d]))
     return spark.createDataFrame(hist, HISTORY_SCHEMA)
