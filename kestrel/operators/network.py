@@ -301,7 +301,8 @@ def fit_mlp(
     image count and batch losses; parameters are averaged weighted by
     images with a grouped aggregate over parameter positions.  The epoch
     loss is the unweighted mean of all batch losses, each taken before its
-    batch's update.
+    batch's update.  The images are shuffled into their shards once; the
+    epochs reuse that partitioning.
     """
     from pyspark import StorageLevel
 
@@ -317,7 +318,11 @@ def fit_mlp(
         F.least(F.floor(keyed_uniform("shard", F.col("image_id"), seed) * shards), F.lit(shards - 1))
         .cast("int")
         .alias("_shard"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    # Held partitioned by shard (one shard per partition), so every epoch's
+    # grouping by shard reuses this partitioning instead of shuffling the
+    # images again.
+    base = base.repartitionByRange(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
     net = init_network(sizes, seed)
     losses: list[float] = []
     out_schema = T.StructType(
