@@ -25,13 +25,17 @@ BLOCK_ROWS = 2048
 
 
 def spherical_centroids(vectors: DataFrame, cell_rows: int, max_cells: int, sample_rows: int, seed: int = 7) -> np.ndarray:
-    """Unit centroids fitted on at most about ``sample_rows`` of the rows (vector: array<double>); one cell per ``cell_rows`` rows, at most ``max_cells``."""
-    n = vectors.count()
+    """Unit centroids fitted on at most about ``sample_rows`` of the rows (vector: array<double>); one cell per ``cell_rows`` rows, at most ``max_cells``.
+
+    Only vectors of the most frequent length take part.
+    """
+    common = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    n = common["count"] if common else 0
     cells = min(max_cells, n // cell_rows)
     if cells < 2:
         return np.ones((1, 1))
     share = min(1.0, sample_rows / n)
-    sample = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000)).select(array_to_vector("vector").alias("features"))
+    sample = vectors.where(F.size("vector") == common["width"]).where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000)).select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(sample)
     centers = np.array(model.clusterCenters())
     return centers / np.linalg.norm(centers, axis=1, keepdims=True)
