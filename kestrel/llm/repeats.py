@@ -12,6 +12,9 @@ A gram that very many runs name (a common line, a passage in a third of all
 texts) is dealt over several shards of bounded size.  Windows that are the
 first of their kind in such a shard meet once more by a 128-bit digest, so
 nothing is lost and no task gets an unbounded group.
+
+Of whole texts that are equal, only the one with the smallest id is searched:
+all windows of the others repeat.
 """
 
 from __future__ import annotations
@@ -22,11 +25,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.textarrays import gram_hashes, sliding_min, slices, span_hashes, utf8, word_spans
-from kestrel.session import ship_package
+from kestrel.session import run_folder, ship_package
 
 _BLOCK = 1 << 18
 _LOW = np.uint64((1 << 20) - 1)
@@ -96,10 +100,15 @@ def window_runs(values: np.ndarray, bounds: np.ndarray, spec: Windows) -> tuple[
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _searched(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a batch as ``utf8`` gives them, those of later copies empty."""
+    return utf8(pc.if_else(batch.column("copy"), pa.scalar(None, pa.string()), batch.column("text")))
+
+
 def _named_grams(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = utf8(batch.column("text"))
+            data, bounds = _searched(batch)
             ids = batch.column("id").to_numpy()
             for i, j in slices(bounds):
                 values, first, _, _ = _units(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], spec)
@@ -116,7 +125,7 @@ def _named_grams(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 def _routed_runs(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = utf8(batch.column("text"))
+            data, bounds = _searched(batch)
             ids, hashes = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
             grams = batch.column("grams")
             near = np.append(0, np.cumsum(np.nan_to_num(np.asarray(grams.value_lengths().to_numpy(zero_copy_only=False), float)).astype(np.int64)))
@@ -181,18 +190,32 @@ def prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(LAST_ID)).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"), F.struct(*rest).alias("row"))
 
 
+def _later_copies(rows: DataFrame) -> DataFrame:
+    """id and ``copies``: the hashes of this id's texts that a smaller id holds in full."""
+    digests = rows.select("id", "text_hash", F.md5(F.col("text").cast("binary")).alias("whole")).where("whole is not null")
+    first = digests.groupBy("whole").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return digests.join(first, "whole").where("id > first").groupBy("id").agg(F.collect_set("text_hash").alias("copies"))
+
+
 def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]], Iterator[Found]], within_text: bool) -> DataFrame:
-    """``rows`` (see ``prepared``) with ``repeats``: the ranges of windows [first, last) that repeat earlier ones, with the text hash of the row that each is for.
+    """``rows`` (see ``prepared``) with ``repeats`` and ``copy``.
 
-    Earlier means a smaller id; with ``within_text`` also the same text, further to the front.
+    ``repeats``: the ranges of windows [first, last) that repeat earlier ones, with the text hash of the row that each is
+    for.  ``copy``: a smaller id has the same text, so all windows repeat.  Earlier means a smaller id; with
+    ``within_text`` also the same text, further to the front.
     """
     ship_package(rows.sparkSession)
-    named = rows.select("id", "text").mapInArrow(_named_grams(spec), "gram long, id long, runs int")
+    copy = F.coalesce(F.array_contains("copies", F.col("text_hash")), F.lit(False))
+    folder = run_folder(rows.sparkSession, "repeats")
+    _later_copies(rows).write.parquet(f"{folder}/copies")
+    rows = rows.join(rows.sparkSession.read.parquet(f"{folder}/copies"), "id", "left").select("id", "text", "text_hash", "row", copy.alias("copy"))
+    # Every step reads the same columns, so that Spark shuffles the texts once and reads them again.
+    named = rows.mapInArrow(_named_grams(spec), "gram long, id long, runs int")
     common = named.groupBy("gram").agg(F.sum("runs").alias("runs")).where("runs > 1").select("gram", F.ceil(F.col("runs") / spec.shard_runs).cast("long").alias("shards"))
     grams = named.select("gram", "id").join(common, "gram").groupBy("id").agg(F.collect_list(F.struct("gram", "shards")).alias("grams"))
     routed = (
         rows.join(grams, "id", "left")
-        .select("id", "text", "text_hash", "row", "grams")
+        .select("id", "text", "text_hash", "row", "copy", "grams")
         .mapInArrow(_routed_runs(spec), "gram long, shard long, split boolean, id long, text_hash long, start long, count long, piece binary")
         .repartition("gram", "shard")
         .sortWithinPartitions("gram", "shard", "id", "text_hash", "start")
@@ -202,11 +225,13 @@ def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]
     same = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.xxhash64("id", "text_hash", "first")))
     found = found.withColumn("earliest", F.min(place).over(same)).where(F.col("digest").isNull() | (place > F.col("earliest")))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("text_hash", "first", "last")).alias("repeats"))
-    return rows.join(spans, "id", "left").select("id", "text", "text_hash", "row", "repeats")
+    return rows.join(spans, "id", "left").select("id", "text", "text_hash", "row", "copy", "repeats")
 
 
-def covered(repeats: list[dict] | None, text_hash: int, size: int, length: int) -> np.ndarray:
+def covered(repeats: list[dict] | None, copy: bool, text_hash: int, size: int, length: int) -> np.ndarray:
     """True for each unit of a text that a repeated window covers."""
+    if copy:
+        return np.full(size, size >= length)
     change = np.zeros(size + 1, np.int64)
     for r in repeats or ():
         if r["text_hash"] == text_hash:

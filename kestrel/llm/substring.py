@@ -116,14 +116,14 @@ def _find(length: int):
 def _kept_words(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, hashes, repeats = (batch.column(k) for k in ("text", "text_hash", "repeats"))
+            texts, hashes, copies, repeats = (batch.column(k) for k in ("text", "text_hash", "copy", "repeats"))
             kept, n_words, n_removed = [], [], []
             for k in range(len(batch)):
                 words = (texts[k].as_py() or "").encode().split()
                 spans, gone = repeats[k].as_py(), 0
                 n_words.append(len(words))
-                if spans:
-                    drop = covered(spans, hashes[k].as_py(), len(words), length)
+                if spans or copies[k].as_py():
+                    drop = covered(spans, copies[k].as_py(), hashes[k].as_py(), len(words), length)
                     gone = int(drop.sum())
                     words = [words[w] for w in np.flatnonzero(~drop)]
                 kept.append(b" ".join(words))

@@ -89,18 +89,18 @@ def _find(length: int):
 def _kept_bytes(length: int, whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, hashes, repeats = (batch.column(k) for k in ("text", "text_hash", "repeats"))
+            texts, hashes, copies, repeats = (batch.column(k) for k in ("text", "text_hash", "copy", "repeats"))
             kept, n_bytes, n_removed, n_spans = [], [], [], []
             for k in range(len(batch)):
                 data, spans = (texts[k].as_py() or "").encode(), repeats[k].as_py()
                 n_bytes.append(len(data))
                 gone = runs = 0
-                if spans:
+                if spans or copies[k].as_py():
                     raw = np.frombuffer(data, np.uint8)
-                    drop = covered(spans, hashes[k].as_py(), len(raw), length)
+                    drop = covered(spans, copies[k].as_py(), hashes[k].as_py(), len(raw), length)
                     if whole_characters:
                         begin = np.flatnonzero((raw & 0xC0) != 0x80)
-                        drop = np.repeat(np.logical_and.reduceat(drop, begin), np.diff(np.append(begin, len(raw))))
+                        drop = np.repeat(np.logical_and.reduceat(drop, begin) if len(raw) else drop, np.diff(np.append(begin, len(raw))))
                     gone, runs = int(drop.sum()), int((drop & ~np.append(False, drop[:-1])).sum())
                     data = raw[~drop].tobytes()
                 kept.append(data)
