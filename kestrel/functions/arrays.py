@@ -105,13 +105,11 @@ def repeat(v, n: int) -> Column:
 def bytes_to_ints(b) -> Column:
     """Unsigned byte values of a binary column, in byte order."""
     b = _c(b)
-    # hex() gives two digits per byte; each pair is parsed base 16.
-    h = F.hex(b)
     n = F.length(b)
     return F.when(n == 0, F.array().cast("array<int>")).otherwise(
         F.transform(
             F.sequence(F.lit(0), n - 1),
-            lambda i: F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int"),
+            lambda i: F.conv(F.hex(F.substring(b, i + 1, F.lit(1))), 16, 10).cast("int"),
         )
     )
 

@@ -69,21 +69,24 @@ def relu(v) -> Column:
     )
 
 
+def once(value: Column, body) -> Column:
+    """body(value), with value evaluated once per row rather than once per use or array element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def softmax(v) -> Column:
     """Numerically stable softmax of an array: exp(x - max) / sum exp(x - max)."""
     v = _c(v)
-    m = F.array_max(v)
-    e = F.transform(v, lambda x: F.exp(x - m))
-    s = F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(e, lambda x: x / s)
+    total = lambda e: F.aggregate(e, F.lit(0.0), lambda acc, x: acc + x)
+    scaled = lambda e: once(total(e), lambda s: F.transform(e, lambda x: x / s))
+    return once(F.array_max(v), lambda m: once(F.transform(v, lambda x: F.exp(x - m)), scaled))
 
 
 def log_softmax(v) -> Column:
     """x - max - ln(sum exp(x - max)) per element."""
     v = _c(v)
-    m = F.array_max(v)
-    lse = F.log(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
-    return F.transform(v, lambda x: x - m - lse)
+    lse = lambda m: F.log(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    return once(F.array_max(v), lambda m: once(lse(m), lambda s: F.transform(v, lambda x: x - m - s)))
 
 
 def argmax(v, ties: str = "first") -> Column:

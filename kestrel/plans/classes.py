@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import arrays as A
-from kestrel.functions.core import argmax, log_softmax, relu, softmax
+from kestrel.functions.core import argmax, log_softmax, once, relu, softmax
 from kestrel.functions.text import class_name, fixed
 from kestrel.session import run_folder
 from kestrel.sources import clean
@@ -86,8 +86,7 @@ def top_class(spark: SparkSession, folder: str, ties: str = "first") -> DataFram
     """Index of the largest logit (first on ties) and its softmax probability."""
     v = _valid(spark, folder)
     pred = argmax("logits", ties)
-    m = F.array_max("logits")
-    conf = F.lit(1.0) / F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
+    conf = once(F.array_max("logits"), lambda m: F.lit(1.0) / F.aggregate("logits", F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
     return v.select("score_id", pred.alias("predicted"), conf.alias("confidence"))
 
 

@@ -141,10 +141,15 @@ def points_clean(points: DataFrame) -> DataFrame:
 
 def images_checked(images: DataFrame) -> DataFrame:
     """Distinct images with the normalised split and a quarantine reason."""
-    d = distinct_by_key(images, ["image_id"])
-    split = F.lower(F.trim(F.col("split")))
+    return distinct_by_key(_images_judged(images), ["image_id"])
+
+
+def _images_judged(images: DataFrame) -> DataFrame:
+    """Every row with the normalised split and a quarantine reason."""
+    split = F.lower(F.regexp_replace("split", "^\\s+|\\s+$", ""))
     reason = first_failure(
         [
+            (split.isNull(), "split not train or test"),
             (~split.isin("train", "test"), "split not train or test"),
             (F.col("label").isNull(), "label is null"),
             ((F.col("label") < 0) | (F.col("label") > 9), "label outside 0-9"),
@@ -152,16 +157,17 @@ def images_checked(images: DataFrame) -> DataFrame:
             (F.length("pixels") != IMAGE_BYTES, "pixels not 784 bytes"),
         ]
     )
-    return d.withColumn("split", split).withColumn("reason", reason)
+    return images.withColumn("reason", reason).withColumn("split", split)
 
 
 def images_clean(images: DataFrame) -> DataFrame:
-    """Valid images: image_id, split ('train' or 'test'), label, pixels."""
-    return (
-        images_checked(images)
-        .where(F.col("reason").isNull())
-        .select("image_id", "split", "label", "pixels")
-    )
+    """Valid images: image_id, split ('train' or 'test'), label, pixels.
+
+    Copies are equal, so rows are judged before copies are removed, and
+    columns that the caller drops are never shuffled.
+    """
+    valid = _images_judged(images).where(F.col("reason").isNull()).select("image_id", "split", "label", "pixels")
+    return distinct_by_key(valid, ["image_id"])
 
 
 # ------------------------------------------------------------ score logs

@@ -43,11 +43,11 @@ def _strict_cast(col: str, dtype: T.DataType):
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of a headered CSV, columns bound by name.
 
-    The file's header may list the columns in any order; every column of
-    ``schema`` must be present.  The check runs as one aggregate before the
+    The header may list the columns in any order, the same one in all files of
+    a folder; every column of ``schema`` must be present.  The check runs as one aggregate before the
     frame is returned, so a bad field means no output at all.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    text = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise CsvFormatError(f"CSV header lacks columns {missing}")
@@ -103,7 +103,7 @@ def read_matrix_csv(spark: SparkSession, path: str, dataset_col: str = "dataset_
     fields = F.transform(F.split(F.col("value"), ","), lambda s: F.trim(s))
     parsed = lines.select(
         dataset_col, "_file", "_block", "_mid", fields.alias("_f"), F.size(fields).alias("_w")
-    ).where(F.trim(F.col("value")) != "")
+    )
     label = F.element_at("_f", -1)
     feats = F.slice("_f", 1, F.col("_w") - 1)
     typed = parsed.select(
