@@ -13,6 +13,10 @@ texts) is dealt over several shards of bounded size.  Windows that are the
 first of their kind in such a shard meet once more by a 128-bit digest, so
 nothing is lost and no task gets an unbounded group.
 
+A run whose piece of text the same task has sent before, from an earlier
+place, repeats in full.  It goes on without its text, merged with such runs
+next to it.
+
 Of whole texts that are equal, only the one with the smallest id is searched:
 all windows of the others repeat.
 """
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import md5
 from itertools import groupby
 
 import numpy as np
@@ -36,6 +41,8 @@ _BLOCK = 1 << 18
 _LOW = np.uint64((1 << 20) - 1)
 #: Stands for a null id, so that it orders after all others.
 LAST_ID = (1 << 63) - 1
+#: How many pieces of text a task remembers to have sent.
+SENT_PIECES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -50,13 +57,13 @@ class Windows:
 
 @dataclass
 class Run:
-    """A run of windows of one text: ``count`` windows from unit ``start``; ``piece``: the text they cover."""
+    """A run of windows of one text: ``count`` windows from unit ``start``; ``piece``: the text they cover, None if all windows repeat earlier ones."""
 
     id: int
     text_hash: int
     start: int
     count: int
-    piece: bytes
+    piece: bytes | None
 
 
 @dataclass
@@ -122,8 +129,22 @@ def _named_grams(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def _routed_runs(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sent_before(sent: dict[bytes, tuple], pieces: list[bytes], places: Iterator[tuple]) -> np.ndarray:
+    """Whether an earlier place holds the same piece; ``sent``: the earliest place seen of each piece's digest."""
+    before = np.zeros(len(pieces), bool)
+    for k, (piece, place) in enumerate(zip(pieces, places)):
+        digest = md5(piece).digest()
+        first = sent.get(digest)
+        if first is not None and first < place:
+            before[k] = True
+        else:
+            sent[digest] = place
+    return before
+
+
+def _routed_runs(spec: Windows, within_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, tuple] = {}
         for batch in batches:
             data, bounds = _searched(batch)
             ids, hashes = batch.column("id").to_numpy(), batch.column("text_hash").to_numpy()
@@ -144,11 +165,20 @@ def _routed_runs(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 last = start + count + spec.length - 2
                 low, high = (start, last + 1) if starts is None else (starts[start], ends[last])
                 raw = own.tobytes()
+                pieces = [raw[a:b] for a, b in zip(low.tolist(), high.tolist())]
+                place = (ids[i:j][text], hashes[i:j][text], start) if within_text else (ids[i:j][text],)
+                if len(sent) > SENT_PIECES:
+                    sent.clear()
+                before = _sent_before(sent, pieces, zip(*(p.tolist() for p in place)))
+                joined = before[1:] & before[:-1] & (text[1:] == text[:-1]) & (start[1:] == start[:-1] + count[:-1])
+                rows = np.flatnonzero(np.append(True, ~joined)[: len(text)])
+                count = np.diff(np.append(0, np.cumsum(count))[np.append(rows, len(text))])
+                text, start, key, of = text[rows], start[rows], key[rows], of[rows]
                 salt = (hashes[i:j][text].astype(np.uint64) + start.astype(np.uint64)) % of.astype(np.uint64)
                 yield pa.record_batch(
                     [
                         pa.array(key), pa.array(salt.astype(np.int64)), pa.array(of > 1), pa.array(ids[i:j][text]), pa.array(hashes[i:j][text]),
-                        pa.array(start - first[text]), pa.array(count), pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary()),
+                        pa.array(start - first[text]), pa.array(count), pa.array([None if before[k] else pieces[k] for k in rows.tolist()], pa.binary()),
                     ],
                     names=["gram", "shard", "split", "id", "text_hash", "start", "count", "piece"],
                 )
@@ -216,7 +246,7 @@ def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]
     routed = (
         rows.join(grams, "id", "left")
         .select("id", "text", "text_hash", "row", "copy", "grams")
-        .mapInArrow(_routed_runs(spec), "gram long, shard long, split boolean, id long, text_hash long, start long, count long, piece binary")
+        .mapInArrow(_routed_runs(spec, within_text), "gram long, shard long, split boolean, id long, text_hash long, start long, count long, piece binary")
         .repartition("gram", "shard")
         .sortWithinPartitions("gram", "shard", "id", "text_hash", "start")
     )

@@ -85,11 +85,11 @@ def _find(length: int):
     def find(shards: Iterator[Shard]) -> Iterator[Found]:
         for shard in shards:
             automaton, known = SuffixAutomaton(), {}
-            distinct = len({r.piece for r in shard.runs})
+            distinct = len({r.piece for r in shard.runs} - {None})
             for _, own in groupby(shard.runs, key=lambda r: r.id):
                 new = []
                 for run in own:
-                    if run.piece in known:
+                    if run.piece is None or run.piece in known:
                         yield run, 0, run.count, None
                         continue
                     words = run.piece.split()

@@ -72,6 +72,9 @@ def _find(length: int):
         for number, shard in enumerate(shards):
             known: dict[bytes, Run] = {}
             for run in shard.runs:
+                if run.piece is None:
+                    yield run, 0, run.count, None
+                    continue
                 first = known.setdefault(run.piece, run)
                 if first is run:
                     waiting.append((number, run, shard.split))
