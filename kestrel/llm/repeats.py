@@ -34,11 +34,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.textarrays import gram_hashes, sliding_min, slices, span_hashes, utf8, word_spans
+from kestrel.llm.textarrays import gram_hashes, mixed, sliding_min, slices, span_hashes, utf8, word_spans
 from kestrel.session import run_folder, ship_package
 
 _BLOCK = 1 << 18
 _LOW = np.uint64((1 << 20) - 1)
+#: Grams are named by 48 bits: zeros shuffle for free, and grams that share a name are told apart when their texts are compared.
+_NAME = ~np.uint64((1 << 16) - 1)
 #: Stands for a null id, so that it orders after all others.
 LAST_ID = (1 << 63) - 1
 #: How many pieces of text a task remembers to have sent.
@@ -94,7 +96,7 @@ def window_runs(values: np.ndarray, bounds: np.ndarray, spec: Windows) -> tuple[
         part = values[low : low + _BLOCK + spec.length - 1]
         grams = gram_hashes(part, spec.gram)
         at = sliding_min((grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64), spec.length - spec.gram + 1) & _LOW
-        key, text = grams[at], text_of[low : low + len(at)]
+        key, text = mixed(grams[at]) & _NAME, text_of[low : low + len(at)]
         whole = text == text_of[low + spec.length - 1 : low + spec.length - 1 + len(at)]
         new = np.ones(len(at), bool)
         new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | ~whole[1:]
@@ -166,7 +168,7 @@ def _routed_runs(spec: Windows, within_text: bool) -> Callable[[Iterator[pa.Reco
                 low, high = (start, last + 1) if starts is None else (starts[start], ends[last])
                 raw = own.tobytes()
                 pieces = [raw[a:b] for a, b in zip(low.tolist(), high.tolist())]
-                place = (ids[i:j][text], hashes[i:j][text], start) if within_text else (ids[i:j][text],)
+                place = (ids[i:j][text], hashes[i:j][text], start - first[text]) if within_text else (ids[i:j][text],)
                 if len(sent) > SENT_PIECES:
                     sent.clear()
                 before = _sent_before(sent, pieces, zip(*(p.tolist() for p in place)))
@@ -251,10 +253,11 @@ def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]
         .sortWithinPartitions("gram", "shard", "id", "text_hash", "start")
     )
     found = routed.mapInArrow(_compared(find), "id long, text_hash long, first long, last long, digest binary")
-    place = F.struct("id", "text_hash", "first") if within_text else F.struct("id")
-    same = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.xxhash64("id", "text_hash", "first")))
-    found = found.withColumn("earliest", F.min(place).over(same)).where(F.col("digest").isNull() | (place > F.col("earliest")))
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("text_hash", "first", "last")).alias("repeats"))
+    found = found.select(F.struct("id", "text_hash", "first").alias("place"), "last", "digest")
+    same = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("place.id") - F.col("place.first")))
+    later = F.col("place") > F.col("earliest") if within_text else F.col("place.id") > F.col("earliest.id")
+    found = found.withColumn("earliest", F.min("place").over(same)).where(F.col("digest").isNull() | later)
+    spans = found.groupBy("place.id").agg(F.collect_list(F.struct("place.text_hash", "place.first", "last")).alias("repeats"))
     return rows.join(spans, "id", "left").select("id", "text", "text_hash", "row", "copy", "repeats")
 
 

@@ -123,7 +123,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     are judged on the input and never cross documents.  A null text is empty; a null id orders after all others; of
     rows that share an id, the one whose text has the smaller hash counts as earlier, and equal rows count as one.
     """
-    spec = Windows("bytes", length, max(1, length // 3), shard_runs)
+    spec = Windows("bytes", length, max(1, length // 4), shard_runs)
     rows = with_repeats(prepared(docs, id_col, text_col), spec, _find(length), within_text=True)
     schema = StructType().add("row", rows.schema["row"].dataType)
     for name in ("n_bytes", "n_removed", "n_spans"):
