@@ -8,13 +8,6 @@ current weights and the summed gradient (a handful of doubles) to the
 driver.  The compressed frame is never larger than the input and, for
 features drawn from a small domain, stays small however large the table
 grows, so the cost per epoch stops growing with the data.
-
-The compressed frame is counted before fitting.  With a built-in loss and
-at most ``max_rows_in_task`` rows it is a proven-bounded block, and all
-epochs run inside one Arrow task as vectorised NumPy passes; this saves
-the planning and scheduling of one Spark job per epoch.  Larger frames,
-and losses given as Column functions, run one aggregate per epoch.  Both
-paths compute the same sums and give the same history.
 """
 
 from __future__ import annotations
@@ -22,15 +15,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.core import sigmoid, xlogy
-from kestrel.session import ship_package
 
 LossFn = Callable[[Column, Column], Column]
 DeltaFn = Callable[[Column, Column, Column], Column]
@@ -95,10 +85,10 @@ def compress(df: DataFrame, features: list[str], label: str) -> DataFrame:
 
 
 def score_sql(features: list[str], weights: list[float]) -> str:
-    """x . w as SQL text, evaluated left to right."""
+    """x . w as SQL text, evaluated left to right; weights may be infinite or NaN."""
     if not features:
         return "0D"
-    return " + ".join(f"{c} * CAST({float(w)!r} AS DOUBLE)" for c, w in zip(features, weights))
+    return " + ".join(f"{c} * CAST('{float(w)!r}' AS DOUBLE)" for c, w in zip(features, weights))
 
 
 def _pass(comp: DataFrame, features, label, w, loss_fn, delta_fn, with_grad=True):
@@ -119,7 +109,6 @@ def _pass(comp: DataFrame, features, label, w, loss_fn, delta_fn, with_grad=True
 
 
 ROWS_PER_PARTITION = 500_000
-MAX_ROWS_IN_TASK = 1_000_000
 
 
 def cached_compressed_counted(df: DataFrame, features: list[str], label: str) -> tuple[DataFrame, int]:
@@ -141,75 +130,6 @@ def cached_compressed_counted(df: DataFrame, features: list[str], label: str) ->
     return comp, m
 
 
-def _np_xlogy(y, p):
-    with np.errstate(divide="ignore", invalid="ignore"):
-        out = y * np.log(p)
-    out = np.where(p == 0, -np.inf, out)
-    return np.where(y == 0, 0.0, out)
-
-
-def _np_loss_delta(name: str, y, p):
-    """NumPy forms of the built-in losses: (per-row loss, dL/dz)."""
-    if name == "bce":
-        return -(_np_xlogy(y, p) + _np_xlogy(1.0 - y, 1.0 - p)), p - y
-    if name == "mse":
-        return 0.5 * (p - y) * (p - y), (p - y) * p * (1.0 - p)
-    raise ValueError(f"no NumPy form for loss {name!r}")
-
-
-def descend_block(x, y, n, w, epochs: int, rate: float, loss: str):
-    """Full-batch descent over one compressed block: rows ``x`` (m x d),
-    labels ``y`` and multiplicities ``n``.  Returns (losses, weights) per
-    epoch, as the per-epoch aggregate path records them."""
-    w = np.asarray(w, dtype=np.float64)
-    rows = float(n.sum())
-
-    def step(w, with_grad=True):
-        z = np.zeros(x.shape[0])
-        for k in range(x.shape[1]):
-            z = z + x[:, k] * w[k]
-        with np.errstate(over="ignore"):
-            p = 1.0 / (1.0 + np.exp(-z))
-        l, d = _np_loss_delta(loss, y, p)
-        lv = float(np.sum(n * l)) / rows if rows else None
-        g = (n * d) @ x if with_grad else None
-        return lv, g
-
-    losses, hist = [], []
-    _, g = step(w)
-    for e in range(epochs):
-        w = w - rate * g
-        l, g = step(w, with_grad=e < epochs - 1)
-        losses.append(l)
-        hist.append(w.copy())
-    return losses, hist
-
-
-def _fit_in_task(comp: DataFrame, features, label, w, epochs, rate, loss) -> tuple[list, list]:
-    """All epochs inside one task over the bounded compressed frame."""
-    d = len(features)
-    schema = T.StructType(
-        [
-            T.StructField("epoch", T.IntegerType(), False),
-            T.StructField("loss", T.DoubleType(), True),
-            T.StructField("weights", T.ArrayType(T.DoubleType(), False), False),
-        ]
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(np.float64).reshape(-1, d)
-        losses, hist = descend_block(
-            x, pdf[label].to_numpy(np.float64), pdf["_n"].to_numpy(np.float64), w, epochs, rate, loss
-        )
-        return pd.DataFrame({"epoch": np.arange(epochs, dtype=np.int32), "loss": losses, "weights": [list(h) for h in hist]})
-
-    one = comp.select(*features, F.col(label).cast("double").alias(label), "_n", F.lit(0).alias("_fit"))
-    ship_package(one.sparkSession)
-    rows = one.groupBy("_fit").applyInPandas(fit, schema).collect()
-    rows = sorted(rows, key=lambda r: r["epoch"])
-    return [r["loss"] for r in rows], [list(r["weights"]) for r in rows]
-
-
 def gradient(
     df: DataFrame, features: list[str], label: str, weights: list[float], delta: str | DeltaFn = "bce"
 ) -> list[float]:
@@ -230,7 +150,6 @@ def fit_full_batch(
     loss: str | tuple[LossFn, DeltaFn] = "bce",
     weights: list[float] | None = None,
     n_rows: int | None = None,
-    max_rows_in_task: int = MAX_ROWS_IN_TASK,
 ) -> LinearFit:
     """Full-batch descent ``w -= rate * sum(delta * x)`` with a sigmoid output.
 
@@ -241,7 +160,7 @@ def fit_full_batch(
     the weights after that epoch's update.
     """
     loss_fn, delta_fn = LOSSES[loss] if isinstance(loss, str) else loss
-    comp, m = cached_compressed_counted(df, features, label)
+    comp, _ = cached_compressed_counted(df, features, label)
     try:
         if rate is None:
             n = n_rows if n_rows is not None else int(comp.agg(F.sum("_n")).collect()[0][0] or 0)
@@ -250,11 +169,6 @@ def fit_full_batch(
         fit = LinearFit(weights=list(w))
         if epochs <= 0:
             return fit
-        if isinstance(loss, str) and 0 < m <= max_rows_in_task:
-            # The compressed frame holds m <= max_rows_in_task rows: one bounded block.
-            fit.losses, fit.weight_history = _fit_in_task(comp, features, label, w, epochs, rate, loss)
-            fit.weights = list(fit.weight_history[-1])
-            return fit
         _, g = _pass(comp, features, label, w, loss_fn, delta_fn)
         for e in range(epochs):
             w = [wk - rate * gk for wk, gk in zip(w, g)]

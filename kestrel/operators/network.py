@@ -10,26 +10,29 @@ bytes, normalised and pushed through all layers without leaving the task.
 
 Training is mini-batch gradient descent on the mean negative
 log-likelihood with hand-written backpropagation.  The training images
-are cut into shards by a keyed draw on image_id; each epoch every shard
-runs the ordered mini-batch updates over its own images (seeded shuffle,
-batches of 64) from the current parameters, and the shard results are
-averaged, weighted by images, into the next parameters.  One shard gives
-plain sequential mini-batch descent; shards keep each task's images
-bounded when the training set grows.
+are dealt to a fixed number of shards in whole batches.  In each epoch every
+shard reads its images in a new order and updates its own copy of the
+parameters batch by batch; the sum of all shards' changes gives the next
+parameters.  How the network is trained doesn't depend on how many images
+there are.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.core import keyed_uniform
+from kestrel.operators import rank
 from kestrel.session import ship_package
 
 PIXEL_SCALE = 255.0
@@ -248,40 +251,31 @@ def _nll_and_grads(net: Network, x: np.ndarray, y: np.ndarray):
     return loss, grads
 
 
-def sgd_epoch(net: Network, x: np.ndarray, y: np.ndarray, rate: float, batch_size: int = 64):
-    """Ordered mini-batch updates over (x, y); returns (net, batch losses)."""
-    losses = []
-    layers = [(w.copy(), b.copy()) for w, b in net.layers]
-    cur = Network(layers)
-    for s in range(0, x.shape[0], batch_size):
-        loss, grads = _nll_and_grads(cur, x[s : s + batch_size], y[s : s + batch_size])
-        losses.append(loss)
-        cur = Network([(w - rate * gw, b - rate * gb) for (w, b), (gw, gb) in zip(cur.layers, grads)])
-    return cur, losses
-
-
-def _shard_epoch_fn(current: Network, rate: float, batch_size: int):
-    """One epoch of ordered batch updates over a shard's images."""
-
-    def shard_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_u", "image_id"], kind="stable")
-        x = decode_normalize(pdf["pixels"].tolist())
-        y = pdf["label"].to_numpy(np.int64)
-        fitted, bl = sgd_epoch(current, x, y, rate, batch_size)
-        return pd.DataFrame(
-            {
-                "_shard": [int(pdf["_shard"].iloc[0])],
-                "n": [len(pdf)],
-                "loss_sum": [float(np.sum(bl))],
-                "n_batches": [len(bl)],
-                "params": [fitted.flat()],
-            }
-        )
+def _shard_changes(current: Network, rate: float, batch_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Images (_shard, label, pixels), sorted by shard -> each shard's sum of batch losses, batches, and change of the parameters."""
+
+    def images(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(batch.column(k).to_pylist() for k in ("_shard", "label", "pixels")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(images(batches), key=lambda r: r[0]):
+            net, losses = current, []
+            while rows := list(islice(own, batch_size)):
+                _, labels, pixels = zip(*rows)
+                loss, grads = _nll_and_grads(net, decode_normalize(pixels), np.array(labels, np.int64))
+                net = Network([(w - rate * gw, b - rate * gb) for (w, b), (gw, gb) in zip(net.layers, grads)])
+                losses.append(loss)
+            change = net.flat() - current.flat()
+            yield pa.record_batch([pa.array([sum(losses)]), pa.array([len(losses)]), _list_array(change[None], len(change))], names=["loss", "batches", "change"])
 
-    return shard_epoch
+    return run
 
 
-ROWS_PER_SHARD = 20_000
+def dealt_images(train: DataFrame, shards: int, batch_size: int, seed: int) -> DataFrame:
+    """image_id, label, pixels and ``_shard``: shuffled once, then dealt in whole batches, so that only one batch of all is short."""
+    ranked = rank.uniform_rank(train.select("image_id", "label", "pixels"), "image_id", "shard", seed, rank_col="_rank")
+    return ranked.withColumn("_shard", (F.floor(F.col("_rank") / batch_size) % shards).cast("int")).drop("_rank")
 
 
 def fit_mlp(
@@ -291,72 +285,34 @@ def fit_mlp(
     rate: float = 0.003,
     seed: int = 42,
     batch_size: int = 64,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    shards: int = 4,
 ) -> tuple[Network, list[float]]:
     """Mini-batch descent on mean NLL; returns the network and the epoch losses.
 
-    ``train`` has image_id, label and pixels.  Each epoch, every shard
-    orders its images by the keyed draw u('epoch<e>', image_id), runs the
-    batch updates from the current parameters, and reports its parameters,
-    image count and batch losses; parameters are averaged weighted by
-    images with a grouped aggregate over parameter positions.  The epoch
-    loss is the unweighted mean of all batch losses, each taken before its
-    batch's update.  The images are shuffled into their shards once; the
-    epochs reuse that partitioning.
+    ``train`` has image_id, label and pixels.  ``shards`` tasks train side by
+    side; more of them are faster, but learn less in an epoch, as each sees
+    the others' changes only after it.  The epoch loss is the unweighted mean
+    of all batch losses, each taken before its batch's update.  The images
+    are shuffled into their shards once.  Without images there are no losses.
     """
-    from pyspark import StorageLevel
-
-    from kestrel.functions.core import keyed_uniform
-
     ship_package(train.sparkSession)
-    n = train.count()
-    shards = max(1, math.ceil(n / rows_per_shard))
-    base = train.select(
-        "image_id",
-        "label",
-        "pixels",
-        F.least(F.floor(keyed_uniform("shard", F.col("image_id"), seed) * shards), F.lit(shards - 1))
-        .cast("int")
-        .alias("_shard"),
-    )
-    # Held partitioned by shard (one shard per partition), so every epoch's
-    # grouping by shard reuses this partitioning instead of shuffling the
-    # images again.
-    base = base.repartitionByRange(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
+    base = dealt_images(train, shards, batch_size, seed).repartitionByRange(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
     net = init_network(sizes, seed)
     losses: list[float] = []
-    out_schema = T.StructType(
-        [
-            T.StructField("_shard", T.IntegerType(), False),
-            T.StructField("n", T.LongType(), False),
-            T.StructField("loss_sum", T.DoubleType(), False),
-            T.StructField("n_batches", T.LongType(), False),
-            T.StructField("params", T.ArrayType(T.DoubleType(), False), False),
-        ]
-    )
     try:
         for e in range(1, epochs + 1):
-            shard_epoch = _shard_epoch_fn(net, rate, batch_size)
-            res = (
-                base.withColumn("_u", keyed_uniform(f"epoch{e}", F.col("image_id"), seed))
-                .groupBy("_shard")
-                .applyInPandas(shard_epoch, out_schema)
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
+            ordered = base.withColumn("_u", keyed_uniform(f"epoch{e}", F.col("image_id"), seed)).sortWithinPartitions("_shard", "_u", "image_id")
+            changes = ordered.select("_shard", "label", "pixels").mapInArrow(_shard_changes(net, rate, batch_size), "loss double, batches long, change array<double>").persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                tot = res.agg(F.sum("n"), F.sum("loss_sum"), F.sum("n_batches")).first()
-                losses.append(float(tot[1]) / float(tot[2]))
-                avg = (
-                    res.select("n", F.posexplode("params").alias("pos", "v"))
-                    .groupBy("pos")
-                    .agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
-                    .orderBy("pos")
-                )
-                # One value per network parameter: the size is fixed by the architecture.
-                flat = np.array([r[0] for r in avg.select("v").collect()], dtype=np.float64)
-                net = Network.from_flat(net.sizes, flat)
+                total = changes.agg(F.sum("loss"), F.sum("batches")).first()
+                if not total[1]:
+                    break
+                losses.append(total[0] / total[1])
+                # One row per network parameter: their number is fixed by the architecture.
+                summed = changes.select(F.posexplode("change").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).orderBy("pos")
+                net = Network.from_flat(net.sizes, net.flat() + np.array([r.v for r in summed.collect()]))
             finally:
-                res.unpersist()
+                changes.unpersist()
     finally:
         base.unpersist()
     return net, losses

@@ -260,7 +260,6 @@ def logistic_fit_sum(
     folder: str,
     epochs: int = 10,
     weights: list[float] | None = None,
-    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Loss per epoch of full-batch descent on the summed cross-entropy gradient.
 
@@ -269,7 +268,7 @@ def logistic_fit_sum(
     """
     f = _clean_features(spark, folder)
     fit = linear.fit_full_batch(
-        f, FEATURES, "admit", epochs=epochs, loss="bce", weights=weights, max_rows_in_task=max_rows_in_task
+        f, FEATURES, "admit", epochs=epochs, loss="bce", weights=weights
     )
     return _history(spark, fit, all_weights=False)
 
@@ -279,12 +278,11 @@ def logistic_fit_mse(
     folder: str,
     epochs: int = 10,
     weights: list[float] | None = None,
-    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Loss per epoch of the same trainer with the squared-error delta."""
     f = _clean_features(spark, folder)
     fit = linear.fit_full_batch(
-        f, FEATURES, "admit", epochs=epochs, loss="mse", weights=weights, max_rows_in_task=max_rows_in_task
+        f, FEATURES, "admit", epochs=epochs, loss="mse", weights=weights
     )
     return _history(spark, fit, all_weights=True)
 
@@ -326,7 +324,6 @@ def admissions_holdout_accuracy(
     seed: int = 42,
     out: str | None = None,
     rate: float | None = None,
-    max_rows_in_task: int = linear.MAX_ROWS_IN_TASK,
 ) -> DataFrame:
     """Encode, scale, split 75/25, fit on train, report hold-out accuracy.
 
@@ -350,7 +347,7 @@ def admissions_holdout_accuracy(
     if rate is None:
         rate = 0.15 / n_train if n_train else 0.0
     fit = linear.fit_full_batch(
-        train, FEATURES, "admit", epochs=epochs, rate=rate, max_rows_in_task=max_rows_in_task
+        train, FEATURES, "admit", epochs=epochs, rate=rate
     )
     spark.createDataFrame(
         [(k, FEATURES[k], float(w)) for k, w in enumerate(fit.weights)], "k int, feature string, weight double"

@@ -1,6 +1,6 @@
 """Sparse matrix jobs over (product_id, side, i, j, value) cells: multiply
 each product's left and right matrices, transpose, sum along axes, and
-draw seeded random matrices of the stored shapes.
+draw seeded random values for the stored cells.
 
 Matrices are stored as coordinate cells, so a product is a join on the
 inner index followed by a grouped sum -- the partial sums are combined
@@ -103,22 +103,15 @@ def random_matrix(
     std: float = 1.0,
     seed: int = 42,
 ) -> DataFrame:
-    """Seeded random values for every cell of each stored matrix's shape.
-
-    The shape of a (product, side) matrix is (max i + 1) x (max j + 1) over
-    its stored cells.  Each cell gets a uniform draw in [lo, hi) and a normal
-    draw N(mean, std^2) by the Box-Muller transform of two further uniform
-    draws, all keyed by (product_id, side, i, j): the values depend only on
-    the seed and the cell, never on partitioning, so reruns and retried
-    tasks agree.  Shapes come from one grouped aggregate; the cells are
-    generated on the executors by exploding index sequences.
+    """Seeded random values for every stored cell of each matrix.
+
+    Each cell gets a uniform draw in [lo, hi) and a normal draw
+    N(mean, std^2) by the Box-Muller transform of two further uniform draws,
+    all keyed by (product_id, side, i, j): the values depend only on the
+    seed and the cell, never on partitioning, so reruns and retried tasks
+    agree.  Cells with a NULL in their key are left out.
     """
-    shapes = _cells(spark, folder).groupBy("product_id", "side").agg(
-        (F.max("i") + 1).alias("rows"), (F.max("j") + 1).alias("cols")
-    )
-    cells = shapes.select(
-        "product_id", "side", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), "cols"
-    ).select("product_id", "side", "i", F.explode(F.sequence(F.lit(0), F.col("cols") - 1)).alias("j"))
+    cells = _cells(spark, folder).select("product_id", "side", "i", "j").dropna().distinct()
     key = F.concat_ws(":", F.col("product_id").cast("string"), "side", F.col("i").cast("string"), F.col("j").cast("string"))
     u = keyed_uniform("uniform", key, seed)
     u1 = keyed_uniform("normal1", key, seed)
@@ -141,9 +134,9 @@ def _draw(tag: str, key: str, seed: int = 42) -> str:
 _CELL_KEY = "(CAST(product_id AS VARCHAR) || ':' || side || ':' || CAST(i AS VARCHAR) || ':' || CAST(j AS VARCHAR))"
 
 RANDOM_MATRIX_SQL = f"""
-WITH s AS (SELECT product_id, side, max(i) + 1 AS r, max(j) + 1 AS c FROM matrix_cells GROUP BY 1, 2),
-g AS (SELECT product_id, side, CAST(unnest(range(r)) AS INTEGER) AS i, c FROM s),
-cells AS (SELECT product_id, side, i, CAST(unnest(range(c)) AS INTEGER) AS j FROM g)
+WITH cells AS (
+  SELECT DISTINCT product_id, side, CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j FROM matrix_cells
+  WHERE product_id IS NOT NULL AND side IS NOT NULL AND i IS NOT NULL AND j IS NOT NULL)
 SELECT product_id, side, i, j,
   -1.0 + 2.0 * {_draw('uniform', _CELL_KEY)} AS uniform,
   0.0 + 1.0 * sqrt(-2.0 * ln(1.0 - {_draw('normal1', _CELL_KEY)})) * cos(2.0 * pi() * {_draw('normal2', _CELL_KEY)}) AS normal

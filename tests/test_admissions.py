@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import rank
+from kestrel.operators import linear, rank
 from kestrel.plans import admissions as A
 from tests.oracle import assert_same, duck
 
@@ -109,7 +109,6 @@ def test_fit_matches_numpy(spark, sf001, delta):
 
 
 def test_custom_loss_equals_builtin(spark, sf001):
-    from kestrel.operators import linear
 
     a = A.custom_loss_fit(spark, sf001, loss=linear.bce_loss, delta=linear.bce_delta, epochs=3).toPandas()
     b = A.logistic_fit_sum(spark, sf001, epochs=3).toPandas()
@@ -135,25 +134,15 @@ def test_holdout_accuracy(spark, sf001, scratch):
     assert spark.read.parquet(run + "/weights").count() == 7
 
 
-@pytest.mark.parametrize("job", [A.logistic_fit_sum, A.logistic_fit_mse])
-def test_in_task_fit_equals_per_epoch_aggregates(spark, sf001, job):
-    import numpy as np
-
-    a = job(spark, sf001, epochs=6).orderBy("epoch").toPandas()
-    b = job(spark, sf001, epochs=6, max_rows_in_task=10).orderBy("epoch").toPandas()
-    assert a.epoch.tolist() == b.epoch.tolist() == list(range(6))
-    assert np.allclose(a.loss, b.loss, rtol=1e-11, atol=0)
-    assert np.allclose(np.array(a.weights.iloc[-1]), np.array(b.weights.iloc[-1]), rtol=1e-10, atol=1e-15)
-
-
-def test_in_task_fit_keeps_infinite_loss(spark):
-    import numpy as np
+def test_diverged_fit_returns_its_losses(spark):
+    rows = spark.createDataFrame([(1e308, 1), (-1e308, 1), (1e308, 0)], "x double, y int")
+    fit = linear.fit_full_batch(rows, ["x"], "y", epochs=3, rate=1e10)
+    assert len(fit.losses) == len(fit.weight_history) == 3 and not math.isfinite(fit.weights[0])
 
-    from kestrel.operators import linear
 
-    # Made-up rows: a certain wrong answer after one step makes the unguarded loss infinite.
-    x = np.array([[1.0, 0.0], [0.0, 1.0]])
-    losses, hist = linear.descend_block(x, np.array([1.0, 0.0]), np.array([1.0, 1.0]), [800.0, -800.0], 1, 0.0, "bce")
-    assert losses == [0.0] and hist[0].tolist() == [800.0, -800.0]
-    losses, _ = linear.descend_block(x, np.array([0.0, 1.0]), np.array([1.0, 1.0]), [800.0, -800.0], 1, 0.0, "bce")
-    assert losses == [np.inf]
+@pytest.mark.parametrize("labels, loss", [((1, 0), 0.0), ((0, 1), math.inf)])
+def test_fit_keeps_infinite_loss(spark, labels, loss):
+    # Made-up rows: a certain wrong answer makes the unguarded loss infinite.
+    rows = spark.createDataFrame([(1.0, 0.0, labels[0]), (0.0, 1.0, labels[1])], "a double, b double, y int")
+    fit = linear.fit_full_batch(rows, ["a", "b"], "y", epochs=1, rate=0.0, weights=[800.0, -800.0])
+    assert fit.losses == [loss] and fit.weights == [800.0, -800.0]

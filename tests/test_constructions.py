@@ -67,11 +67,10 @@ def test_linspace_and_range_literals(spark):
     assert np.allclose(got[5][0], np.linspace(-1.0, 1.0, 5)) and got[5][0][-1] == 1.0
 
 
-def test_random_matrix_covers_shapes_and_is_repeatable(spark, sf001):
+def test_random_matrix_covers_cells_and_is_repeatable(spark, sf001):
     a = X.random_matrix(spark, sf001).toPandas()
     cells = spark.read.parquet(sf001 + "/matrix_cells.parquet").toPandas()
-    shapes = cells.groupby(["product_id", "side"]).agg(r=("i", "max"), c=("j", "max"))
-    assert len(a) == int(((shapes.r + 1) * (shapes.c + 1)).sum())
+    assert len(a) == len(cells.drop_duplicates(["product_id", "side", "i", "j"]))
     assert a.uniform.between(-1.0, 1.0).all() and a.uniform.max() < 1.0
     # Held-out check of the draws: moments of many keyed normal draws.
     assert abs(a.normal.mean()) < 0.02 and abs(a.normal.std() - 1.0) < 0.02

@@ -119,10 +119,36 @@ def test_mlp_fit_loss_falls(spark, sf0001):
     assert np.isfinite(h.loss).all() and (h.loss > 0).all() and h.loss.iloc[-1] < h.loss.iloc[0]
 
 
-def test_sharded_training_runs(spark, sf0001):
-    tr = I.valid_images(spark, sf0001).where(F.col("split") == "train")
-    net, losses = N.fit_mlp(tr, [784, 16, 10], epochs=2, rows_per_shard=20)
-    assert len(losses) == 2 and all(np.isfinite(losses)) and net.sizes == [784, 16, 10]
+def test_images_are_dealt_in_whole_batches(spark, sf001):
+    tr = I.valid_images(spark, sf001).where(F.col("split") == "train")
+    sizes = [r["count"] for r in N.dealt_images(tr, 3, 64, seed=1).groupBy("_shard").count().collect()]
+    assert len(sizes) == 3 and sum(math.ceil(n / 64) for n in sizes) == math.ceil(tr.count() / 64)
+
+
+def test_training_does_not_depend_on_partitioning(spark, sf001):
+    tr = I.valid_images(spark, sf001).where(F.col("split") == "train")
+    net, losses = N.fit_mlp(tr, [784, 16, 10], epochs=3, rate=0.01)
+    again, same = N.fit_mlp(tr.repartition(5), [784, 16, 10], epochs=3, rate=0.01)
+    assert np.allclose(losses, same) and np.allclose(net.flat(), again.flat())
+    assert losses[2] < losses[1] < losses[0]
+    assert N.fit_mlp(tr.limit(0), [784, 16, 10], epochs=2)[1] == []
+
+
+def test_custom_batch_map(spark, sf0001):
+    df, _ = _images(sf0001)
+    pixels = {i: np.frombuffer(bytes(p), np.uint8) for i, p in zip(df.image_id, df.pixels)}
+    got = W.custom_batch_map(spark, sf0001).collect()
+    assert len(got) == len(df)
+    assert all(math.isclose(r.mean_pixel, pixels[r.image_id].mean()) and r.ink_pixels == (pixels[r.image_id] > 0).sum() for r in got)
+    got = W.custom_batch_map(spark, sf0001, item_fn=F.length).collect()
+    assert {(r.image_id, r.value) for r in got} == {(i, 784) for i in df.image_id}
+
+    def ids(batches):
+        for batch in batches:
+            yield batch.select(["image_id"])
+
+    got = W.custom_batch_map(spark, sf0001, batch_fn=ids, schema="image_id long").collect()
+    assert sorted(r.image_id for r in got) == sorted(df.image_id)
 
 
 def test_model_over_the_parameter_bound_is_refused(spark, sf0001):
