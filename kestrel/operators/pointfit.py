@@ -17,13 +17,12 @@ sizes:
   thousands of tiny datasets cost no more than one large one.  The
   perceptron, a sequential rule, runs a tight loop per dataset
   (``applyInPandas``);
-* a larger dataset never sits in one task.  Logistic descent runs one
-  grouped aggregate per epoch over the cached rows of all large datasets,
-  with the current parameters broadcast (one row per large dataset, at
-  most ``total_rows / max_rows_in_task`` rows).  The perceptron, whose
-  updates depend on every earlier row, cuts each large dataset into
-  seq-ordered chunks by range partitioning and carries the three
-  parameters from chunk to chunk, so each task holds one bounded chunk.
+* a larger dataset is never held whole.  Logistic descent runs one
+  grouped aggregate per epoch over the cached rows of all large datasets.
+  The perceptron, whose updates depend on every earlier row, streams the
+  rows in ``seq`` order through one task per dataset, a batch at a time,
+  and runs one job per epoch.  Ids, parameters and histories of large
+  datasets stay in tables under the run folder.
 
 Both paths compute the same formulas and give the same models.
 """
@@ -35,7 +34,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,27 +65,25 @@ ROWS_PER_FIT_TASK = 250_000
 FIT_CHUNK_ROWS = 250_000
 
 
-def split_by_size(points: DataFrame, max_rows_in_task: int) -> tuple[DataFrame, DataFrame, list[int], int]:
+def split_by_size(points: DataFrame, max_rows_in_task: int) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
     """(rows of bounded datasets, rows of large datasets, ids of large
-    datasets, number of rows in bounded datasets).
+    datasets or None without any, number of rows in bounded datasets).
 
-    One aggregate over the per-dataset counts; only the ids of large
-    datasets reach the driver, and there are at most
-    ``total_rows / max_rows_in_task`` of them.
+    The counts are written with the large datasets in a folder of their own.
+    That small table is what both joins read, so the rows of a large dataset
+    are told apart where they lie instead of being shuffled to one task.
     """
-    sizes = dataset_sizes(points)
-    small = F.col("_n") <= max_rows_in_task
-    r = sizes.agg(
-        F.sum(F.when(small, F.col("_n"))).alias("small_rows"),
-        F.collect_list(F.when(~small, F.col("dataset_id"))).alias("big_ids"),
-    ).first()
-    small_rows = int(r["small_rows"] or 0)
-    big_ids = sorted(int(v) for v in r["big_ids"])
-    if not big_ids:
-        return points, points.limit(0), [], small_rows
-    small_ids = sizes.where(small).select("dataset_id")
-    big = points.where(F.col("dataset_id").isin(big_ids))
-    return points.join(small_ids, "dataset_id", "left_semi"), big, big_ids, small_rows
+    spark = points.sparkSession
+    path = run_folder(spark, "dataset_sizes")
+    large = (F.col("_n") > max_rows_in_task).cast("int")
+    dataset_sizes(points).withColumn("large", large).write.partitionBy("large").parquet(path)
+    sizes = spark.read.schema("dataset_id long, _n long, large int").parquet(path)
+    rows = {r["large"]: r["n"] for r in sizes.groupBy("large").agg(F.sum("_n").alias("n")).collect()}
+    small_rows = int(rows.get(0, 0))
+    if 1 not in rows:
+        return points, points.limit(0), None, small_rows
+    ids = sizes.where("large = 1").select("dataset_id")
+    return points.join(ids, "dataset_id", "left_anti"), points.join(ids, "dataset_id", "left_semi"), ids, small_rows
 
 
 def by_dataset(points: DataFrame, rows: int) -> DataFrame:
@@ -166,8 +163,9 @@ def _logistic_segments(seg, n_seg, x, y, t, w, epochs, rate):
 
 
 def _history_frame(ids, ev) -> pd.DataFrame:
-    """History rows of ``_history_rows`` for every dataset of ``ids`` from
-    the evaluations of ``_logistic_segments``."""
+    """History of every dataset of ``ids`` from the evaluations of
+    ``_logistic_segments``: row e has the loss before update e and the accuracy
+    and parameters after it; the last row is the final evaluation."""
     epochs = ev.shape[0] - 1
     n_seg = len(ids)
     e = np.arange(epochs + 1)
@@ -185,17 +183,6 @@ def _history_frame(ids, ev) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
-def _history_rows(dataset_id, evals):
-    """History row e: loss before update e, accuracy and parameters after it;
-    plus the final evaluation as epoch E."""
-    rows = []
-    for e in range(len(evals) - 1):
-        rows.append((dataset_id, e, evals[e][0], evals[e + 1][1], evals[e + 1][2], evals[e + 1][3], evals[e + 1][4], None))
-    last = evals[-1]
-    rows.append((dataset_id, len(evals) - 1, last[0], last[1], last[2], last[3], last[4], None))
-    return rows
-
-
 def _frame(rows) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in HISTORY_SCHEMA.fields]).astype(
         {"dataset_id": "int64", "epoch": "int32", "mistakes": "Int64"}
@@ -230,43 +217,53 @@ def logistic_history(
             yield _history_frame(ids, ev)
 
     out = by_dataset(small, small_rows).sortWithinPartitions("dataset_id").mapInPandas(fit, HISTORY_SCHEMA)
-    if big_ids:
+    if big_ids is not None:
         out = out.unionByName(_logistic_big(spark, big, big_ids, epochs, rate, start))
     return out
 
 
 def _logistic_big(spark, big, big_ids, epochs, rate, start) -> DataFrame:
-    """Distributed descent for large datasets: one grouped aggregate per epoch."""
+    """Distributed descent for large datasets: one grouped aggregate per epoch.
+
+    Evaluation k is written with the parameters that update k leads to, and
+    evaluation k + 1 reads them from there.
+    """
+    path = run_folder(spark, "logistic_large")
     rows = big.persist(StorageLevel.MEMORY_AND_DISK)
-    params = {d: tuple(start) for d in big_ids}
-    evals = {d: [] for d in big_ids}
-    pschema = "dataset_id long, _wx double, _wy double, _b double"
+    wx, wy, b = (F.lit(float(v)) for v in start)
+    params = big_ids.select("dataset_id", wx.alias("w_x"), wy.alias("w_y"), b.alias("bias"))
+    p, t = F.col("_p"), F.col("t")
+    q = F.least(F.greatest(p, F.lit(CLAMP)), F.lit(1.0 - CLAMP))
+    g = F.when((p >= CLAMP) & (p <= 1.0 - CLAMP), p - t).otherwise(F.lit(0.0))
+    z = F.col("w_x") * F.col("x") + F.col("w_y") * F.col("y") + F.col("bias")
     try:
         for k in range(epochs + 1):
-            p_df = spark.createDataFrame([(d, *params[d]) for d in big_ids], pschema)
-            # One parameter row per large dataset: bounded by total rows / max_rows_in_task.
-            j = rows.join(F.broadcast(p_df), "dataset_id")
-            z = F.col("_wx") * F.col("x") + F.col("_wy") * F.col("y") + F.col("_b")
-            s = j.select("dataset_id", "x", "y", "t", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("_p"))
-            p, t = F.col("_p"), F.col("t")
-            q = F.least(F.greatest(p, F.lit(CLAMP)), F.lit(1.0 - CLAMP))
-            g = F.when((p >= CLAMP) & (p <= 1.0 - CLAMP), p - t).otherwise(F.lit(0.0))
-            agg = s.groupBy("dataset_id").agg(
-                F.avg(-(t * F.log(q) + (F.lit(1.0) - t) * F.log(F.lit(1.0) - q))).alias("loss"),
-                F.avg(((p >= 0.5).cast("double") == t).cast("double")).alias("acc"),
-                F.avg(g * F.col("x")).alias("gx"),
-                F.avg(g * F.col("y")).alias("gy"),
-                F.avg(g).alias("gb"),
-            ).collect()
-            for r in agg:
-                wx, wy, b = params[r["dataset_id"]]
-                evals[r["dataset_id"]].append((r["loss"], r["acc"], wx, wy, b))
-                if k < epochs:
-                    params[r["dataset_id"]] = (wx - rate * r["gx"], wy - rate * r["gy"], b - rate * r["gb"])
+            (
+                rows.join(params, "dataset_id")
+                .withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+                .groupBy("dataset_id")
+                .agg(
+                    F.avg(-(t * F.log(q) + (F.lit(1.0) - t) * F.log(F.lit(1.0) - q))).alias("loss"),
+                    F.avg(((p >= 0.5).cast("double") == t).cast("double")).alias("accuracy"),
+                    *[F.first(c).alias(c) for c in ("w_x", "w_y", "bias")],
+                    (F.first("w_x") - rate * F.avg(g * F.col("x"))).alias("next_x"),
+                    (F.first("w_y") - rate * F.avg(g * F.col("y"))).alias("next_y"),
+                    (F.first("bias") - rate * F.avg(g)).alias("next_bias"),
+                )
+                .write.parquet(f"{path}/epoch={k}")
+            )
+            params = spark.read.parquet(f"{path}/epoch={k}").select(
+                "dataset_id", F.col("next_x").alias("w_x"), F.col("next_y").alias("w_y"), F.col("next_bias").alias("bias")
+            )
     finally:
         rows.unpersist()
-    hist = [row for d in big_ids for row in _history_rows(d, evals[d])]
-    return spark.createDataFrame(hist, HISTORY_SCHEMA)
+    here = F.struct("accuracy", "w_x", "w_y", "bias")
+    after = F.coalesce(F.lead(here).over(Window.partitionBy("dataset_id").orderBy("epoch")), here)
+    return (
+        spark.read.parquet(path)
+        .select("dataset_id", "epoch", "loss", after.alias("after"))
+        .select("dataset_id", "epoch", "loss", "after.*", F.lit(None).cast("long").alias("mistakes"))
+    )
 
 
 # ---------------------------------------------------------- perceptron
@@ -287,15 +284,7 @@ def perceptron_pass(x, y, t, wx, wy, b, rate):
     return wx, wy, b, mistakes
 
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset_id", T.LongType(), False),
-        T.StructField("w_x", T.DoubleType(), False),
-        T.StructField("w_y", T.DoubleType(), False),
-        T.StructField("bias", T.DoubleType(), False),
-        T.StructField("mistakes", T.LongType(), False),
-    ]
-)
+STATE_SCHEMA = "dataset_id long, w_x double, w_y double, bias double, mistakes long"
 
 
 def perceptron_history(
@@ -324,8 +313,8 @@ def perceptron_history(
         return _frame(rows)
 
     out = by_dataset(small, small_rows).groupBy("dataset_id").applyInPandas(fit, HISTORY_SCHEMA)
-    if big_ids:
-        out = out.unionByName(_perceptron_big(spark, big, epochs, rate, start, max_rows_in_task))
+    if big_ids is not None:
+        out = out.unionByName(_perceptron_big(spark, big, big_ids, epochs, rate, start))
     return out
 
 
@@ -340,63 +329,43 @@ def perceptron_one_pass(
     return h.select("dataset_id", "w_x", "w_y", "bias", "mistakes")
 
 
-def _perceptron_big(spark, big, epochs, rate, start, max_rows_in_task) -> DataFrame:
-    """Ordered passes over large datasets as a chain of bounded chunks.
+def _perceptron_big(spark, big, big_ids, epochs, rate, start) -> DataFrame:
+    """Ordered passes over large datasets, one job per epoch.
 
-    Range partitioning on (dataset_id, seq) cuts every large dataset into
-    consecutive seq ranges of about ``max_rows_in_task`` rows; chunk k of
-    every dataset is processed in one job, starting from the parameters
-    its chunk k-1 ended with, so each task holds a single chunk.  The
-    chunks are written partitioned by chunk number, so a step reads only
-    its own chunks (partition pruning), not every large row: an epoch
-    reads the large datasets once however many chunks they have.
+    The rows are sorted by dataset and ``seq`` once.  A task streams its
+    datasets and carries the three parameters from one batch to the next.
     """
-    n = big.count()
-    parts = max(1, math.ceil(n / max_rows_in_task) * 2)
-    path = run_folder(spark, "perceptron_chunks") + "/chunks"
-    (
-        big.repartitionByRange(parts, "dataset_id", "seq")
-        .withColumn("_part", F.spark_partition_id())
-        .write.partitionBy("_part")
-        .parquet(path)
+    path = run_folder(spark, "perceptron_large")
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = (
+        big.repartition(tasks, "dataset_id").sortWithinPartitions("dataset_id", "seq").persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    state = big_ids.select("dataset_id", *[F.lit(float(v)).alias(c) for c, v in zip(("w_x", "w_y", "bias"), start)])
+
+    def one_pass(batches):
+        dataset, mistakes = None, 0
+        for pdf in batches:
+            for d, part in pdf.groupby("dataset_id", sort=False):
+                if d != dataset:
+                    if dataset is not None:
+                        yield pd.DataFrame([(dataset, *w, mistakes)], columns=names)
+                    dataset, mistakes = d, 0
+                    w = tuple(float(part[c].iloc[0]) for c in ("w_x", "w_y", "bias"))
+                *w, m = perceptron_pass(part["x"], part["y"], part["t"], *w, rate)
+                mistakes += m
+        if dataset is not None:
+            yield pd.DataFrame([(dataset, *w, mistakes)], columns=names)
+
+    names = ["dataset_id", "w_x", "w_y", "bias", "mistakes"]
+    try:
+        for e in range(1, epochs + 1):
+            # The stored order outlives a broadcast join; the sort only runs when the join is another.
+            ordered = rows.join(state, "dataset_id").sortWithinPartitions("dataset_id", "seq")
+            ordered.mapInPandas(one_pass, STATE_SCHEMA).write.parquet(f"{path}/epoch={e}")
+            state = spark.read.parquet(f"{path}/epoch={e}").drop("mistakes")
+    finally:
+        rows.unpersist()
+    nothing = F.lit(None).cast("double")
+    return spark.read.parquet(path).select(
+        "dataset_id", "epoch", nothing.alias("loss"), nothing.alias("accuracy"), "w_x", "w_y", "bias", "mistakes"
     )
-    chunked = spark.read.parquet(path)
-    pairs = chunked.select("dataset_id", "_part").distinct().collect()
-    order: dict[int, list[int]] = {}
-    for r in sorted(pairs, key=lambda r: (r[0], r[1])):
-        order.setdefault(r[0], []).append(r[1])
-    n_steps = max(len(v) for v in order.values())
-    state = {d: tuple(start) for d in order}
-    hist = []
-    cschema = "dataset_id long, _part int, _wx double, _wy double, _b double"
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        x, y, t = (pdf[c].to_numpy(np.float64) for c in ("x", "y", "t"))
-        wx, wy, b, m = perceptron_pass(
-            x, y, t, float(pdf["_wx"].iloc[0]), float(pdf["_wy"].iloc[0]), float(pdf["_b"].iloc[0]), rate
-        )
-        return pd.DataFrame(
-            {"dataset_id": [int(pdf["dataset_id"].iloc[0])], "w_x": [wx], "w_y": [wy], "bias": [b], "mistakes": [m]}
-        )
-
-    for e in range(1, epochs + 1):
-        mistakes = {d: 0 for d in order}
-        for k in range(n_steps):
-            todo = [(d, order[d][k], *state[d]) for d in order if k < len(order[d])]
-            step_parts = sorted({p for _, p, *_ in todo})
-            # One row per large dataset still in the chain at this step.
-            cur = F.broadcast(spark.createDataFrame(todo, cschema))
-            res = (
-                chunked.where(F.col("_part").isin(step_parts))
-                .join(cur, ["dataset_id", "_part"])
-                .groupBy("dataset_id")
-                .applyInPandas(step, STATE_SCHEMA)
-                .collect()
-            )
-            for r in res:
-                state[r["dataset_id"]] = (r["w_x"], r["w_y"], r["bias"])
-                mistakes[r["dataset_id"]] += r["mistakes"]
-        for d in order:
-            hist.append((d, e, None, None, *state[d], mistakes[d]))
-    return spark.createDataFrame(hist, HISTORY_SCHEMA)

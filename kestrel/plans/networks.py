@@ -72,21 +72,17 @@ def epoch_loss(
     """Mean of batch-mean NLL over fixed batches (training images in
     image_id order, batch = rank div batch_size), and the mean over rows.
 
-    The valid training images are written once, so counting, bucketing and
-    ranking read that table instead of repeating the deduplication shuffle
-    of the image bytes.
+    The images are scored first; only their ids and losses are written,
+    counted and ranked.
     """
     base = run_folder(spark, "epoch_loss", out)
-    valid_images(spark, folder).where(F.col("split") == "train").select("image_id", "label", "pixels").write.parquet(
-        base + "/train"
-    )
-    train = spark.read.parquet(base + "/train")
-    ranked = rank.key_rank(train, "image_id", rank_col="_r").withColumn(
-        "batch_id", (F.col("_r") / batch_size).cast("long")
-    )
+    train = valid_images(spark, folder).where(F.col("split") == "train").select("image_id", "label", "pixels")
     net = N.load_network(_params(spark, folder), model_id)
-    s = N.score_images(ranked, net, model_id, keep=("label", "batch_id"))
-    row = s.select("model_id", "batch_id", (-F.element_at("log_probs", F.col("label") + 1)).alias("l"))
+    scored = N.score_images(train, net, model_id, keep=("label",))
+    loss = -F.element_at("log_probs", F.col("label") + 1)
+    scored.select("model_id", "image_id", loss.alias("l")).write.parquet(base + "/losses")
+    ranked = rank.key_rank(spark.read.parquet(base + "/losses"), "image_id", rank_col="_r")
+    row = ranked.withColumn("batch_id", (F.col("_r") / batch_size).cast("long"))
     per_batch = row.groupBy("model_id", "batch_id").agg(F.sum("l").alias("s"), F.count(F.lit(1)).alias("n"))
     return per_batch.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_batches"),
