@@ -208,11 +208,17 @@ def _decoded(vocabulary: Vocabulary):
     return run
 
 
-def encoded_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Each document as ``row`` (its other columns), its ``text`` and ``pieces`` (piece numbers); a null text gives null, an empty one no pieces."""
+def _prepared(docs: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """The text, all other columns in ``row``, and the schema of these with ``pieces``."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    return rows.mapInArrow(_encoded(vocabulary), f"row {rows.schema['row'].dataType.simpleString()}, text string, pieces array<int>")
+    return rows, f"row {rows.schema['row'].dataType.simpleString()}, text string, pieces array<int>"
+
+
+def encoded_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Each document as ``row`` (its other columns), its ``text`` and ``pieces`` (piece numbers); a null text gives null, an empty one no pieces."""
+    rows, schema = _prepared(docs, text_col)
+    return rows.mapInArrow(_encoded(vocabulary), schema)
 
 
 def decoded_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -222,8 +228,14 @@ def decoded_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(_decoded(vocabulary), ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "decoded string"]))
 
 
+def round_trips(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encoded_texts`` with ``decoded``, in one pass: a task decodes each small batch as soon as it is encoded."""
+    encode, decode = _encoded(vocabulary), _decoded(vocabulary)
+    rows, schema = _prepared(docs, text_col)
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), f"{schema}, decoded string")
+
+
 def text_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its pieces, how many there are, and whether decoding them gives back its text."""
-    vocabulary = load_vocabulary()
-    found = decoded_texts(encoded_texts(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), vocabulary), vocabulary)
+    found = round_trips(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), load_vocabulary())
     return found.select("row.doc_id", F.coalesce(F.array_size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))

@@ -126,7 +126,9 @@ def test_pieces_spell_the_text_at_the_best_score(docs):
 
     odd = docs.sparkSession.createDataFrame([(-1, "  a ▁ b\r\n\t漢字 hello  "), (-2, "x" * 3000)], "doc_id long, text string")
     for rows, checked in ((docs, 12), (odd, 1)):
-        for k, r in enumerate(pieces.decoded_texts(pieces.encoded_texts(rows, v), v).collect()):
+        found = pieces.decoded_texts(pieces.encoded_texts(rows, v), v).collect()
+        assert pieces.round_trips(rows, v).collect() == found
+        for k, r in enumerate(found):
             assert r.decoded == r.text and (r.pieces is None) == (r.text is None)
             if r.text and k < checked:
                 assert sum(v.scores[k] for k in r.pieces) == pytest.approx(best(r.text))
