@@ -66,13 +66,18 @@ def repeated_words(words: Column) -> Column:
 
 
 def bad_line(line: Column) -> Column:
-    """True for a line that is navigation, symbols, shouting, one phrase repeated, or boilerplate."""
+    """True for a line that is navigation, symbols, shouting, one phrase repeated, or boilerplate.
+
+    A phrase counts as repeated if more than half of the words lie in repeated three-word windows.  The share of distinct
+    words doesn't show that, as it falls with the length of any text; but at three quarters or more it rules it out, and
+    the windows need no search.
+    """
 
     def judged(w: Column) -> Column:
         n = F.size(w)
         separators = _count(line, "|>") * 3 >= n
         noise = _count(line, SYMBOLS + "!{}=~^") * 2 >= n
-        repeats = F.size(F.array_distinct(w)) * 4 <= n
+        repeats = (F.size(F.array_distinct(w)) * 4 < n * 3) & (repeated_words(w) * 2 > n)
         furniture = F.lower(line).rlike("|".join(BOILERPLATE)) & (n <= 25)
         return ((n >= 4) & (separators | noise)) | ((n >= 12) & repeats) | furniture
 

@@ -194,6 +194,15 @@ def test_bad_lines_go(spark):
     assert [(r.kept, r.clean_text) for r in found] == [(True, good), (False, good)]
 
 
+def test_long_lines_are_judged_by_repeated_phrases(spark):
+    r = random.Random(5)
+    long = " ".join(f"word{r.randrange(2000)}" for _ in range(20_000))
+    good = " ".join(f"word{k}" for k in range(60))
+    phrase = " ".join(["buy these cheap shoes"] * 4)
+    found = qualityrules.judged_texts(spark.createDataFrame([(long,), (f"{good}\n{phrase}",)], "text string")).collect()
+    assert [(r.kept, r.clean_text) for r in found] == [(True, long), (True, good)]
+
+
 def test_scores_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
