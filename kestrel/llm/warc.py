@@ -3,7 +3,8 @@
 Every record of an archive is hashed.  Ordered ranges of offsets are hashed
 over their records, wider ranges over those, up to one root for each archive.
 Replicas are compared at the roots first; only ranges that differ are opened,
-down to the damaged records.
+down to the damaged records.  A replica's records are placed in the original's
+ranges by their ids, so damage that changes a length moves no other record.
 """
 
 from __future__ import annotations
@@ -46,9 +47,22 @@ def _node(*parts: Column) -> Column:
     return F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*parts))), lambda x: F.concat_ws(":", *[x[f"c{k}"].cast("string") for k in range(len(parts))])), "\n"), 256)
 
 
+def _placed(records: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """The records with ``content`` (the digest of a record without an id, which nothing else tells apart) and the ``range`` that their ids fall in.
+
+    ``starts``: the first id and content of each range of the original; None for the original itself.  Records before
+    all of its ids, or in archives that it lacks, are placed by their own offsets.
+    """
+    offsets = F.floor(F.col("offset") / RANGES[0])
+    rows = records.withColumn("content", F.when(F.col("record_id").isNull(), F.col("digest")).otherwise(""))
+    rows = rows.withColumn("start", offsets) if starts is None else rows.unionByName(starts, allowMissingColumns=True)
+    upto = F.max("start").over(Window.partitionBy("archive").orderBy("record_id", "content"))
+    return rows.withColumn("range", F.coalesce(upto, offsets)).where("digest is not null").drop("start")
+
+
 def _levels(leaves: DataFrame) -> list[DataFrame]:
     """The tree's levels, from the records' ranges up to the roots: archive, range, digest."""
-    level = leaves.groupBy("archive", F.floor(F.col("offset") / RANGES[0]).alias("range")).agg(_node(F.col("offset").alias("c0"), F.col("length").alias("c1"), F.col("digest").alias("c2")).alias("digest"))
+    level = leaves.groupBy("archive", "range").agg(_node(F.col("record_id").alias("c0"), F.col("length").alias("c1"), F.col("digest").alias("c2")).alias("digest"))
     levels = [level]
     for below, width in zip(RANGES, (*RANGES[1:], None)):
         number = F.floor(F.col("range") * below / width) if width else F.lit(0).cast("long")
@@ -63,18 +77,33 @@ def _differing(own: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     return both.where(~F.col("own").eqNullSafe(F.col("other")))
 
 
+def _compared(own: DataFrame, other: DataFrame) -> DataFrame:
+    """The records that one side lacks or holds differently; of records that share an id, equal ones are matched first."""
+    keys = ["archive", "record_id", "content"]
+    order = lambda *by: F.row_number().over(Window.partitionBy(*keys, *by).orderBy("offset"))
+    own, other = (x.withColumn("record_id", F.coalesce("record_id", F.lit(-1))).withColumn("copy", order("digest")) for x in (own, other))
+    same = [*keys, "digest", "copy"]
+    left = [x.join(y.select(*same), same, "left_anti").select(*keys, order().alias("n"), F.struct("offset", "length").alias(name)) for x, y, name in ((own, other, "own"), (other, own, "other"))]
+    state = F.when(F.col("other").isNull(), "missing").when(F.col("own").isNull(), "extra").otherwise("changed")
+    place = F.coalesce("own", "other")
+    return left[0].join(left[1], [*keys, "n"], "full").select("archive", place["offset"].alias("offset"), "record_id", place["length"].alias("length"), state.alias("state"))
+
+
 def audited(original: DataFrame, replica: DataFrame) -> DataFrame:
     """The records (see ``fixity``) that differ: archive, offset, record_id, length, state ("changed", "missing" or "extra" in the replica).
 
-    Equal copies, and two empty tables, give no rows.  A record of another length moves all records behind it in its
-    archive, which then differ as well.
+    Records are compared by id, wherever they stand in their archive; offset and length are those of the original, or of
+    the replica for an extra record.  A record without an id (-1 in the result) is known by its content only, so a change
+    to it shows as one missing and one extra.  Equal copies, and two empty tables, give no rows.
     """
     spark = original.sparkSession
     folder = run_folder(spark, "fixity")
-    sides = []
+    sides, starts = [], None
     for name, records in (("original", original), ("replica", replica)):
-        records.write.parquet(f"{folder}/{name}/records")
+        _placed(records, starts).write.parquet(f"{folder}/{name}/records")
         records = spark.read.parquet(f"{folder}/{name}/records")
+        first = F.min(F.struct("record_id", "content")).alias("first")
+        starts = records.groupBy("archive", F.col("range").alias("start")).agg(first).select("archive", "start", "first.*")
         levels = []
         for k, level in enumerate(_levels(records)):
             level.write.parquet(f"{folder}/{name}/level-{k}")
@@ -86,8 +115,4 @@ def audited(original: DataFrame, replica: DataFrame) -> DataFrame:
         upper = F.floor(F.col("range") * RANGES[k] / RANGES[k + 1]) if k + 1 < len(RANGES) else F.lit(0).cast("long")
         opened = [x[k].withColumn("upper", upper).join(found.withColumnRenamed("range", "upper"), ["archive", "upper"], "left_semi") for x in (own_levels, other_levels)]
         found = _differing(*opened, ["archive", "range"]).select("archive", "range")
-    leaves = [x.withColumn("range", F.floor(F.col("offset") / RANGES[0])).join(found, ["archive", "range"], "left_semi") for x in (own, other)]
-    keys = ["archive", "offset", "record_id", "length"]
-    leaves = [x.withColumn("record_id", F.coalesce("record_id", F.lit(-1))) for x in leaves]
-    state = F.when(F.col("other").isNull(), "missing").when(F.col("own").isNull(), "extra").otherwise("changed")
-    return _differing(*leaves, keys).select(*keys, state.alias("state"))
+    return _compared(*(x.join(found, ["archive", "range"], "left_semi") for x in (own, other)))

@@ -168,6 +168,22 @@ def test_audit_finds_damage(spark):
     assert [r.state for r in warc.audited(damaged, records).where("record_id = 89").collect()] == ["extra"]
 
 
+def test_audit_locates_damage_that_changes_lengths(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RANGES", (1 << 10, 1 << 12, 1 << 14))
+    # Pages and damage are made up for the test; two pages share id 50, and three have no id.
+    pages = [(k, "x" * (k * 7)) for k in range(90)] + [(50, "second"), (None, "first"), (None, "b"), (None, "b")]
+    records = warc.archived(spark.createDataFrame([(k, "http://a", h) for k, h in pages], "page_id long, url string, html string"), records=30).cache()
+    replica = records.where("record_id is null or record_id not in (7, 60)").selectExpr(
+        "archive", "record_id", "case when record_id in (3, 41) then left(record, 20) when record_id = 65 then repeat(record, 9) when record like '%second%' then 'bad' when record_id is null then replace(record, 'first', 'fir') else record end record"
+    )
+    more = spark.createDataFrame([(0, -5, "y" * 3000), (1, 1000, "z"), (9, 300, "new")], "archive long, record_id long, record string")
+    found = warc.audited(warc.fixity(records), warc.fixity(replica.union(more))).collect()
+    want = [(3, "changed"), (7, "missing"), (41, "changed"), (50, "changed"), (60, "missing"), (65, "changed"), (-5, "extra"), (1000, "extra"), (300, "extra"), (-1, "extra"), (-1, "missing")]
+    assert sorted((r.record_id, r.state) for r in found) == sorted(want)
+    own = {(r.record_id, r.offset, r.length) for r in warc.fixity(records).collect()}
+    assert all((r.record_id, r.offset, r.length) in own for r in found if r.state != "extra" and r.record_id >= 0)
+
+
 def test_licences():
     assert licences.evaluate("(GPL-3.0 OR MIT) AND Apache-2.0 WITH LLVM-exception") == ({"gpl-3.0", "mit", "apache-2.0"}, True)
     assert licences.evaluate("MIT AND GPL-3.0 OR GPL-2.0")[1] is False
