@@ -1,9 +1,9 @@
-"""Join texts whose sets of word n-grams are similar (Jaccard), with a MinHash forest.
+"""Join texts whose sets of word n-grams are similar (Jaccard), with banded MinHash signatures.
 
-Each of ``trees`` tries sorts the texts by a signature of up to ``depth``
-minimum hashes.  Prefixes are shortened until two texts at the threshold
-share one in some tree with the wanted recall.  Texts that share such a
-prefix are candidates; groups of candidates are then compared exactly.
+Each of ``trees`` bands holds the same number of minimum hashes: the most, up
+to ``depth``, at which two texts at the threshold agree in some whole band
+with the wanted recall.  Texts that agree in a band are candidates; groups of
+candidates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ BLOCK_TEXTS, BLOCK_GRAMS = 512, 1_000_000
 
 
 def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
-    """The longest prefix that texts at the threshold share in one of the trees with probability ``recall``."""
+    """The most hashes a band can hold for texts at the threshold to agree in one of the bands with probability ``recall``."""
     while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
         depth -= 1
     return depth
