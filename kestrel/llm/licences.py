@@ -34,8 +34,9 @@ NOTICES = {
 }
 
 TAG = "spdx license identifier"
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+_EXPRESSION = re.compile(r"spdx-license-identifier:[^\r\nA-Za-z0-9()]*", re.IGNORECASE)
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?")
+_NEXT = re.compile(rf"[ \t]*({_TOKEN.pattern})")
 
 #: Licences that let a text be used without sharing what is made from it.
 PERMISSIVE = frozenset({"0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc-by-4.0", "cc0-1.0", "isc", "mit", "unlicense", "zlib"})
@@ -90,6 +91,19 @@ def evaluate(expression: str, permitted: frozenset[str] = PERMISSIVE) -> tuple[s
     return output[0]
 
 
+def expression_at(text: str, start: int) -> str:
+    """The part of ``text`` from ``start`` up to the first token, other character or line end that can't continue a licence expression."""
+    end, depth, operand_next = start, 0, True
+    while found := _NEXT.match(text, end):
+        token = found[1].lower()
+        if (token == "(" or token not in _BINDS and token != ")") != operand_next or token == ")" and not depth:
+            break
+        depth += (token == "(") - (token == ")")
+        operand_next = token == "(" or token in _BINDS
+        end = found.end()
+    return text[start:end]
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     """All phrases between spaces, in the bytes of UTF-8 as characters: (words, label, whether its places count)."""
@@ -114,7 +128,7 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float,
         tagged |= not label
         notices += bool(label)
         labels.add(label)
-    found = [x for m in _EXPRESSION.finditer(text) if (x := evaluate(m[1]))] if tagged else []
+    found = [x for m in _EXPRESSION.finditer(text) if (x := evaluate(expression_at(text, m.end())))] if tagged else []
     labels = (labels - {""}).union(*(names for names, _ in found))
     score = 1.0 if found else 1 - 0.5**notices
     return len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score, all(ok for _, ok in found) if found else None

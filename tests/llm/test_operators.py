@@ -193,6 +193,18 @@ def test_licences():
     assert licences.scan("") == (0, 0, None, None, "", "", 0.0, None)
 
 
+def test_licence_tags_within_a_line():
+    tag = "SPDX-License-Identifier:"
+    for text, labels, permissive in (
+        (f"{tag} MIT Copyright 2024 Someone", "mit", True),
+        (f"/* {tag} (MIT OR GPL-2.0+) AND ISC */ int main() {{", "gpl-2.0+,isc,mit", True),
+        (f"{tag} GPL-3.0. And more (see {tag} MIT) {tag}\nISC", "gpl-3.0,mit", False),
+        (f'{tag} "Apache-2.0" or so', "apache-2.0", True),
+        (f"{tag} MIT AND", "", None),
+    ):
+        assert licences.scan(text)[5:] == (labels, 1.0 if labels else 0.0, permissive)
+
+
 def test_quality_rules(docs, texts):
     for r in qualityrules.judged_texts(docs).collect():
         text = texts[r.row.doc_id] or ""
