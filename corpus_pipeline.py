@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.mixing import mixed_documents
 from kestrel.llm.pieces import encoded_texts, load_vocabulary
 from kestrel.llm.qualityrules import judged_texts
+from kestrel.llm.repeats import row_key
 from kestrel.llm.similartexts import similar_texts
 from kestrel.llm.suffixsort import drop_repeated_strings
 from kestrel.session import run_folder
@@ -29,9 +30,11 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = similar_texts(docs).where("not kept").select(F.col("node").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, also among rows that share an id or have none."""
+    rows = docs.withColumn("_key", row_key(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    dropped = similar_texts(rows, id_col="_key").where("not kept").select(F.col("node").alias("_key")).distinct()
+    left = rows.join(dropped, "_key", "left_anti").withColumn("_digest", F.md5(F.col("text").cast("binary")))
+    return left.dropDuplicates(["_key", "_digest"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.textarrays import gram_hashes, mixed, sliding_min, slices, span_hashes, utf8, word_spans
@@ -215,6 +215,15 @@ def _compared(find: Callable[[Iterator[Shard]], Iterator[Found]]) -> Callable[[I
     return run
 
 
+def row_key(id: Column, text_hash: Column) -> Column:
+    """A number that rows of equal id and text share, and others seldom, however many rows have the same id or none.
+
+    It keeps the order of ids of up to 47 bits; rows without an id (null or ``LAST_ID``) come after them.
+    """
+    own = F.shiftleft(id, 16).bitwiseOR(text_hash.bitwiseAND(F.lit(0xFFFF)))
+    return F.when(id.isNull() | (id == LAST_ID), text_hash.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))).otherwise(own)
+
+
 def prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id (null: after all others), the text, its hash, and all columns but the text in ``row``."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]

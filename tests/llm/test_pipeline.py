@@ -12,3 +12,10 @@ def test_stages_keep_the_columns_and_encode_what_is_left(spark):
     out = corpus_pipeline.run(spark, folder)
     assert out.columns == [*docs.columns, "pieces"]
     assert out.where("size(pieces) = 0 or n_chars != length(text)").count() == 0 < out.count()
+
+
+def test_one_row_is_left_of_copies_that_share_an_id_or_have_none(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(80))
+    rows = [(1, text("a")), (1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (None, text("c") + " end"), (None, text("b")), (None, text("d"))]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 9, r.text[0]) for r in left.collect()) == [(1, "a"), (1, "b"), (9, "c"), (9, "d")]
