@@ -118,7 +118,7 @@ def _named_grams(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = _searched(batch)
-            ids = batch.column("id").to_numpy()
+            keys = batch.column("key").to_numpy()
             for i, j in slices(bounds):
                 values, first, _, _ = _units(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], spec)
                 text, _, _, key, again = window_runs(values, first, spec)
@@ -126,7 +126,7 @@ def _named_grams(spec: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 text, key, again = text[order], key[order], again[order]
                 edges = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (key[1:] != key[:-1]))) if len(key) else order
                 runs = np.add.reduceat(1 + again.astype(np.int64), edges) if len(key) else edges
-                yield pa.record_batch([pa.array(key[edges]), pa.array(ids[i:j][text[edges]]), pa.array(runs.astype(np.int32))], names=["gram", "id", "runs"])
+                yield pa.record_batch([pa.array(key[edges]), pa.array(keys[i:j][text[edges]]), pa.array(runs.astype(np.int32))], names=["gram", "key", "runs"])
 
     return run
 
@@ -232,10 +232,10 @@ def prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _later_copies(rows: DataFrame) -> DataFrame:
-    """id and ``copies``: the hashes of this id's texts that a smaller id holds in full."""
-    digests = rows.select("id", "text_hash", F.md5(F.col("text").cast("binary")).alias("whole")).where("whole is not null")
+    """key and ``copies``: the hashes of this key's texts that a smaller id holds in full."""
+    digests = rows.select("key", "id", "text_hash", F.md5(F.col("text").cast("binary")).alias("whole")).where("whole is not null")
     first = digests.groupBy("whole").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return digests.join(first, "whole").where("id > first").groupBy("id").agg(F.collect_set("text_hash").alias("copies"))
+    return digests.join(first, "whole").where("id > first").groupBy("key").agg(F.collect_set("text_hash").alias("copies"))
 
 
 def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]], Iterator[Found]], within_text: bool) -> DataFrame:
@@ -248,14 +248,16 @@ def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]
     ship_package(rows.sparkSession)
     copy = F.coalesce(F.array_contains("copies", F.col("text_hash")), F.lit(False))
     folder = run_folder(rows.sparkSession, "repeats")
+    # What is found for a row comes back to it by its key, so that rows without an id don't share one list.
+    rows = rows.withColumn("key", row_key(F.col("id"), F.col("text_hash")))
     _later_copies(rows).write.parquet(f"{folder}/copies")
-    rows = rows.join(rows.sparkSession.read.parquet(f"{folder}/copies"), "id", "left").select("id", "text", "text_hash", "row", copy.alias("copy"))
+    rows = rows.join(rows.sparkSession.read.parquet(f"{folder}/copies"), "key", "left").select("key", "id", "text", "text_hash", "row", copy.alias("copy"))
     # Every step reads the same columns, so that Spark shuffles the texts once and reads them again.
-    named = rows.mapInArrow(_named_grams(spec), "gram long, id long, runs int")
+    named = rows.mapInArrow(_named_grams(spec), "gram long, key long, runs int")
     common = named.groupBy("gram").agg(F.sum("runs").alias("runs")).where("runs > 1").select("gram", F.ceil(F.col("runs") / spec.shard_runs).cast("long").alias("shards"))
-    grams = named.select("gram", "id").join(common, "gram").groupBy("id").agg(F.collect_list(F.struct("gram", "shards")).alias("grams"))
+    grams = named.select("gram", "key").join(common, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "shards")).alias("grams"))
     routed = (
-        rows.join(grams, "id", "left")
+        rows.join(grams, "key", "left")
         .select("id", "text", "text_hash", "row", "copy", "grams")
         .mapInArrow(_routed_runs(spec, within_text), "gram long, shard long, split boolean, id long, text_hash long, start long, count long, piece binary")
         .repartition("gram", "shard")
@@ -263,11 +265,12 @@ def with_repeats(rows: DataFrame, spec: Windows, find: Callable[[Iterator[Shard]
     )
     found = routed.mapInArrow(_compared(find), "id long, text_hash long, first long, last long, digest binary")
     found = found.select(F.struct("id", "text_hash", "first").alias("place"), "last", "digest")
-    same = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("place.id") - F.col("place.first")))
+    key = row_key(F.col("place.id"), F.col("place.text_hash"))
+    same = Window.partitionBy("digest", F.when(F.col("digest").isNull(), key.bitwiseXOR(F.col("place.first"))))
     later = F.col("place") > F.col("earliest") if within_text else F.col("place.id") > F.col("earliest.id")
     found = found.withColumn("earliest", F.min("place").over(same)).where(F.col("digest").isNull() | later)
-    spans = found.groupBy("place.id").agg(F.collect_list(F.struct("place.text_hash", "place.first", "last")).alias("repeats"))
-    return rows.join(spans, "id", "left").select("id", "text", "text_hash", "row", "copy", "repeats")
+    spans = found.groupBy(key.alias("key")).agg(F.collect_list(F.struct("place.text_hash", "place.first", "last")).alias("repeats"))
+    return rows.join(spans, "key", "left").select("id", "text", "text_hash", "row", "copy", "repeats")
 
 
 def covered(repeats: list[dict] | None, copy: bool, text_hash: int, size: int, length: int) -> np.ndarray:

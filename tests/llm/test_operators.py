@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kestrel.llm import embeddings, licences, mixing, pieces, qualitymodel, qualityrules, similartexts, substring, suffixsort, warc
+from kestrel.llm import embeddings, licences, mixing, pieces, qualitymodel, qualityrules, repeats, similartexts, substring, suffixsort, warc
 
 DOCS = "doc_id long, text string, source string, row int, id string, size string"
 
@@ -77,6 +77,13 @@ def test_repeated_strings(docs, texts, shard_runs):
         bytes(r.kept).decode()
 
 
+def test_rows_that_share_an_id_or_have_none_get_their_own_repeats(spark):
+    rows = [(None if k % 2 else 7, f"{k} passage that stands twice " * 2) for k in range(20)]
+    table = repeats.prepared(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    found = repeats.with_repeats(table, repeats.Windows("bytes", 20, 5, 1000), suffixsort._find(20), within_text=True).collect()
+    assert len(found) == 20 and all(r.repeats and {x.text_hash for x in r.repeats} == {r.text_hash} for r in found)
+
+
 def groups(ids, pairs):
     group = {i: i for i in ids}
     for _ in ids:
