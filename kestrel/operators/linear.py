@@ -1,48 +1,51 @@
 """Full-batch linear models: logistic descent, scoring and gradients.
 
-Training rows never leave the executors.  Rows are first compressed to
-one weighted row per distinct (feature vector, label) -- a grouped
-aggregate with a map-side partial step -- and cached; each epoch is then a
-single aggregate over that compressed frame that returns the loss at the
-current weights and the summed gradient (a handful of doubles) to the
-driver.  The compressed frame is never larger than the input and, for
-features drawn from a small domain, stays small however large the table
-grows, so the cost per epoch stops growing with the data.
+Training rows never leave the executors.  They are compressed to one weighted
+row per distinct (feature vector, label) and cached as matrices.  Each epoch is
+one pass over these: every partition gives one row of sums (losses and
+gradients), however many models are trained side by side, and the new weights
+travel with the next pass.  For features drawn from a small domain the matrices
+stay small however large the table grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kestrel.functions.core import sigmoid, xlogy
+from kestrel.functions.core import sigmoid
+from kestrel.session import ship_package
 
-LossFn = Callable[[Column, Column], Column]
-DeltaFn = Callable[[Column, Column, Column], Column]
+#: Of labels and predicted probabilities (arrays): the loss of each row.
+LossFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: Of labels, probabilities and scores: the loss's slope by the score.
+DeltaFn = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def bce_loss(y: Column, p: Column) -> Column:
+def bce_loss(y: np.ndarray, p: np.ndarray) -> np.ndarray:
     """-(y ln p + (1 - y) ln(1 - p)), unguarded: a certain wrong answer is +Infinity."""
-    return -(xlogy(y, p) + xlogy(F.lit(1.0) - y, F.lit(1.0) - p))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return -(np.where(y == 0, 0.0, y * np.log(p)) + np.where(y == 1, 0.0, (1.0 - y) * np.log(1.0 - p)))
 
 
-def bce_delta(y: Column, p: Column, z: Column) -> Column:
-    """Cross-entropy with a sigmoid output: dL/dz = p - y."""
+def bce_delta(y, p, z):
+    """Cross-entropy with a sigmoid output: dL/dz = p - y (also of Columns)."""
     return p - y
 
 
-def half_mse_loss(y: Column, p: Column) -> Column:
-    return F.lit(0.5) * (p - y) * (p - y)
+def half_mse_loss(y: np.ndarray, p: np.ndarray) -> np.ndarray:
+    return 0.5 * (p - y) * (p - y)
 
 
-def mse_delta(y: Column, p: Column, z: Column) -> Column:
-    """Squared error with a sigmoid output: (p - y) p (1 - p)."""
-    return (p - y) * p * (F.lit(1.0) - p)
+def mse_delta(y, p, z):
+    """Squared error with a sigmoid output: (p - y) p (1 - p) (also of Columns)."""
+    return (p - y) * p * (1.0 - p)
 
 
 LOSSES: dict[str, tuple[LossFn, DeltaFn]] = {
@@ -66,78 +69,107 @@ class LinearFit:
     losses: list[float] = field(default_factory=list)
     weight_history: list[list[float]] = field(default_factory=list)
 
-    def history(self, spark: SparkSession) -> DataFrame:
-        """epoch, loss (after that epoch's update) and the weights then."""
-        schema = T.StructType(
-            [
-                T.StructField("epoch", T.IntegerType(), False),
-                T.StructField("loss", T.DoubleType(), True),
-                T.StructField("weights", T.ArrayType(T.DoubleType(), False), False),
-            ]
-        )
-        rows = [(e, float(l), [float(v) for v in w]) for e, (l, w) in enumerate(zip(self.losses, self.weight_history))]
-        return spark.createDataFrame(rows, schema)
-
-
-def compress(df: DataFrame, features: list[str], label: str) -> DataFrame:
-    """One row per distinct (features, label) with its multiplicity ``_n``."""
-    return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-
-
-def score_sql(features: list[str], weights: list[float]) -> str:
-    """x . w as SQL text, evaluated left to right; weights may be infinite or NaN."""
-    if not features:
-        return "0D"
-    return " + ".join(f"{c} * CAST('{float(w)!r}' AS DOUBLE)" for c, w in zip(features, weights))
-
-
-def _pass(comp: DataFrame, features, label, w, loss_fn, delta_fn, with_grad=True):
-    # z and p come from one SQL projection, so the aggregate works on plain
-    # column references and the plan stays cheap to build every epoch.
-    s = comp.selectExpr(*features, f"CAST({label} AS DOUBLE) AS _y", "_n", f"{score_sql(features, w)} AS _z")
-    s = s.selectExpr("*", "1D / (1D + exp(-_z)) AS _p")
-    y, p, z, n = F.col("_y"), F.col("_p"), F.col("_z"), F.col("_n")
-    aggs = [F.sum(n).alias("rows"), F.sum(n * loss_fn(y, p)).alias("loss")]
-    if with_grad:
-        d = delta_fn(y, p, z)
-        aggs += [F.sum(n * d * F.col(c)).alias(f"g{k}") for k, c in enumerate(features)]
-    r = s.agg(*aggs).collect()[0]
-    rows = r["rows"] or 0.0
-    loss = (r["loss"] / rows) if rows else None
-    grad = [r[f"g{k}"] or 0.0 for k in range(len(features))] if with_grad else None
-    return loss, grad
+
+@dataclass(frozen=True)
+class Objective:
+    """What one model minimises, over all rows but those of the fold ``without``."""
+
+    loss: LossFn
+    delta: DeltaFn
+    without: int | None = None
+
+
+def compress(df: DataFrame, features: list[str], label: str, *more: str) -> DataFrame:
+    """One row per distinct (features, label, more) with its multiplicity ``_n``."""
+    return df.groupBy(*features, label, *more).agg(F.count(F.lit(1)).cast("double").alias("_n"))
 
 
 ROWS_PER_PARTITION = 500_000
 
 
-def cached_compressed_counted(df: DataFrame, features: list[str], label: str) -> tuple[DataFrame, int]:
-    """The compressed training frame, cached with partitions sized to its
-    rows, and its row count.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            rows = np.column_stack([c.cast(pa.float64()).to_numpy(zero_copy_only=False) for c in batch.columns])
+            yield pa.record_batch([pa.array([rows.tobytes()], pa.binary())], names=["block"])
+
+
+def training_blocks(df: DataFrame, features: list[str], label: str, fold: str | None = None) -> DataFrame:
+    """The compressed training rows (features, label, fold, multiplicity) as matrices, cached.
+
+    A pass pays a scheduling cost per task, so the partitions are sized to
+    hold about ``ROWS_PER_PARTITION`` compressed rows each.
+    """
+    ship_package(df.sparkSession)
+    rows = compress(df.withColumn("_fold", F.col(fold) if fold else F.lit(-1)), features, label, "_fold")
+    rows = rows.select(*features, label, "_fold", "_n").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
+        blocks = rows.coalesce(parts).mapInArrow(_blocks, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+    finally:
+        rows.unpersist()
+    return blocks
+
+
+def summed(blocks: DataFrame, width: int, of_rows: Callable[..., np.ndarray]) -> np.ndarray | None:
+    """The sum over all blocks of ``of_rows(x, y, fold, n)``, an array of fixed shape; None without rows.
+
+    Only one row per partition reaches Spark's driver.
+    """
 
-    Iterative passes pay a scheduling cost per task, so a small compressed
-    frame is held in few partitions while a large one keeps about
-    ``ROWS_PER_PARTITION`` rows per partition.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for block in batch.column("block"):
+                rows = np.frombuffer(block.as_buffer()).reshape(-1, width + 3)
+                with np.errstate(over="ignore", invalid="ignore"):
+                    part = of_rows(rows[:, :width], rows[:, width], rows[:, width + 1], rows[:, width + 2])
+                    total = part if total is None else total + part
+        if total is not None:
+            yield pa.record_batch([pa.array([total.ravel().tolist()], pa.list_(pa.float64())), pa.array([list(total.shape)], pa.list_(pa.int32()))], names=["sums", "shape"])
+
+    parts = blocks.mapInArrow(run, "sums array<double>, shape array<int>").collect()
+    return np.sum([p.sums for p in parts], axis=0).reshape(parts[0].shape) if parts else None
+
+
+def _sums(blocks: DataFrame, objectives: list[Objective], weights: np.ndarray) -> np.ndarray:
+    """For each model: rows, summed loss, and summed gradient at its weights."""
+
+    def of_rows(x: np.ndarray, y: np.ndarray, fold: np.ndarray, n: np.ndarray) -> np.ndarray:
+        scores = x @ weights.T
+        out = []
+        for k, model in enumerate(objectives):
+            used = slice(None) if model.without is None else fold != model.without
+            own, z, times = y[used], scores[used, k], n[used]
+            p = 1.0 / (1.0 + np.exp(-z))
+            out.append([times.sum(), (times * model.loss(own, p)).sum(), *((times * model.delta(own, p, z)) @ x[used])])
+        return np.array(out)
+
+    found = summed(blocks, weights.shape[1], of_rows)
+    return np.zeros((len(objectives), 2 + weights.shape[1])) if found is None else found
+
+
+def descend(
+    blocks: DataFrame, objectives: list[Objective], weights: np.ndarray, epochs: int, rate: float | None = None, mean_rate: float = 0.15
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Train all models side by side, one pass over the blocks per epoch: ``w -= rate * sum(delta * x)``.
+
+    ``weights``: a row for each model.  ``rate`` defaults to ``mean_rate`` divided by the model's training rows.  Returns
+    the weights and the mean losses after each epoch (epoch, model, ...), and the models' training rows.
     """
-    comp = compress(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
-    m = comp.count()
-    parts = max(1, -(-m // ROWS_PER_PARTITION))
-    if comp.rdd.getNumPartitions() > parts:
-        sized = comp.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        sized.count()
-        comp.unpersist()
-        return sized, m
-    return comp, m
-
-
-def gradient(
-    df: DataFrame, features: list[str], label: str, weights: list[float], delta: str | DeltaFn = "bce"
-) -> list[float]:
-    """Summed loss gradient sum(delta * x_k) per feature at the given weights."""
-    delta_fn = LOSSES[delta][1] if isinstance(delta, str) else delta
-    comp = compress(df, features, label)
-    _, g = _pass(comp, features, label, weights, bce_loss, delta_fn)
-    return g
+    width = weights.shape[1]
+    now = _sums(blocks, objectives, weights)
+    rows = now[:, 0]
+    rates = np.full(len(rows), rate) if rate is not None else np.divide(mean_rate, rows, out=np.zeros(len(rows)), where=rows > 0)
+    history, losses = np.zeros((epochs, len(rows), width)), np.full((epochs, len(rows)), np.nan)
+    for e in range(epochs):
+        with np.errstate(over="ignore", invalid="ignore"):
+            weights = weights - rates[:, None] * now[:, 2:]
+        now = _sums(blocks, objectives, weights)
+        history[e] = weights
+        np.divide(now[:, 1], rows, out=losses[e], where=rows > 0)
+    return history, losses, rows
 
 
 def fit_full_batch(
@@ -149,37 +181,24 @@ def fit_full_batch(
     mean_rate: float = 0.15,
     loss: str | tuple[LossFn, DeltaFn] = "bce",
     weights: list[float] | None = None,
-    n_rows: int | None = None,
 ) -> LinearFit:
     """Full-batch descent ``w -= rate * sum(delta * x)`` with a sigmoid output.
 
     ``rate`` defaults to ``mean_rate / n``: a summed gradient grows with the
     row count, so a fixed rate per row keeps the step size stable as the
     table grows.  ``loss`` is 'bce', 'mse' or a caller's (loss, delta) pair
-    of Column functions.  The history holds, per epoch, the mean loss at
-    the weights after that epoch's update.
+    of functions on arrays.  The history holds, per epoch, the mean loss at
+    the weights after that epoch's update, None without rows.
     """
-    loss_fn, delta_fn = LOSSES[loss] if isinstance(loss, str) else loss
-    comp, _ = cached_compressed_counted(df, features, label)
+    start = np.zeros(len(features)) if weights is None else np.array(weights, np.float64)
+    blocks = training_blocks(df, features, label)
     try:
-        if rate is None:
-            n = n_rows if n_rows is not None else int(comp.agg(F.sum("_n")).collect()[0][0] or 0)
-            rate = mean_rate / n if n else 0.0
-        w = [0.0] * len(features) if weights is None else [float(v) for v in weights]
-        fit = LinearFit(weights=list(w))
-        if epochs <= 0:
-            return fit
-        _, g = _pass(comp, features, label, w, loss_fn, delta_fn)
-        for e in range(epochs):
-            w = [wk - rate * gk for wk, gk in zip(w, g)]
-            last = e == epochs - 1
-            l, g = _pass(comp, features, label, w, loss_fn, delta_fn, with_grad=not last)
-            fit.losses.append(l)
-            fit.weight_history.append(list(w))
-        fit.weights = w
-        return fit
+        objective = Objective(*(LOSSES[loss] if isinstance(loss, str) else loss))
+        history, losses, rows = descend(blocks, [objective], start[None], epochs, rate, mean_rate)
     finally:
-        comp.unpersist()
+        blocks.unpersist()
+    steps = [w.tolist() for w in history[:, 0]]
+    return LinearFit(steps[-1] if steps else start.tolist(), [float(v) if rows[0] else None for v in losses[:, 0]], steps)
 
 
 def logistic_scores(df: DataFrame, w_x: float, w_y: float, b: float) -> DataFrame:

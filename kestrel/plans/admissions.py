@@ -4,7 +4,8 @@ hold-out accuracy, gradients and per-rank summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +60,80 @@ WHERE rn = 1 AND gre IS NOT NULL AND gpa IS NOT NULL AND rank IS NOT NULL AND ad
 """
 
 
+def admissions_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write and return every version of each applicant's record with its period of validity.
+
+    Rows that share applicant and time of receipt are one version.  A period
+    ends where the next version begins, and is open for the last one.
+    ``clean.admissions_as_of`` rebuilds the clean table of any moment from it.
+    """
+    versions = clean.admission_versions(_applicants(spark, folder))
+    by_receipt = Window.partitionBy("applicant_id").orderBy("received_at")
+    history = versions.select(
+        "applicant_id",
+        F.row_number().over(by_receipt).alias("version"),
+        *["gre", "gpa", "rank", "admit"],
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(by_receipt).alias("valid_to"),
+    )
+    path = run_folder(spark, "admissions_history", out) + "/history"
+    history.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ADMISSIONS_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY applicant_id, received_at
+    ORDER BY gpa IS NULL, isnan(gpa), gpa DESC, gre DESC NULLS LAST, rank DESC NULLS LAST, admit DESC NULLS LAST) AS k
+  FROM applicants
+)
+SELECT applicant_id, CAST(row_number() OVER w AS INTEGER) AS version, gre, gpa, rank, admit,
+  received_at AS valid_from, lead(received_at) OVER w AS valid_to
+FROM v WHERE k = 1
+WINDOW w AS (PARTITION BY applicant_id ORDER BY received_at)
+"""
+
+
+def admissions_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file its rows, their copies, and among the others those that a later submission replaced or that hold a fault.
+
+    File names count without case and surrounding white space.  Rows are
+    copies when they agree in every stored column, nulls included; each set
+    of copies is counted before it is shuffled.
+    """
+    a = _applicants(spark, folder)
+    rows = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_times"))
+    latest = a.groupBy("applicant_id").agg(F.max("received_at").alias("_latest"))
+    faults = {f"n_bad_{name}": F.coalesce(~ok, F.lit(True)) for name, ok in clean.admission_rules().items()}
+    count = lambda condition: F.count_if(condition).cast("bigint")
+    return (
+        rows.join(latest, "applicant_id")
+        .groupBy(F.lower(F.regexp_replace("source_file", r"^\s+|\s+$", "")).alias("file"))
+        .agg(
+            F.sum("_times").alias("n_rows"),
+            F.sum(F.col("_times") - 1).alias("n_copies"),
+            count(F.col("received_at") < F.col("_latest")).alias("n_superseded"),
+            *[count(bad).alias(name) for name, bad in faults.items()],
+            count(~F.greatest(*faults.values())).alias("n_good"),
+        )
+    )
+
+
+ADMISSIONS_FILE_AUDIT_SQL = r"""
+WITH d AS (SELECT applicant_id, gre, gpa, rank, admit, submitted_at, received_at, source_file, count(*) AS times
+           FROM applicants GROUP BY ALL),
+l AS (SELECT applicant_id, max(received_at) AS latest FROM applicants GROUP BY applicant_id),
+f AS (SELECT *, (gre BETWEEN 200 AND 800) IS NOT TRUE AS g, (NOT isnan(gpa) AND gpa BETWEEN 0 AND 4) IS NOT TRUE AS p,
+        rank IS NULL AS r, (admit IN (0, 1)) IS NOT TRUE AS a FROM d JOIN l USING (applicant_id))
+SELECT lower(regexp_replace(source_file, '^\s+|\s+$', '', 'g')) AS file, CAST(sum(times) AS BIGINT) AS n_rows,
+  CAST(sum(times - 1) AS BIGINT) AS n_copies, count(*) FILTER (WHERE received_at < latest) AS n_superseded,
+  count(*) FILTER (WHERE g) AS n_bad_gre, count(*) FILTER (WHERE p) AS n_bad_gpa, count(*) FILTER (WHERE r) AS n_bad_rank,
+  count(*) FILTER (WHERE a) AS n_bad_admit, count(*) FILTER (WHERE NOT (g OR p OR r OR a)) AS n_good
+FROM f GROUP BY 1
+"""
+
+
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """r1..r4 indicators for every applicants row (copies included)."""
     a = _applicants(spark, folder)
@@ -287,6 +362,11 @@ def logistic_fit_mse(
     return _history(spark, fit, all_weights=True)
 
 
+def clamped_bce(y: np.ndarray, p: np.ndarray, eps: float = 1e-10) -> np.ndarray:
+    """Cross-entropy with p clamped to [eps, 1 - eps]."""
+    return linear.bce_loss(y, np.clip(p, eps, 1 - eps))
+
+
 def custom_loss_fit(
     spark: SparkSession,
     folder: str,
@@ -297,25 +377,55 @@ def custom_loss_fit(
 ) -> DataFrame:
     """The full-batch trainer with a caller's loss(y, p) and delta(y, p, z).
 
-    Both are functions from Columns to a Column, so they run as native
-    expressions.  Without arguments it uses a cross-entropy with clamped
-    probabilities, as an example of a custom loss.
+    Both are functions of arrays with an entry per training row (labels,
+    probabilities, scores) and run inside the tasks.  Without arguments it
+    uses a cross-entropy with clamped probabilities, as an example.
     """
     if loss is None or delta is None:
-        eps = 1e-10
-
-        def loss(y, p):
-            q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-            return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
-
-        def delta(y, p, z):
-            return p - y
+        loss, delta = clamped_bce, linear.bce_delta
 
     f = _clean_features(spark, folder)
     fit = linear.fit_full_batch(f, FEATURES, "admit", epochs=epochs, loss=(loss, delta), weights=weights)
     return _history(spark, fit, all_weights=True)
 
 
+def admissions_cross_validation(
+    spark: SparkSession, folder: str, epochs: int = 200, folds: int = 4, out: str | None = None
+) -> DataFrame:
+    """Per loss and fold, how well a model fitted on the other folds does on it: rows, right predictions and mean cross-entropy.
+
+    Clean applicants are dealt to the folds in turn by applicant_id.  The
+    models of all folds and both losses are trained side by side, in one pass
+    over the rows per epoch.  A fold without own or training rows is left out.
+    """
+    base = run_folder(spark, "admissions_cross_validation", out)
+    clean.admissions_clean(_applicants(spark, folder)).write.parquet(base + "/clean")
+    numbered = rank.key_rank(spark.read.parquet(base + "/clean"), "applicant_id", rank_col="_number")
+    rows = encode.with_feature_columns(numbered.withColumn("fold", F.col("_number") % folds))
+    models = [(name, fold) for name in ("bce", "mse") for fold in range(folds)]
+    objectives = [linear.Objective(*linear.LOSSES[name], without=fold) for name, fold in models]
+    blocks = linear.training_blocks(rows, FEATURES, "admit", "fold")
+    try:
+        start = np.zeros((len(models), len(FEATURES)))
+        history, _, trained = linear.descend(blocks, objectives, start, epochs)
+        weights = history[-1] if epochs else start
+
+        def held_out(x: np.ndarray, y: np.ndarray, fold: np.ndarray, n: np.ndarray) -> np.ndarray:
+            p = 1.0 / (1.0 + np.exp(-(x @ weights.T)))
+            own = [(fold == k) * n for _, k in models]
+            return np.array([[n.sum(), n[(q > 0.5) == (y == 1)].sum(), n[n > 0] @ linear.bce_loss(y, q)[n > 0]] for n, q in zip(own, p.T)])
+
+        tested = linear.summed(blocks, len(FEATURES), held_out)
+    finally:
+        blocks.unpersist()
+    found = [
+        (name, fold, epochs, int(n), int(right), float(loss / n))
+        for (name, fold), used, (n, right, loss) in zip(models, trained, tested if tested is not None else [])
+        if n and used
+    ]
+    return spark.createDataFrame(found, "loss string, fold int, epochs int, n_test long, n_correct long, log_loss double")
+
+
 def admissions_holdout_accuracy(
     spark: SparkSession,
     folder: str,

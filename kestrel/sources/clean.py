@@ -88,6 +88,38 @@ def admissions_latest(applicants: DataFrame) -> DataFrame:
     )
 
 
+def admission_versions(applicants: DataFrame) -> DataFrame:
+    """One row per applicant and time of receipt: of several, the one with the larger gpa, then gre, rank and admit.
+
+    Numbers come before NaN, and NaN before NULL.
+    """
+    number = F.col("gpa").isNotNull() & ~F.isnan("gpa")
+    best = F.max(F.struct(number.alias("number"), F.col("gpa").isNotNull().alias("known"), "gpa", "gre", "rank", "admit")).alias("r")
+    return applicants.groupBy("applicant_id", "received_at").agg(best).select("applicant_id", "received_at", "r.gre", "r.gpa", "r.rank", "r.admit")
+
+
+def admission_rules() -> dict[str, Column]:
+    """Per field whether its value can be used; NULL counts as false."""
+    return {
+        "gre": F.col("gre").between(200, 800),
+        "gpa": ~F.isnan("gpa") & F.col("gpa").between(0, 4),
+        "rank": F.col("rank").isNotNull(),
+        "admit": F.col("admit").isin(0, 1),
+    }
+
+
+def admissions_as_of(history: DataFrame, moment) -> DataFrame:
+    """The clean admissions table as it was at ``moment`` (a timestamp), from the table of all versions.
+
+    Each applicant counts with the version valid then; if that one is invalid, no earlier one replaces it.
+    """
+    moment = F.lit(moment).cast("timestamp")
+    then = history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+    for rule in admission_rules().values():
+        then = then.where(rule)
+    return then.withColumnRenamed("valid_from", "received_at").select(*ADMISSION_COLUMNS)
+
+
 def admissions_checked(applicants: DataFrame) -> DataFrame:
     """Latest submission per applicant with the reason it is unusable, if any."""
     latest = admissions_latest(applicants)
