@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kestrel.functions.core import once
+
 INF = float("inf")
 
 
@@ -116,8 +118,7 @@ def bytes_to_ints(b) -> Column:
 
 def reshape_rows(v, rows: int, cols: int) -> Column:
     """Row-major reshape of a flat array into rows x cols."""
-    v = _c(v)
-    return F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.slice(v, r * cols + 1, cols))
+    return once(_c(v), lambda v: F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda r: F.slice(v, r * cols + 1, cols)))
 
 
 def constant_like(v, value: float) -> Column:

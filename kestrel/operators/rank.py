@@ -80,6 +80,25 @@ def with_global_rank(
     )
 
 
+def with_totals_before(df: DataFrame, key: str, order: str, sums: list[str], folder: str, ranges: int | None = None) -> DataFrame:
+    """Add, for each column of ``sums``, ``before_<column>``: its total over the rows of equal ``key`` that come earlier in ``order``.
+
+    ``order`` is unique within a key.  Rows are cut into ranges of (key,
+    order) and written with their range to ``folder``, so a key with a large
+    share of all rows is added up by many tasks: each range by itself, on top
+    of the totals of the key's ranges before it.  Without ``ranges`` Spark
+    chooses their number by the size of the table.
+    """
+    df.repartitionByRange(*([ranges] if ranges else []), key, order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder)
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(key, "_range").agg(*[F.sum(c).alias(c) for c in sums])
+    totals = totals.select(key, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_from_{c}") for c in sums])
+    within = Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    own = rows.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_own_{c}") for c in sums])
+    return own.join(totals, [key, "_range"]).select(*df.columns, *[(F.col(f"_from_{c}") + F.col(f"_own_{c}")).alias(f"before_{c}") for c in sums])
+
+
 def uniform_rank(
     df: DataFrame,
     key: str,

@@ -4,12 +4,16 @@ shuffled batches, and look images up by position."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import arrays as A
 from kestrel.operators import network, rank
-from kestrel.session import run_folder
+from kestrel.session import run_folder, ship_package
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
 
@@ -85,6 +89,36 @@ FROM ({VALID_IMAGES_SQL})
 """
 
 
+def _pixel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each image's pixels and of their squares, as whole numbers."""
+    for batch in batches:
+        pixels = np.frombuffer(b"".join(batch.column("pixels").to_pylist()), np.uint8).reshape(len(batch), -1).astype(np.int64)
+        yield pa.record_batch([batch.column("image_id"), pa.array(pixels.sum(axis=1)), pa.array((pixels**2).sum(axis=1))], names=["image_id", "total", "squares"])
+
+
+def image_normalization_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of all pixels of the valid training images, scaled to [0, 1].
+
+    Each image becomes two whole numbers where it is read; only these are
+    shuffled, to count copies once, and added up exactly.  Without training
+    images both figures are NULL.
+    """
+    ship_package(spark)
+    train = clean.images_usable(_raw(spark, folder)).where(F.col("split") == "train").select("image_id", "pixels")
+    images = clean.distinct_by_key(train.mapInArrow(_pixel_sums, "image_id long, total long, squares long"), ["image_id"])
+    sums = images.agg(F.count(F.lit(1)).alias("n_images"), F.sum("total").cast("decimal(19,0)").alias("total"), F.sum("squares").cast("decimal(19,0)").alias("squares"))
+    n = (F.col("n_images") * clean.IMAGE_BYTES).cast("decimal(19,0)")
+    spread = F.sqrt((n * F.col("squares") - F.col("total") * F.col("total")).cast("double"))
+    scale = F.nullif(n.cast("double"), F.lit(0.0)) * network.PIXEL_SCALE
+    return sums.select("n_images", (F.col("total").cast("double") / scale).alias("mean"), (spread / scale).alias("deviation"))
+
+
+IMAGE_NORMALIZATION_FIT_SQL = f"""
+WITH p AS (SELECT {_byte_sql('k')} / 255.0 AS u FROM ({VALID_IMAGES_SQL}), range(784) t(k) WHERE split = 'train')
+SELECT (SELECT count(*) FROM ({VALID_IMAGES_SQL}) WHERE split = 'train') AS n_images, avg(u) AS mean, stddev_pop(u) AS deviation FROM p
+"""
+
+
 def pixel_table(spark: SparkSession, folder: str, all_pixels: bool = False) -> DataFrame:
     """(x, y, shade = floor(255 - v)) per ink pixel (v > 0), or per pixel."""
     v = valid_images(spark, folder)

@@ -4,10 +4,11 @@ network over fixed batches; and round-trip parameter tables."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +18,7 @@ from kestrel.operators import network as N
 from kestrel.operators import rank
 from kestrel.plans.images import valid_images
 from kestrel.session import run_folder, ship_package
+from kestrel.sources import clean
 from kestrel.sources.tables import read_table
 
 TRAIN_SIZES = [784, 128, 64, 10]
@@ -47,15 +49,19 @@ def saved_network_inference(
     Parameters come from the saved table; images are scored in place, with
     no shuffle.
     """
-    params = _params(spark, folder)
-    imgs = valid_images(spark, folder)
+    return classified(valid_images(spark, folder), _params(spark, folder), model_ids).drop("label")
+
+
+def classified(images: DataFrame, params: DataFrame, model_ids: tuple[int, ...]) -> DataFrame:
+    """Per image and model its label, the predicted class, its confidence, both names, and whether they agree."""
     out = None
     for m in model_ids:
-        s = N.score_images(imgs, N.load_network(params, m), m, keep=("label",))
+        s = N.score_images(images, N.load_network(params, m), m, keep=("label",))
         pred = argmax("log_probs")
         r = s.select(
             "model_id",
             "image_id",
+            "label",
             pred.alias("predicted"),
             F.exp(F.array_max("log_probs")).alias("confidence"),
             class_name(pred).alias("predicted_name"),
@@ -66,6 +72,61 @@ def saved_network_inference(
     return out
 
 
+def mistake_gallery(
+    spark: SparkSession, folder: str, model_ids: tuple[int, ...] = (501, 502), top: int = 25, out: str | None = None
+) -> DataFrame:
+    """Per network and true class the ``top`` test images it gets wrong with most confidence, captioned for review.
+
+    Each task keeps its own ``top`` mistakes per network and class before the
+    shuffle.  Pixels are then fetched for the few images taken; until there
+    they only travel to the tasks that score them.
+    """
+    base = run_folder(spark, "mistake_gallery", out)
+    usable = clean.images_usable(read_table(spark, folder, "image_records")).where(F.col("split") == "test")
+    mistakes = classified(usable, _params(spark, folder), model_ids).where(~F.col("correct")).dropDuplicates(["model_id", "image_id"])
+    by_confidence = Window.partitionBy("model_id", "label").orderBy(F.desc("confidence"), "image_id")
+    taken = mistakes.withColumn("pos", F.row_number().over(by_confidence)).where(F.col("pos") <= top)
+    taken.write.parquet(base + "/taken")
+    taken = spark.read.parquet(base + "/taken")
+    # At most ``top`` rows per network and class.
+    pixels = usable.join(F.broadcast(taken.select("image_id").distinct()), "image_id", "left_semi").select("image_id", "pixels").dropDuplicates(["image_id"])
+    caption = F.format_string("Pred: %s (%d), True: %s (%d)", "predicted_name", "predicted", "true_name", "label")
+    return taken.join(pixels, "image_id").select("model_id", "label", "pos", "image_id", "predicted", "confidence", caption.alias("caption"), "pixels")
+
+
+def image_networks(params: DataFrame, inputs: int = TRAIN_SIZES[0], outputs: int = TRAIN_SIZES[-1]) -> list[int]:
+    """The models that take ``inputs`` numbers and give ``outputs``."""
+    biases = F.when(F.col("kind") == "bias", F.struct("layer", (F.col("i") + 1).alias("units")))
+    first = F.max(F.when((F.col("layer") == 1) & (F.col("kind") == "weight"), F.col("i") + 1))
+    sizes = params.groupBy("model_id").agg(first.alias("inputs"), F.max(biases)["units"].alias("outputs"))
+    return sorted(r.model_id for r in sizes.where((F.col("inputs") == inputs) & (F.col("outputs") == outputs)).collect())
+
+
+BACKFILL_SCHEMA = "model_id long, image_id long, label int, log_probs array<double>"
+
+
+def unscored_image_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Score, with each saved image network, the valid images without a usable score so far; write and return the new scores.
+
+    Usable is a logged output of ten finite numbers.  Scores that earlier runs
+    wrote to ``out`` count too, so a second run finds nothing left to do.
+    Without ``out`` every run starts anew.
+    """
+    store = out.rstrip("/") + "/scores" if out else run_folder(spark, "unscored_image_backfill") + "/scores"
+    spark.createDataFrame([], BACKFILL_SCHEMA).write.mode("ignore").parquet(store + "/run=none")  # so that there is a table to read
+    earlier = spark.read.schema(BACKFILL_SCHEMA).parquet(store).select("model_id", "image_id")
+    logged = read_table(spark, folder, "class_score_logs").where(clean.usable_logits()).select("model_id", "image_id")
+    scored = logged.unionByName(earlier).distinct()
+    params, images = _params(spark, folder), valid_images(spark, folder)
+    run = f"{store}/run={uuid.uuid4().hex}"
+    new = spark.createDataFrame([], BACKFILL_SCHEMA)
+    for m in image_networks(params):
+        due = images.join(scored.where(F.col("model_id") == m), "image_id", "left_anti")
+        new = new.unionByName(N.score_images(due, N.load_network(params, m), m, keep=("label",)))
+    new.write.parquet(run)
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(run)
+
+
 def epoch_loss(
     spark: SparkSession, folder: str, model_id: int = 501, batch_size: int = 64, out: str | None = None
 ) -> DataFrame:

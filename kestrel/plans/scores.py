@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import metrics as M
+from kestrel.operators.rank import with_totals_before
 from kestrel.session import run_folder
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
@@ -145,3 +146,39 @@ SELECT r.run_id, r.n_raw, r.n_bad, coalesce(v.n, 0) AS n, v.bce_sum, v.bce_clamp
   v.half_mse, v.acc_inclusive, v.acc_strict
 FROM r LEFT JOIN v USING (run_id)
 """
+
+
+def binary_threshold_tuning(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per run how well its probabilities separate the classes, and the threshold that gets most labels right.
+
+    ``auc`` is the share of (positive, negative) pairs that the probabilities
+    order rightly, ties counting one half.  The threshold is one of the run's
+    probabilities, the lowest on ties.  Both follow from the positives and
+    negatives below each distinct probability, which are added up range by
+    range, so that a run with a large share of all scores is no single task.
+    """
+    positive = F.count_if(F.col("label") == 1).alias("pos")
+    counts = _valid(spark, folder).groupBy("run_id", "prob").agg(positive, F.count_if(F.col("label") == 0).alias("neg"))
+    path = run_folder(spark, "binary_threshold_tuning", out) + "/counts"
+    below = with_totals_before(counts, "run_id", "prob", ["pos", "neg"], path)
+    # Twice the pairs in order, in decimals: their number outgrows a long where a run has billions of scores.
+    ordered = F.col("pos").cast("decimal(19,0)") * (2 * F.col("before_neg") + F.col("neg")).cast("decimal(19,0)")
+    best = F.max(F.struct((F.col("before_neg") - F.col("before_pos")).alias("gain"), (-F.col("prob")).alias("negated")))
+    runs = below.groupBy("run_id").agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(ordered).cast("double").alias("ordered"), best.alias("best"))
+    n, n_correct = F.col("n_pos") + F.col("n_neg"), F.col("n_pos") + F.col("best.gain")
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("ordered") / (2.0 * F.col("n_pos") * F.col("n_neg")))
+    return runs.select("run_id", n.alias("n"), "n_pos", auc.alias("auc"), (0.0 - F.col("best.negated")).alias("threshold"), n_correct.alias("n_correct"), (n_correct / n).alias("accuracy"))
+
+
+BINARY_THRESHOLD_TUNING_SQL = f"""
+WITH g AS (SELECT run_id, prob, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+           FROM ({VALID_BINARY_SQL}) GROUP BY run_id, prob),
+b AS (SELECT *, coalesce(sum(pos) OVER w, 0) AS pb, coalesce(sum(neg) OVER w, 0) AS nb,
+        sum(pos) OVER (PARTITION BY run_id) AS p, sum(neg) OVER (PARTITION BY run_id) AS q FROM g
+      WINDOW w AS (PARTITION BY run_id ORDER BY prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+t AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY nb - pb DESC, prob) AS k FROM b),
+a AS (SELECT run_id, sum(pos * (nb + neg / 2)) / nullif(any_value(p) * any_value(q), 0) AS auc FROM b GROUP BY run_id)
+SELECT run_id, CAST(p + q AS BIGINT) AS n, CAST(p AS BIGINT) AS n_pos, auc, prob AS threshold,
+  CAST(p + nb - pb AS BIGINT) AS n_correct, (p + nb - pb) / (p + q) AS accuracy
+FROM t JOIN a USING (run_id) WHERE k = 1
+"""

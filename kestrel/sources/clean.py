@@ -192,14 +192,18 @@ def _images_judged(images: DataFrame) -> DataFrame:
     return images.withColumn("reason", reason).withColumn("split", split)
 
 
+def images_usable(images: DataFrame) -> DataFrame:
+    """Valid rows, copies included: image_id, split ('train' or 'test'), label, pixels."""
+    return _images_judged(images).where(F.col("reason").isNull()).select("image_id", "split", "label", "pixels")
+
+
 def images_clean(images: DataFrame) -> DataFrame:
     """Valid images: image_id, split ('train' or 'test'), label, pixels.
 
     Copies are equal, so rows are judged before copies are removed, and
     columns that the caller drops are never shuffled.
     """
-    valid = _images_judged(images).where(F.col("reason").isNull()).select("image_id", "split", "label", "pixels")
-    return distinct_by_key(valid, ["image_id"])
+    return distinct_by_key(images_usable(images), ["image_id"])
 
 
 # ------------------------------------------------------------ score logs
@@ -242,6 +246,11 @@ def binary_scores_clean(logs: DataFrame) -> DataFrame:
 N_CLASSES = 10
 
 
+def usable_logits() -> Column:
+    """Whether ``logits`` holds exactly ten finite numbers; NULL counts as false."""
+    return (F.size("logits") == N_CLASSES) & F.forall("logits", lambda x: is_finite(x))
+
+
 def class_score_reason() -> Column:
     """The first failed rule of a class score log entry, NULL when valid."""
     return first_failure(

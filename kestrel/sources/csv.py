@@ -132,9 +132,12 @@ def read_matrix_csv(spark: SparkSession, path: str, dataset_col: str = "dataset_
     return numbered.select(dataset_col, "ordinal", "features", "label")
 
 
-def write_points_csv(points: DataFrame, path: str) -> None:
-    """Write x, y and label under a header, one folder per dataset."""
-    points.select("dataset_id", "x", "y", "label").write.partitionBy("dataset_id").option("header", True).csv(path)
+def write_points_csv(points: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write x, y and label under a header, one folder per dataset with a file per ``rows_per_file`` rows."""
+    files = points.groupBy("dataset_id").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    rows = points.select("dataset_id", "x", "y", "label").join(files, "dataset_id")
+    rows = rows.withColumn("_file", F.pmod(F.xxhash64("x", "y", "label"), F.col("_files"))).repartition("dataset_id", "_file")
+    rows.drop("_files", "_file").write.partitionBy("dataset_id").option("header", True).csv(path)
 
 
 POINTS_SCHEMA = T.StructType(

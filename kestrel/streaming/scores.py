@@ -51,11 +51,16 @@ CLASS_LOG_SCHEMA = T.StructType(
 )
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def arriving(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files of a folder as a stream, oldest first; without ``files_per_batch`` a batch takes all that are there."""
+    stream = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source)
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_available(query_builder, checkpoint: str) -> None:
+    """Run a query until the available input is consumed; one with the same checkpoint goes on from there."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -73,10 +78,16 @@ def utc_hour(ts: str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(3600)) * F.lit(3600))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark can read."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 LOG_COLUMNS = [f.name for f in BINARY_LOG_SCHEMA.fields]
 
 
-def upsert_score_log(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def upsert_score_log(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Merge the arriving log into ``out/table`` keyed by score_id.
 
     The table is partitioned by the UTC day of ``logged_at``.  Rows sharing
@@ -98,23 +109,18 @@ def upsert_score_log(spark: SparkSession, source: str, out: str, files_per_batch
             days = [r[0] for r in fresh.select("logged_day").distinct().collect()]
             if not days:
                 return
-            try:
-                held = (
-                    batch.sparkSession.read.parquet(target)
-                    .where(F.col("logged_day").isin(days))
-                    .select("score_id", "logged_day")
-                )
-                new = fresh.join(held, ["score_id", "logged_day"], "left_anti")
-            except Exception as e:
-                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                    raise
-                new = fresh
+            # Only the folders of these days are listed, however many the table has.
+            folders = [f"{target}/logged_day={day}" for day in days if exists(batch.sparkSession, f"{target}/logged_day={day}")]
+            new = fresh
+            if folders:
+                held = batch.sparkSession.read.option("basePath", target).parquet(*folders)
+                new = fresh.join(held.select("score_id", "logged_day"), ["score_id", "logged_day"], "left_anti")
             new.write.mode("append").partitionBy("logged_day").parquet(target)
         finally:
             fresh.unpersist()
 
-    s = _stream(spark, source, BINARY_LOG_SCHEMA, files_per_batch)
-    _run(s.writeStream.foreachBatch(merge), out + "/checkpoint")
+    s = arriving(spark, source, BINARY_LOG_SCHEMA, files_per_batch)
+    run_available(s.writeStream.foreachBatch(merge), out + "/checkpoint")
     return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
@@ -126,11 +132,11 @@ def _overwrite(path: str):
 
 
 def binary_daily_accuracy(
-    spark: SparkSession, source: str, out: str, late_days: int = 5, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, late_days: int = 5, files_per_batch: int | None = None
 ) -> DataFrame:
     """n, accuracy (p >= 0.5) and mean clamped cross-entropy of valid scores
     per run and UTC day of scoring."""
-    s = _stream(spark, source, BINARY_LOG_SCHEMA, files_per_batch)
+    s = arriving(spark, source, BINARY_LOG_SCHEMA, files_per_batch)
     valid = s.where(
         F.col("label").isin(0, 1)
         & F.col("prob").isNotNull()
@@ -147,16 +153,16 @@ def binary_daily_accuracy(
         F.avg(-(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))).alias("bce"),
     )
     result = out + "/result"
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), out + "/checkpoint")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), out + "/checkpoint")
     return spark.read.parquet(result)
 
 
 def class_hourly_accuracy(
-    spark: SparkSession, source: str, out: str, late_days: int = 3, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, late_days: int = 3, files_per_batch: int | None = None
 ) -> DataFrame:
     """n valid outputs and n_correct (first largest logit = label) per
     network and UTC hour of scoring."""
-    s = _stream(spark, source, CLASS_LOG_SCHEMA, files_per_batch)
+    s = arriving(spark, source, CLASS_LOG_SCHEMA, files_per_batch)
     valid = s.where(
         F.col("logits").isNotNull()
         & (F.size("logits") == 10)
@@ -169,5 +175,5 @@ def class_hourly_accuracy(
         F.count_if(argmax("logits") == F.col("label")).alias("n_correct"),
     )
     result = out + "/result"
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), out + "/checkpoint")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), out + "/checkpoint")
     return spark.read.parquet(result)

@@ -1,9 +1,11 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import metrics as M
+from kestrel.operators.rank import with_totals_before
 from kestrel.plans import classes as C
 from kestrel.plans import scores as S
 from tests.oracle import assert_same
@@ -18,6 +20,7 @@ from tests.oracle import assert_same
         (S.half_mse, S.HALF_MSE_SQL),
         (S.binary_accuracy, S.BINARY_ACCURACY_SQL),
         (S.binary_score_report, S.BINARY_SCORE_REPORT_SQL),
+        (S.binary_threshold_tuning, S.BINARY_THRESHOLD_TUNING_SQL),
     ],
 )
 def test_binary_matches_sql(spark, sf001, job, sql):
@@ -54,6 +57,7 @@ def test_class_matches_sql(spark, sf001, job, sql):
     "job, sql",
     [
         (S.binary_score_report, S.BINARY_SCORE_REPORT_SQL),
+        (S.binary_threshold_tuning, S.BINARY_THRESHOLD_TUNING_SQL),
         (C.class_score_report, C.CLASS_SCORE_REPORT_SQL),
         (C.softmax_probs, C.SOFTMAX_SQL),
         (C.format_report, C.FORMAT_REPORT_SQL),
@@ -157,3 +161,28 @@ def test_report_quarantine(spark, request, scratch, which, job, name, sql):
     q = spark.read.parquet(run + "/quarantine")
     assert q.select("score_id").distinct().count() == q.count()
     assert_same(q.select("score_id", "reason"), folder, sql)
+
+
+def test_thresholds_of_one_large_run(spark, scratch):
+    r = random.Random(2)
+    # Made up for the test: ties, a run of one class, and one run cut into many ranges.
+    rows = [(k, 1 if k % 3 else 2, k, int(r.random() < 0.4), r.choice([0.0, 1.0, round(r.random(), 2), r.random()])) for k in range(3000)]
+    rows += [(9000 + k, 3, k, 1, 0.5) for k in range(3)]
+    table = spark.createDataFrame(rows, "score_id long, run_id long, example_id long, label int, prob double")
+    table.write.parquet(scratch + "/binary_score_logs.parquet")
+    found = {x.run_id: x for x in S.binary_threshold_tuning(spark, scratch).collect()}
+    for run in (1, 2, 3):
+        own = [(p, y) for _, k, _, y, p in rows if k == run]
+        pos, neg = [p for p, y in own if y], [p for p, y in own if not y]
+        right = {t: sum((p >= t) == (y == 1) for p, y in own) for t in {p for p, _ in own}}
+        best = min(right, key=lambda t: (-right[t], t))
+        assert (found[run].n, found[run].n_pos, found[run].threshold, found[run].n_correct) == (len(own), len(pos), best, right[best])
+        auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / len(pos) / len(neg) if neg else None
+        assert found[run].auc == (None if auc is None else pytest.approx(auc))
+
+
+def test_totals_before_each_row(spark, scratch):
+    rows = spark.range(5000).selectExpr("if(id % 5 = 0, 1, 2) k", "id * 7 % 5000 o", "id % 11 a")
+    found = with_totals_before(rows, "k", "o", ["a"], scratch + "/ranges", ranges=7).toPandas().sort_values(["k", "o"])
+    assert found.groupby("k").a.cumsum().sub(found.a).tolist() == found.before_a.tolist()
+    assert spark.read.parquet(scratch + "/ranges").where("k = 2").select("_range").distinct().count() > 1
