@@ -104,11 +104,24 @@ def test_vectors(spark):
     links, group = Counter(x for p in pairs for x in p), groups(range(len(rows)), pairs)
     assert len(pairs) > 100
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
-    for cell_rows in (10, 4000):
-        found = {x.node: (x.links, x.component, x.kept) for x in embeddings.near_duplicate_vectors(table, cell_rows=cell_rows).collect()}
+    for exact in (True, False):
+        found = {x.node: (x.links, x.component, x.kept) for x in embeddings.near_duplicate_vectors(table, exact=exact).collect()}
         assert found == {k: (links[k], group[k], group[k] == k) for k in range(len(rows))}
 
 
+def test_vectors_right_at_the_threshold(spark):
+    r = np.random.default_rng(5)
+    x = r.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = r.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    y = 0.9801 * x + np.sqrt(1 - 0.9801**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(np.concatenate([x, y]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(4)
+    found = embeddings.near_duplicate_vectors(table).where("links = 1 and kept and node < 3000").count()
+    assert found >= 0.99 * 3000
+
+
 def test_similar_texts(docs, texts):
     grams = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := split(t)) else set() for i, t in texts.items()}
     pairs = [(a, b) for a in grams for b in grams if a < b and grams[a] and grams[b] and len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
