@@ -23,14 +23,23 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Further notices, which give labels but don't count as places.
 NOTICES = {
+    "affero general public license": "agpl",
     "apache license": "apache",
+    "boost software license": "bsl",
     "bsd license": "bsd",
     "creative commons attribution": "cc-by",
     "eclipse public license": "epl",
     "isc license": "isc",
+    "lesser general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl",
     "public domain": "public-domain",
+    # Opening words of licence texts, which often stand without the licence's name.
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "redistribution and use in source and binary forms": "bsd",
+    "this program is free software you can redistribute it and or modify it": "gpl",
+    "this software is provided as is without any express or implied warranty": "zlib",
 }
 
 TAG = "spdx license identifier"
@@ -41,6 +50,20 @@ _NEXT = re.compile(rf"[ \t]*({_TOKEN.pattern})")
 #: Licences that let a text be used without sharing what is made from it.
 PERMISSIVE = frozenset({"0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc-by-4.0", "cc0-1.0", "isc", "mit", "unlicense", "zlib"})
 
+#: Other identifiers in common use; with the permissive ones, those that a tag is trusted for.
+OTHERS = frozenset(
+    {
+        *("agpl-3.0", "artistic-2.0", "bsl-1.0", "cddl-1.0", "epl-1.0", "epl-2.0", "eupl-1.2", "gpl-2.0", "gpl-3.0", "lgpl-2.0", "lgpl-2.1", "lgpl-3.0"),
+        *("cc-by-3.0", "cc-by-nc-4.0", "cc-by-nc-nd-4.0", "cc-by-nc-sa-4.0", "cc-by-nd-4.0", "cc-by-sa-3.0", "cc-by-sa-4.0", "mpl-1.1", "mpl-2.0", "ofl-1.1", "psf-2.0", "wtfpl"),
+    }
+)
+
+
+def known(identifier: str) -> bool:
+    """Whether a licence identifier, in lower case, is in common use; it may name later versions too."""
+    return re.sub(r"\+$|-only$|-or-later$", "", identifier) in PERMISSIVE | OTHERS
+
+
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 #: Each byte as part of a word: A-Z lower-cased, letters, digits and non-ASCII bytes kept, everything else a space.
@@ -130,7 +153,8 @@ def scan(text: str) -> tuple[int, int, int | None, int | None, str, str, float,
         labels.add(label)
     found = [x for m in _EXPRESSION.finditer(text) if (x := evaluate(expression_at(text, m.end())))] if tagged else []
     labels = (labels - {""}).union(*(names for names, _ in found))
-    score = 1.0 if found else 1 - 0.5**notices
+    sure = any(all(map(known, names)) for names, _ in found)
+    score = 1.0 if sure else 1 - 0.5 ** (notices + len(found))
     return len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score, all(ok for _, ok in found) if found else None
 
 
@@ -148,8 +172,8 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def licence_findings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Each document as ``row`` (all its columns but the text) with what ``scan`` finds.
 
-    Words are runs of letters, digits and non-ASCII characters.  ``score`` is 1 for a text with a valid licence
-    expression; without one it nears 1 with each notice and is 0 with none.  ``permissive`` is null without an
+    Words are runs of letters, digits and non-ASCII characters.  ``score`` is 1 for a text with a valid expression of
+    known licences; without one it nears 1 with each notice and other expression, and is 0 with none.  ``permissive`` is null without an
     expression.  A null text is empty.
     """
     ship_package(docs.sparkSession)

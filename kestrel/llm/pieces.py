@@ -86,20 +86,24 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """The pieces of a SentencePiece model file with byte pieces (default: piece_bpe_32k.model in the folder TOKENIZER_DIR).
 
-    Such a file orders merged pieces by frequency; a piece of rank r gets the log probability that Zipf's law gives r.
+    Pieces keep the log scores that the file holds.  A file of merged pieces has ranks instead, in whole numbers, the most
+    frequent first; there a piece of rank r gets the log probability that Zipf's law gives r.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     n = len(model)
     spelling, words, byte_pieces = [], {}, np.zeros(256, np.int64)
-    ranks = np.arange(1, n + 1)
-    scores = -np.log(ranks) - np.log((1 / ranks).sum())
+    scores = np.array([model.get_score(k) for k in range(n)])
+    if (scores == np.floor(scores)).all():
+        ranks = np.arange(1, n + 1)
+        scores = -np.log(ranks) - np.log((1 / ranks).sum())
+    rarest = scores.min()
     for k in range(n):
         piece = model.id_to_piece(k)
         if model.is_byte(k):
             value = int(piece[3:5], 16)
             byte_pieces[value] = k
             spelling.append(bytes([value]))
-            scores[k] = -np.log(n) - BYTE_PENALTY
+            scores[k] = rarest - BYTE_PENALTY
         elif model.is_control(k) or model.is_unknown(k):
             spelling.append(b"")
         else:
@@ -145,7 +149,7 @@ def best_pieces(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) ->
         total = np.where(fresh[b], 0.0, best[b]) + score[low:high]
         groups = np.flatnonzero(np.append(True, e[1:] != e[:-1]))
         most = np.maximum.reduceat(total, groups)
-        top = np.flatnonzero(total == np.repeat(most, np.diff(np.append(groups, high - low))))[::-1]
+        top = np.flatnonzero(total == np.repeat(most, np.diff(np.append(groups, high - low))))  # of equal scores the last, longest piece stays
         best[e[groups]] = most
         chosen[e[top]], back[e[top]] = piece[low:high][top], b[top]
     used = np.zeros(n + 1, bool)

@@ -8,6 +8,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from kestrel.llm import embeddings, licences, mixing, pieces, qualitymodel, qualityrules, repeats, similartexts, substring, suffixsort, warc
 
@@ -154,6 +156,25 @@ def test_pieces_spell_the_text_at_the_best_score(docs):
                 assert sum(v.scores[k] for k in r.pieces) == pytest.approx(best(r.text))
 
 
+def test_scores_of_a_unigram_model(spark, scratch):
+    r = random.Random(8)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, True
+    model.normalizer_spec.name, model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = "identity", True, False
+    kinds = model.SentencePiece
+    syllables = ["".join(r.choice("abcdeé") for _ in range(r.randint(1, 5))) for _ in range(300)]
+    words = {"▁", *"abcdeé", *syllables, *("▁" + s for s in syllables[:150])}
+    for piece, score, kind in [("<unk>", 0, kinds.UNKNOWN), *((f"<0x{b:02X}>", 0, kinds.BYTE) for b in range(256)), *((w, -r.randint(64, 600) / 64, kinds.NORMAL) for w in sorted(words))]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    with open(scratch + "/made-up.model", "wb") as f:
+        f.write(model.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_file=scratch + "/made-up.model")
+    texts = [" ".join("".join(r.choice("abcdeéx漢") for _ in range(r.randint(1, 12))) for _ in range(20)) for _ in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pieces.encoded_texts(rows, pieces.load_vocabulary(scratch + "/made-up.model")).collect()
+    assert [x.pieces for x in sorted(found, key=lambda x: x.row.doc_id)] == library.encode(texts)
+
+
 def test_mix(docs, texts):
     found = mixing.mixed_documents(docs, block_words=1, shard_rows=4).collect()
     again = mixing.mixed_documents(docs.repartition(5), block_words=1, shard_rows=4).collect()
@@ -225,6 +246,27 @@ def test_licence_tags_within_a_line():
         assert licences.scan(text)[5:] == (labels, 1.0 if labels else 0.0, permissive)
 
 
+def test_licence_texts_and_unknown_identifiers():
+    opening = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software ("the Software")'
+    assert licences.scan(opening)[4:] == ("", "mit", 0.5, None)
+    assert licences.scan("Redistribution and use in source\nand binary forms, with or without modification")[5] == "bsd"
+    assert licences.scan("SPDX-License-Identifier: whatever")[5:] == ("whatever", 0.5, False)
+    assert licences.scan("SPDX-License-Identifier: GPL-2.0-or-later")[5:] == ("gpl-2.0-or-later", 1.0, False)
+
+
+def test_places_of_notices(spark):
+    r = random.Random(6)
+    # Made-up texts of the words that notices consist of.
+    texts = ["".join(r.choice(["CC", "by", "General", "public", "license", "ALL", "rights", "reserved", "é"]) + r.choice([" ", "-", ", ", "\n"]) for _ in range(60)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, ""])), "doc_id long, text string")
+    for x in licences.licence_findings(docs).collect():
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), ([*texts, "", ""])[x.row.doc_id]))
+        places = [(k, label) for phrase, label in licences.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        at = [k for k, _ in places]
+        assert (x.n_words, x.n_base, x.first_word, x.last_word) == (len(words), len(at), min(at, default=None), max(at, default=None))
+        assert x.base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_quality_rules(docs, texts):
     for r in qualityrules.judged_texts(docs).collect():
         text = texts[r.row.doc_id] or ""

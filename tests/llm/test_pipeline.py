@@ -19,3 +19,15 @@ def test_one_row_is_left_of_copies_that_share_an_id_or_have_none(spark):
     rows = [(1, text("a")), (1, text("a")), (1, text("b")), (2, text("a")), (None, text("c")), (None, text("c")), (None, text("c") + " end"), (None, text("b")), (None, text("d"))]
     left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted((r.doc_id or 9, r.text[0]) for r in left.collect()) == [(1, "a"), (1, "b"), (9, "c"), (9, "d")]
+
+
+def test_columns_of_any_name_are_returned_unchanged(spark):
+    text = " ".join(f"a{k}" for k in range(80))
+    docs = spark.createDataFrame([(1, text, 5, "x"), (2, text, 6, "y"), (3, None, 7, "z")], "doc_id long, text string, _key int, key string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns and sorted(tuple(r) for r in left.collect()) == [(1, text, 5, "x"), (3, None, 7, "z")]
+
+
+def test_no_documents(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/documents.parquet").limit(0).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
