@@ -31,10 +31,10 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, also among rows that share an id or have none."""
-    rows = docs.withColumn("_key", row_key(F.col("doc_id").cast("long"), F.xxhash64("text")))
-    dropped = similar_texts(rows, id_col="_key").where("not kept").select(F.col("node").alias("_key")).distinct()
-    left = rows.join(dropped, "_key", "left_anti").withColumn("_digest", F.md5(F.col("text").cast("binary")))
-    return left.dropDuplicates(["_key", "_digest"]).select(*docs.columns)
+    rows = docs.select(row_key(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), "text", F.struct("*").alias("row"))
+    dropped = similar_texts(rows.select("key", "text"), id_col="key").where("not kept").select(F.col("node").alias("key")).distinct()
+    left = rows.join(dropped, "key", "left_anti").withColumn("digest", F.md5(F.col("text").cast("binary")))
+    return left.dropDuplicates(["key", "digest"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
