@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.core import step
-from kestrel.operators import linear, pointfit
+from kestrel.operators import linear, pointfit, pointselect
 from kestrel.session import run_folder
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
@@ -264,6 +264,27 @@ def points_perceptron_fit(
     return _boundary(spark.read.parquet(base + "/history"))
 
 
+def points_model_selection(
+    spark: SparkSession,
+    folder: str,
+    epochs: int = 500,
+    perceptron_epochs: int = 25,
+    out: str | None = None,
+    max_rows_in_task: int = pointfit.MAX_ROWS_IN_TASK,
+) -> DataFrame:
+    """Per dataset how logistic models of three rates and a perceptron do on the quarter of its points held out, and which is best.
+
+    The best candidate's parameters are written per dataset.
+    """
+    base = run_folder(spark, "points_model_selection", out)
+    _clean(spark, folder).write.parquet(base + "/points")
+    points = spark.read.parquet(base + "/points")
+    pointselect.selected_models(points, base + "/large", epochs=epochs, perceptron_epochs=perceptron_epochs, max_rows_in_task=max_rows_in_task).write.parquet(base + "/candidates")
+    candidates = spark.read.parquet(base + "/candidates")
+    candidates.where("best").select("dataset_id", "candidate", "w_x", "w_y", "bias").write.parquet(base + "/models")
+    return candidates.select("dataset_id", "candidate", "n_train", "n_test", "n_correct", "best")
+
+
 def perceptron_step(
     spark: SparkSession,
     folder: str,

@@ -181,3 +181,29 @@ def test_whole_groups_releases_complete_groups_only():
             assert (f.k == k).sum() == keys.count(k)
         assert len(f) <= 5 + 30 + 4
     assert list(whole_groups(iter([]), "k")) == []
+
+
+@pytest.mark.parametrize("max_rows_in_task", [1_000_000, 40])
+def test_model_selection_matches_brute_force(spark, sf0001, scratch, max_rows_in_task):
+    import glob
+
+    epochs = 12
+    got = P.points_model_selection(spark, sf0001, epochs=epochs, perceptron_epochs=3, out=scratch, max_rows_in_task=max_rows_in_task).toPandas()
+    want, params = {}, {}
+    for d, g in duck(sf0001, P.CLEAN_POINTS_SQL + " ORDER BY dataset_id, seq, point_id").groupby("dataset_id"):
+        k = min(len(g), max(1, math.floor(len(g) * 0.25 + 0.5)))
+        train, test = g.iloc[: len(g) - k], g.iloc[len(g) - k :]
+        if not len(train):
+            continue
+        x, y, t = train.x.to_numpy(), train.y.to_numpy(), train.t.to_numpy(float)
+        models = {f"logistic {rate}": _brute_logistic(x, y, t, epochs, rate)[0][:3] for rate in (0.01, 0.1, 1.0)}
+        models["perceptron"] = _brute_perceptron(list(zip(x, y, t)), 3, 0.01, (0.0, 0.0, 0.0))[-1][:3]
+        right = {name: int((((w[0] * test.x + w[1] * test.y + w[2]) >= 0) == (test.t == 1)).sum()) for name, w in models.items()}
+        best = max(right, key=right.get)
+        want |= {(d, name): (len(train), k, n, name == best) for name, n in right.items()}
+        params[d] = (best, models[best])
+    assert {(r.dataset_id, r.candidate): (r.n_train, r.n_test, r.n_correct, r.best) for r in got.itertuples()} == want
+    (run,) = glob.glob(scratch + "/points_model_selection/run-*")
+    stored = {r.dataset_id: (r.candidate, (r.w_x, r.w_y, r.bias)) for r in spark.read.parquet(run + "/models").collect()}
+    assert stored.keys() == params.keys()
+    assert all(stored[d][0] == name and np.allclose(stored[d][1], w) for d, (name, w) in params.items())
