@@ -14,6 +14,7 @@ from kestrel.operators import encode, linear, rank
 from kestrel.session import run_folder
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
+from kestrel.streaming.scores import utc_day
 
 FEATURES = encode.FEATURES
 
@@ -134,6 +135,49 @@ FROM f GROUP BY 1
 """
 
 
+def admissions_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and field how far the clean records received then differ from all earlier ones.
+
+    ``distance`` is the largest gap between the two cumulative distributions.
+    Records are first counted per value and month.  These counts, not the
+    records, are then handed on to all later months, so the work after the
+    first aggregate grows with the values and months only.
+    """
+    fields = ["gre", "gpa", "rank", "admit"]
+    rows = clean.admissions_clean(_applicants(spark, folder)).withColumn("month", F.trunc(utc_day("received_at"), "month"))
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in fields]))
+    counts = rows.select("month", values.alias("v")).groupBy("month", "v.feature", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.select(F.explode(F.array(F.lit("new"), F.lit("old"))).alias("side"), "*", F.max("month").over(Window.partitionBy("feature")).alias("last"))
+    # A count is new in its own month and old in each later one.
+    own = F.when(F.col("side") == "new", F.array("month")).when(F.col("month") < F.col("last"), F.sequence(F.add_months("month", 1), "last", F.expr("INTERVAL 1 MONTH")))
+    spread = months.select("feature", "value", F.explode(own).alias("month"), *[F.when(F.col("side") == s, F.col("n")).otherwise(0).alias(s) for s in ("new", "old")])
+    both = spread.groupBy("month", "feature", "value").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    upto = Window.partitionBy("month", "feature").orderBy("value")
+    all_values = Window.partitionBy("month", "feature")
+    share = lambda side: F.sum(side).over(upto) / F.nullif(F.sum(side).over(all_values), F.lit(0))
+    gaps = both.withColumn("gap", F.abs(share("new") - share("old")))
+    mean = lambda side: F.sum(F.col("value") * F.col(side)) / F.nullif(F.sum(side), F.lit(0))
+    found = gaps.groupBy("month", "feature").agg(
+        F.sum("new").alias("n_new"), F.sum("old").alias("n_old"), mean("new").alias("mean_new"), mean("old").alias("mean_old"), F.max("gap").alias("distance")
+    )
+    return found.where((F.col("n_new") > 0) & (F.col("n_old") > 0))
+
+
+ADMISSIONS_DRIFT_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, CAST(gre AS DOUBLE) AS gre, gpa, CAST(rank AS DOUBLE) AS rank,
+             CAST(admit AS DOUBLE) AS admit FROM ({ADMISSIONS_CLEAN_SQL})),
+u AS (UNPIVOT c ON gre, gpa, rank, admit INTO NAME feature VALUE value),
+m AS (SELECT DISTINCT month FROM c),
+s AS (SELECT m.month, feature, value, count(*) FILTER (WHERE u.month = m.month) AS new, count(*) FILTER (WHERE u.month < m.month) AS old
+      FROM m JOIN u ON u.month <= m.month GROUP BY ALL),
+g AS (SELECT *, abs(sum(new) OVER w / sum(new) OVER a - sum(old) OVER w / nullif(sum(old) OVER a, 0)) AS gap FROM s
+      WINDOW w AS (PARTITION BY month, feature ORDER BY value), a AS (PARTITION BY month, feature))
+SELECT month, feature, CAST(sum(new) AS BIGINT) AS n_new, CAST(sum(old) AS BIGINT) AS n_old, sum(value * new) / sum(new) AS mean_new,
+  sum(value * old) / sum(old) AS mean_old, max(gap) AS distance
+FROM g GROUP BY month, feature HAVING sum(old) > 0
+"""
+
+
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """r1..r4 indicators for every applicants row (copies included)."""
     a = _applicants(spark, folder)

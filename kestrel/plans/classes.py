@@ -5,13 +5,15 @@ logged logit lists."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import arrays as A
 from kestrel.functions.core import argmax, log_softmax, once, relu, softmax
 from kestrel.functions.text import class_name, fixed
-from kestrel.session import run_folder
+from kestrel.session import run_folder, ship_package
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
 
@@ -306,6 +308,47 @@ SELECT model_id, true_label, predicted, CAST(floor(n / max(n) OVER (PARTITION BY
 """
 
 
+def sign_test(a: int, b: int) -> float:
+    """The chance that a + b tosses of a fair coin split at least as unevenly as into a and b."""
+    n, k = a + b, min(a, b)
+    if 2 * k >= n - 1:
+        return 1.0
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+    total = 0.0
+    while term > total * 1e-17:
+        total += term
+        term *= k / (n - k + 1)
+        k -= 1
+    return min(1.0, 2 * total)
+
+
+def network_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two networks and split, how often each is right on the images that both have scored, and whether the difference can be chance.
+
+    A network's latest usable output of an image counts.  ``p_value`` is that
+    of a sign test on the images that only one of the two gets right.
+    """
+    logs = _logs(spark, folder).where(clean.usable_logits())
+    latest = F.max(F.struct("scored_at", "score_id", argmax("logits").alias("predicted")))["predicted"].alias("predicted")
+    scored = logs.groupBy("image_id", "model_id").agg(latest)
+    images = clean.distinct_by_key(clean.images_usable(read_table(spark, folder, "image_records")).select("image_id", "split", "label"), ["image_id"])
+    # One entry for each network that has scored the image.
+    entries = F.sort_array(F.collect_list(F.struct("model_id", (F.col("predicted") == F.col("label")).alias("right"))))
+    by_image = scored.join(images, "image_id").groupBy("image_id", "split").agg(entries.alias("own"))
+    pairs = F.flatten(F.transform("own", lambda a, i: F.transform(F.filter("own", lambda b, j: j > i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    pairs = by_image.select("split", F.explode(pairs).alias("p")).select("split", "p.*")
+    a, b = F.col("a.right"), F.col("b.right")
+    counts = pairs.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"), "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(a & b).alias("both_right"),
+        F.count_if(a & ~b).alias("only_a"),
+        F.count_if(b & ~a).alias("only_b"),
+        F.count_if(~a & ~b).alias("both_wrong"),
+    )
+    ship_package(spark)
+    return counts.withColumn("p_value", F.udf(lambda a, b: sign_test(a, b), "double")("only_a", "only_b"))  # one row per two networks and split
+
+
 # ---------------------------------------------------------------- arrays
 
 

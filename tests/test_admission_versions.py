@@ -1,4 +1,4 @@
-"""Versions of admission records, audits of their files, and cross-validation."""
+"""Versions of admission records, their drift, audits of their files, and cross-validation."""
 
 import datetime
 
@@ -11,7 +11,7 @@ from kestrel.sources import clean
 from tests.oracle import assert_same, duck
 
 
-@pytest.mark.parametrize("job, sql", [(A.admissions_history, A.ADMISSIONS_HISTORY_SQL), (A.admissions_file_audit, A.ADMISSIONS_FILE_AUDIT_SQL)])
+@pytest.mark.parametrize("job, sql", [(A.admissions_history, A.ADMISSIONS_HISTORY_SQL), (A.admissions_file_audit, A.ADMISSIONS_FILE_AUDIT_SQL), (A.admissions_drift, A.ADMISSIONS_DRIFT_SQL)])
 def test_matches_sql(spark, sf001, odd, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
     assert_same(job(spark, odd), odd, sql)
