@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.core import step
 from kestrel.operators import linear, pointfit, pointselect
+from kestrel.operators.separate import class_gaps
 from kestrel.session import run_folder
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
@@ -315,3 +316,14 @@ STEP_SQL = """
 SELECT point_id, z, CASE WHEN z IS NOT NULL AND NOT isnan(z) AND z >= 0 THEN 1.0 ELSE 0.0 END AS out
 FROM (SELECT point_id, x * 1.0 + y * 1.0 + -1.0 AS z FROM (SELECT DISTINCT * FROM labeled_points))
 """
+
+
+def points_separability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset whether any line separates its classes, and the width of the widest gap between them.
+
+    A perceptron comes to rest only where ``separable`` is true, and sooner
+    the wider the gap.  Copies can't move the classes' borders, so only the
+    counts need them removed.
+    """
+    counts = _clean(spark, folder).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("t") == 1).alias("n_pos"))
+    return counts.join(class_gaps(clean.points_usable(_raw(spark, folder))), "dataset_id")

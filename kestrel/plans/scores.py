@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import metrics as M
+from kestrel.operators.isotonic import calibration_steps
 from kestrel.operators.rank import with_totals_before
 from kestrel.session import run_folder
 from kestrel.sources import clean
@@ -182,3 +183,29 @@ SELECT run_id, CAST(p + q AS BIGINT) AS n, CAST(p AS BIGINT) AS n_pos, auc, prob
   CAST(p + nb - pb AS BIGINT) AS n_correct, (p + nb - pb) / (p + q) AS accuracy
 FROM t JOIN a USING (run_id) WHERE k = 1
 """
+
+
+def binary_recalibration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per run the probabilities that its logged scores really stand for: one row per level of the calibrated value.
+
+    The calibrated values never fall as the logged ones rise, and have the
+    least squared error against the labels of all functions that do so.  The
+    levels are written as ``levels``, and every valid score with its
+    calibrated probability as ``scores``.
+    """
+    base = run_folder(spark, "binary_recalibration", out)
+    _valid(spark, folder).write.parquet(base + "/valid")
+    valid = spark.read.parquet(base + "/valid")
+    valid.groupBy("run_id", "prob").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_pos")).write.parquet(base + "/counts")
+    counts = spark.read.parquet(base + "/counts")
+    calibrated = (F.col("n_pos") / F.col("n")).alias("calibrated")
+    calibration_steps(counts).select("*", calibrated).write.parquet(base + "/levels")
+    levels = spark.read.parquet(base + "/levels")
+    # A probability's level is the number of levels that begin at or below it.
+    starts = levels.select("run_id", F.col("prob_from").alias("prob"), F.lit(1).alias("start"))
+    marked = counts.select("run_id", "prob").join(starts, ["run_id", "prob"], "left").fillna(0, ["start"])
+    level = (F.col("before_start") + F.col("start")).cast("int").alias("level")
+    numbered = with_totals_before(marked, "run_id", "prob", ["start"], base + "/starts").select("run_id", "prob", level)
+    values = numbered.join(levels.select("run_id", "level", "calibrated"), ["run_id", "level"]).select("run_id", "prob", "calibrated")
+    valid.join(values, ["run_id", "prob"]).select(*valid.columns, "calibrated").write.parquet(base + "/scores")
+    return levels

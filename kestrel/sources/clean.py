@@ -148,7 +148,11 @@ def admissions_clean(applicants: DataFrame) -> DataFrame:
 
 def points_checked(points: DataFrame) -> DataFrame:
     """Distinct points with binary target ``t`` and a quarantine reason."""
-    d = distinct_by_key(points, ["point_id"])
+    return _points_judged(distinct_by_key(points, ["point_id"]))
+
+
+def _points_judged(points: DataFrame) -> DataFrame:
+    """Every row with binary target ``t`` and a quarantine reason."""
     reason = first_failure(
         [
             (~is_finite("x"), "x is null or not finite"),
@@ -156,7 +160,12 @@ def points_checked(points: DataFrame) -> DataFrame:
             (F.col("label").isNull(), "label is null"),
         ]
     )
-    return d.withColumn("t", (F.col("label") == 1).cast("int")).withColumn("reason", reason)
+    return points.withColumn("t", (F.col("label") == 1).cast("int")).withColumn("reason", reason)
+
+
+def points_usable(points: DataFrame) -> DataFrame:
+    """Learnable rows, copies included: dataset_id, x, y, t."""
+    return _points_judged(points).where(F.col("reason").isNull()).select("dataset_id", "x", "y", "t")
 
 
 def points_clean(points: DataFrame) -> DataFrame:
