@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import arrays as A
 from kestrel.operators import network, rank
+from kestrel.operators.closest import closest_images
 from kestrel.session import run_folder, ship_package
 from kestrel.sources import clean
 from kestrel.sources.tables import read_table
@@ -229,3 +230,23 @@ HEAD_ROWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY image_id) - 1 AS INTEGER) AS pos, image_id, label
 FROM ({VALID_IMAGES_SQL}) WHERE split = 'train' ORDER BY image_id LIMIT 25
 """
+
+
+def image_leak_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per valid test image the closest valid training image, its label, and the sum of their pixels' squared differences.
+
+    Of equally close images the one with the lowest id counts; without
+    training images the three are NULL.  Test images that are also training
+    images are written as ``leaks``, and as ``baseline`` the share of test
+    images whose label their closest training image gives.
+    """
+    base = run_folder(spark, "image_leak_check", out)
+    valid_images(spark, folder).write.partitionBy("split").parquet(base + "/images")
+    images = spark.read.schema("image_id long, label int, pixels binary, split string").parquet(base + "/images")
+    test, train = (images.where(F.col("split") == s).drop("split") for s in ("test", "train"))
+    found = test.select("image_id", "label").join(closest_images(test, train), "image_id", "left")
+    found.select("image_id", "label", "nearest_id", "nearest_label", "distance").write.parquet(base + "/closest")
+    closest = spark.read.parquet(base + "/closest")
+    closest.where("distance = 0").write.parquet(base + "/leaks")
+    closest.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("nearest_label") == F.col("label")).cast("double")).alias("accuracy")).write.parquet(base + "/baseline")
+    return closest
