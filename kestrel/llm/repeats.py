@@ -218,10 +218,13 @@ def _compared(find: Callable[[Iterator[Shard]], Iterator[Found]]) -> Callable[[I
 def row_key(id: Column, text_hash: Column) -> Column:
     """A number that rows of equal id and text share, and others seldom, however many rows have the same id or none.
 
-    It keeps the order of ids of up to 47 bits; rows without an id (null or ``LAST_ID``) come after them.
+    It keeps the order of ids within 2^46 of 0; other ids, and then rows without an id (null or ``LAST_ID``), come after them.
     """
-    own = F.shiftleft(id, 16).bitwiseOR(text_hash.bitwiseAND(F.lit(0xFFFF)))
-    return F.when(id.isNull() | (id == LAST_ID), text_hash.bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))).otherwise(own)
+    bits = lambda hashed: hashed.bitwiseAND(F.lit((1 << 61) - 1))
+    small = F.shiftleft(id, 16).bitwiseOR(text_hash.bitwiseAND(F.lit(0xFFFF)))
+    large = bits(F.xxhash64(id, text_hash)).bitwiseOR(F.lit(1 << 62))
+    none = bits(text_hash).bitwiseOR(F.lit(3 << 61))
+    return F.when(id.isNull() | (id == LAST_ID), none).when(id.between(-(1 << 46), (1 << 46) - 1), small).otherwise(large)
 
 
 def prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
