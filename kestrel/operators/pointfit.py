@@ -12,17 +12,16 @@ sizes:
   counted rows (an explicit count, so adaptive execution does not fold
   the CPU-heavy fits into a few tasks) and sorted by dataset.  Logistic
   descent streams whole datasets out of the sorted partition in chunks
-  and fits every dataset of a chunk at once: each epoch is one vectorised
-  NumPy pass over the chunk with per-dataset sums by ``bincount``, so
+  and fits every dataset of a chunk at once: each epoch is a vectorised
+  NumPy pass over the chunk in blocks, with sums per dataset, so
   thousands of tiny datasets cost no more than one large one.  The
   perceptron, a sequential rule, runs a tight loop per dataset
   (``applyInPandas``);
 * a larger dataset is never held whole.  Logistic descent runs one
-  grouped aggregate per epoch over the cached rows of all large datasets.
+  pass per epoch over the cached blocks of all large datasets.
   The perceptron, whose updates depend on every earlier row, streams the
   rows in ``seq`` order through one task per dataset, a batch at a time,
-  and runs one job per epoch.  Ids, parameters and histories of large
-  datasets stay in tables under the run folder.
+  and runs one job per epoch.
 
 Both paths compute the same formulas and give the same models.
 """
@@ -30,9 +29,11 @@ Both paths compute the same formulas and give the same models.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,34 +132,49 @@ def whole_groups(batches, key: str, chunk_rows: int = FIT_CHUNK_ROWS):
 # ------------------------------------------------------------ logistic
 
 
+BLOCK_ROWS = 16_384  # rows of a pass whose columns stay in a core's cache
+
+
+def _logistic_sums(x, y, t, counts, w) -> np.ndarray:
+    """Per dataset the sums over its points of the loss, the right answers, and the loss's slope by w_x, w_y and bias.
+
+    Points are sorted by dataset, ``counts`` of them each; ``w`` has a row
+    for each parameter and a column for each dataset.
+    """
+    w_x, w_y, bias = (v[0] if len(counts) == 1 else np.repeat(v, counts) for v in w)
+    with np.errstate(over="ignore"):
+        p = 1.0 / (1.0 + np.exp(-(w_x * x + w_y * y + bias)))
+    q = np.clip(p, CLAMP, 1.0 - CLAMP)
+    loss = -np.log(np.abs(q - (1.0 - t)))  # of q for target 1, of 1 - q for target 0
+    right = (p >= 0.5) == (t == 1.0)
+    g = np.where(p == q, p - t, 0.0)
+    if len(counts) == 1:
+        return np.array([[loss.sum()], [np.count_nonzero(right)], [g @ x], [g @ y], [g.sum()]])
+    return np.add.reduceat(np.stack([loss, right, g * x, g * y, g]), np.cumsum(counts) - counts, axis=1)
+
+
 def _logistic_segments(seg, n_seg, x, y, t, w, epochs, rate):
     """Evaluate and update ``epochs`` times, for many datasets at once.
 
     Evaluation k gives the loss and accuracy at the parameters after k
-    updates.  ``seg`` numbers each row's dataset 0..n_seg-1.  Parameters are arrays
-    with one entry per dataset; means per dataset are segment sums
-    (``bincount``) over the dataset's row count.  Returns an array of shape
+    updates.  ``seg`` numbers each row's dataset 0..n_seg-1 in ascending
+    order.  Every pass goes through the rows in blocks.  Returns an array of shape
     (epochs + 1, 5, n_seg): loss, accuracy, w_x, w_y, bias per evaluation.
     """
+    blocks = []
+    for low in range(0, len(seg), BLOCK_ROWS):
+        own = slice(low, low + BLOCK_ROWS)
+        first, last = seg[own][0], seg[own][-1]
+        blocks.append((slice(first, last + 1), (x[own], y[own], t[own], np.bincount(seg[own] - first))))
     cnt = np.bincount(seg, minlength=n_seg).astype(np.float64)
-    wx = np.full(n_seg, float(w[0]))
-    wy = np.full(n_seg, float(w[1]))
-    b = np.full(n_seg, float(w[2]))
+    params = np.repeat(np.array(w, np.float64)[:, None], n_seg, axis=1)
     ev = np.empty((epochs + 1, 5, n_seg))
     for k in range(epochs + 1):
-        z = wx[seg] * x + wy[seg] * y + b[seg]
-        with np.errstate(over="ignore"):
-            p = 1.0 / (1.0 + np.exp(-z))
-        q = np.clip(p, CLAMP, 1.0 - CLAMP)
-        ev[k, 0] = np.bincount(seg, -(t * np.log(q) + (1.0 - t) * np.log(1.0 - q)), n_seg) / cnt
-        ev[k, 1] = np.bincount(seg, ((p >= 0.5).astype(np.float64) == t).astype(np.float64), n_seg) / cnt
-        ev[k, 2], ev[k, 3], ev[k, 4] = wx, wy, b
-        if k == epochs:
-            break
-        g = np.where((p >= CLAMP) & (p <= 1.0 - CLAMP), p - t, 0.0)
-        wx = wx - rate * (np.bincount(seg, g * x, n_seg) / cnt)
-        wy = wy - rate * (np.bincount(seg, g * y, n_seg) / cnt)
-        b = b - rate * (np.bincount(seg, g, n_seg) / cnt)
+        sums = np.zeros((5, n_seg))
+        for datasets, points in blocks:
+            sums[:, datasets] += _logistic_sums(*points, params[:, datasets])
+        ev[k, :2], ev[k, 2:] = sums[:2] / cnt, params
+        params = params - rate * (sums[2:] / cnt)
     return ev
 
 
@@ -178,7 +194,7 @@ def _history_frame(ids, ev) -> pd.DataFrame:
         "w_x": ev[after, 2, :].T.reshape(-1),
         "w_y": ev[after, 3, :].T.reshape(-1),
         "bias": ev[after, 4, :].T.reshape(-1),
-        "mistakes": pd.array([None] * (n_seg * (epochs + 1)), dtype="Int64"),
+        "mistakes": pd.arrays.IntegerArray(np.zeros(n_seg * (epochs + 1), np.int64), np.ones(n_seg * (epochs + 1), bool)),
     }
     return pd.DataFrame(cols)
 
@@ -218,52 +234,56 @@ def logistic_history(
 
     out = by_dataset(small, small_rows).sortWithinPartitions("dataset_id").mapInPandas(fit, HISTORY_SCHEMA)
     if big_ids is not None:
-        out = out.unionByName(_logistic_big(spark, big, big_ids, epochs, rate, start))
+        out = out.unionByName(_logistic_big(spark, big, epochs, rate, start))
     return out
 
 
-def _logistic_big(spark, big, big_ids, epochs, rate, start) -> DataFrame:
-    """Distributed descent for large datasets: one grouped aggregate per epoch.
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of points as one row: its datasets, their numbers of points, and x, y and t sorted by dataset."""
+    for batch in batches:
+        if len(batch):
+            dataset, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            ids, counts = np.unique(dataset, return_counts=True)
+            points = np.stack(columns)[:, np.argsort(dataset, kind="stable")]
+            yield pa.record_batch([pa.array([ids]), pa.array([counts]), pa.array([points.tobytes()], pa.binary())], names=["ids", "counts", "points"])
 
-    Evaluation k is written with the parameters that update k leads to, and
-    evaluation k + 1 reads them from there.
+
+def _logistic_big(spark, big, epochs, rate, start) -> DataFrame:
+    """Distributed descent for large datasets, one pass over their cached points per epoch.
+
+    The points lie in blocks, spread evenly whatever dataset they belong to.
+    Every partition gives one row of sums for an epoch.  The parameters and the
+    history pass through Spark's driver: 20 KB for 500 epochs of a dataset,
+    which has more points than a task may hold.
     """
-    path = run_folder(spark, "logistic_large")
-    rows = big.persist(StorageLevel.MEMORY_AND_DISK)
-    wx, wy, b = (F.lit(float(v)) for v in start)
-    params = big_ids.select("dataset_id", wx.alias("w_x"), wy.alias("w_y"), b.alias("bias"))
-    p, t = F.col("_p"), F.col("t")
-    q = F.least(F.greatest(p, F.lit(CLAMP)), F.lit(1.0 - CLAMP))
-    g = F.when((p >= CLAMP) & (p <= 1.0 - CLAMP), p - t).otherwise(F.lit(0.0))
-    z = F.col("w_x") * F.col("x") + F.col("w_y") * F.col("y") + F.col("bias")
+    ids, sizes = np.array(sorted(tuple(r) for r in dataset_sizes(big).collect())).T
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(sizes.sum() / (cores * MAX_ROWS_IN_TASK))
+    packed = big.select("dataset_id", "x", "y", "t").mapInArrow(_packed, "ids array<long>, counts array<long>, points binary")
+    # As an RDD of arrays a pass costs half as much as one over a table.
+    blocks = packed.repartition(tasks).rdd.map(lambda r: (np.searchsorted(ids, r.ids), np.array(r.counts), np.frombuffer(r.points).reshape(3, -1)))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def sums_at(params: np.ndarray) -> np.ndarray:
+        def run(own: Iterator[tuple]) -> Iterator[np.ndarray]:
+            sums = np.zeros((5, len(ids)))
+            for at, counts, points in own:
+                sums[:, at] += _logistic_sums(*points, counts, params[:, at])
+            yield sums
+
+        return sum(blocks.mapPartitions(run).collect())
+
+    params = np.repeat(np.array(start, np.float64)[:, None], len(ids), axis=1)
+    ev = np.empty((epochs + 1, 5, len(ids)))
     try:
         for k in range(epochs + 1):
-            (
-                rows.join(params, "dataset_id")
-                .withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
-                .groupBy("dataset_id")
-                .agg(
-                    F.avg(-(t * F.log(q) + (F.lit(1.0) - t) * F.log(F.lit(1.0) - q))).alias("loss"),
-                    F.avg(((p >= 0.5).cast("double") == t).cast("double")).alias("accuracy"),
-                    *[F.first(c).alias(c) for c in ("w_x", "w_y", "bias")],
-                    (F.first("w_x") - rate * F.avg(g * F.col("x"))).alias("next_x"),
-                    (F.first("w_y") - rate * F.avg(g * F.col("y"))).alias("next_y"),
-                    (F.first("bias") - rate * F.avg(g)).alias("next_bias"),
-                )
-                .write.parquet(f"{path}/epoch={k}")
-            )
-            params = spark.read.parquet(f"{path}/epoch={k}").select(
-                "dataset_id", F.col("next_x").alias("w_x"), F.col("next_y").alias("w_y"), F.col("next_bias").alias("bias")
-            )
+            means = sums_at(params) / sizes
+            ev[k, :2], ev[k, 2:] = means[:2], params
+            params = params - rate * means[2:]
     finally:
-        rows.unpersist()
-    here = F.struct("accuracy", "w_x", "w_y", "bias")
-    after = F.coalesce(F.lead(here).over(Window.partitionBy("dataset_id").orderBy("epoch")), here)
-    return (
-        spark.read.parquet(path)
-        .select("dataset_id", "epoch", "loss", after.alias("after"))
-        .select("dataset_id", "epoch", "loss", "after.*", F.lit(None).cast("long").alias("mistakes"))
-    )
+        blocks.unpersist()
+    history = spark.createDataFrame(_history_frame(ids, ev).drop(columns="mistakes"), HISTORY_SCHEMA[:-1])
+    return history.withColumn("mistakes", F.lit(None).cast("long"))
 
 
 # ---------------------------------------------------------- perceptron

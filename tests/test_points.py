@@ -77,6 +77,21 @@ def test_logistic_large_path_equals_task_path(spark, sf0001):
         assert np.allclose(a[c], b[c], rtol=1e-10, atol=1e-14)
 
 
+def test_logistic_large_datasets_take_one_job_per_epoch(spark, sf0001):
+    points = spark.read.parquet(sf0001 + "/labeled_points.parquet").selectExpr("dataset_id", "x", "y", "int(label = 1) AS t").where("x + y < 1e300").dropna()
+
+    def jobs(epochs):
+        group = f"large-{epochs}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            pointfit.logistic_history(points, epochs=epochs, max_rows_in_task=40)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) - jobs(2) == 10
+
+
 def test_logistic_history_with_boundary_matches_brute_force(spark, sf0001):
     epochs = 12
     got = P.logistic_fit_mean(spark, sf0001, epochs=epochs).toPandas()
