@@ -155,6 +155,17 @@ def decode_normalize(pixels: list, scale=PIXEL_SCALE, mean=PIXEL_MEAN, std=PIXEL
     return (raw.astype(np.float64) / scale - mean) / std
 
 
+#: Images decoded at a time: an image takes 8 times its bytes as numbers, and as much again while they are normalised.
+DECODED_ROWS = 1024
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = DECODED_ROWS) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in batches of at most ``rows``, without copying them."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def relu_forward(net: Network, x: np.ndarray) -> np.ndarray:
     """Logits of a ReLU network: ReLU after every layer but the last."""
     h = x
@@ -203,9 +214,7 @@ def score_images(
     )
 
     def run(batches):
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
+        for rb in in_slices(batches):
             x = decode_normalize(rb.column("pixels").to_pylist())
             if output == "first_layer":
                 w, b = net.layers[0]
@@ -255,7 +264,7 @@ def _shard_changes(current: Network, rate: float, batch_size: int) -> Callable[[
     """Images (_shard, label, pixels), sorted by shard -> each shard's sum of batch losses, batches, and change of the parameters."""
 
     def images(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield from zip(*(batch.column(k).to_pylist() for k in ("_shard", "label", "pixels")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,15 @@ def test_dense_layer(spark, sf0001):
     assert g.shape[1] == 128 and np.allclose(g, x @ w + b, atol=1e-9)
 
 
+def test_images_are_decoded_in_slices():
+    import pyarrow as pa
+
+    batches = [pa.record_batch([list(range(low, high))], names=["image_id"]) for low, high in ((0, 2500), (2500, 2500), (2500, 2600))]
+    slices = list(N.in_slices(batches))
+    assert [len(b) for b in slices] == [1024, 1024, 452, 100]
+    assert [i for b in slices for i in b.column(0).to_pylist()] == list(range(2600))
+
+
 def test_inference_and_epoch_loss(spark, sf0001):
     inf = W.saved_network_inference(spark, sf0001, (501, 502)).toPandas()
     df, x = _images(sf0001)
