@@ -13,8 +13,8 @@ log-likelihood with hand-written backpropagation.  The training images
 are dealt to a fixed number of shards in whole batches.  In each epoch every
 shard reads its images in a new order and updates its own copy of the
 parameters batch by batch; the sum of all shards' changes gives the next
-parameters.  How the network is trained doesn't depend on how many images
-there are.
+parameters.  Shards of many images take several turns in an epoch, with the
+changes summed after each, so a task never reads more than a bounded number.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.core import keyed_uniform
 from kestrel.operators import rank
-from kestrel.session import ship_package
+from kestrel.session import run_folder, ship_package
 
 PIXEL_SCALE = 255.0
 PIXEL_MEAN = 0.1307
@@ -155,6 +155,9 @@ def decode_normalize(pixels: list, scale=PIXEL_SCALE, mean=PIXEL_MEAN, std=PIXEL
     return (raw.astype(np.float64) / scale - mean) / std
 
 
+#: Images that one task sorts or trains on, about 40 MB.
+IMAGES_PER_TASK = 50_000
+
 #: Images decoded at a time: an image takes 8 times its bytes as numbers, and as much again while they are normalised.
 DECODED_ROWS = 1024
 
@@ -281,10 +284,18 @@ def _shard_changes(current: Network, rate: float, batch_size: int) -> Callable[[
     return run
 
 
-def dealt_images(train: DataFrame, shards: int, batch_size: int, seed: int) -> DataFrame:
-    """image_id, label, pixels and ``_shard``: shuffled once, then dealt in whole batches, so that only one batch of all is short."""
-    ranked = rank.uniform_rank(train.select("image_id", "label", "pixels"), "image_id", "shard", seed, rank_col="_rank")
-    return ranked.withColumn("_shard", (F.floor(F.col("_rank") / batch_size) % shards).cast("int")).drop("_rank")
+def dealt_images(train: DataFrame, shards: int, batch_size: int, seed: int, images_per_task: int = IMAGES_PER_TASK) -> DataFrame:
+    """image_id, label, pixels, ``_turn`` and ``_shard``: shuffled once, then dealt in whole batches, so that only one batch of all is short.
+
+    There are as many turns, of about equal size, as it takes for a shard to have at most ``images_per_task`` images in one.
+    """
+    n = train.count()
+    ranked = rank.uniform_rank(train.select("image_id", "label", "pixels"), "image_id", "shard", seed, n, "_rank", images_per_task)
+    each = math.ceil(n / batch_size / shards)  # batches of a shard
+    turns = max(1, math.ceil(each / max(1, images_per_task // batch_size)))
+    batch = F.floor(F.col("_rank") / batch_size)
+    turn = F.floor(batch / (shards * max(1, math.ceil(each / turns))))
+    return ranked.withColumn("_turn", turn.cast("int")).withColumn("_shard", (batch % shards).cast("int")).drop("_rank")
 
 
 def fit_mlp(
@@ -295,33 +306,43 @@ def fit_mlp(
     seed: int = 42,
     batch_size: int = 64,
     shards: int = 4,
+    images_per_task: int = IMAGES_PER_TASK,
 ) -> tuple[Network, list[float]]:
     """Mini-batch descent on mean NLL; returns the network and the epoch losses.
 
     ``train`` has image_id, label and pixels.  ``shards`` tasks train side by
-    side; more of them are faster, but learn less in an epoch, as each sees
-    the others' changes only after it.  The epoch loss is the unweighted mean
-    of all batch losses, each taken before its batch's update.  The images
-    are shuffled into their shards once.  Without images there are no losses.
+    side; more of them are faster, but learn less in a turn, as each sees
+    the others' changes only after it.  An epoch has as many turns as it takes
+    for a task to train on at most ``images_per_task`` images in each.  The
+    epoch loss is the unweighted mean of all batch losses, each taken before
+    its batch's update.  The images are shuffled into their turns and shards
+    once.  Without images there are no losses.
     """
-    ship_package(train.sparkSession)
-    base = dealt_images(train, shards, batch_size, seed).repartitionByRange(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
+    ship_package(spark)
+    folder = run_folder(spark, "network_training")
+    dealt_images(train, shards, batch_size, seed, images_per_task).write.partitionBy("_turn").parquet(folder)
+    images = spark.read.schema("image_id long, label int, pixels binary, _shard int, _turn int").parquet(folder)
+    numbers = sorted(r._turn for r in images.select("_turn").distinct().collect())
+    turns = [images.where(F.col("_turn") == k).repartitionById(shards, "_shard").persist(StorageLevel.MEMORY_AND_DISK) for k in numbers]
     net = init_network(sizes, seed)
     losses: list[float] = []
     try:
-        for e in range(1, epochs + 1):
-            ordered = base.withColumn("_u", keyed_uniform(f"epoch{e}", F.col("image_id"), seed)).sortWithinPartitions("_shard", "_u", "image_id")
-            changes = ordered.select("_shard", "label", "pixels").mapInArrow(_shard_changes(net, rate, batch_size), "loss double, batches long, change array<double>").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                total = changes.agg(F.sum("loss"), F.sum("batches")).first()
-                if not total[1]:
-                    break
-                losses.append(total[0] / total[1])
-                # One row per network parameter: their number is fixed by the architecture.
-                summed = changes.select(F.posexplode("change").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).orderBy("pos")
-                net = Network.from_flat(net.sizes, net.flat() + np.array([r.v for r in summed.collect()]))
-            finally:
-                changes.unpersist()
+        for e in range(1, epochs + 1) if turns else ():
+            loss = batches = 0
+            for turn in turns:
+                ordered = turn.withColumn("_u", keyed_uniform(f"epoch{e}", F.col("image_id"), seed)).sortWithinPartitions("_shard", "_u", "image_id")
+                changes = ordered.select("_shard", "label", "pixels").mapInArrow(_shard_changes(net, rate, batch_size), "loss double, batches long, change array<double>").persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    total = changes.agg(F.sum("loss"), F.sum("batches")).first()
+                    loss, batches = loss + total[0], batches + total[1]
+                    # One row per network parameter: their number is fixed by the architecture.
+                    summed = changes.select(F.posexplode("change").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("v")).orderBy("pos")
+                    net = Network.from_flat(net.sizes, net.flat() + np.array([r.v for r in summed.collect()]))
+                finally:
+                    changes.unpersist()
+            losses.append(loss / batches)
     finally:
-        base.unpersist()
+        for turn in turns:
+            turn.unpersist()
     return net, losses

@@ -106,21 +106,28 @@ def uniform_rank(
     seed: int = 42,
     n_rows: int | None = None,
     rank_col: str = "rank",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Rank rows by a seeded keyed draw ``u(tag, key)``, ties by key."""
+    """Rank rows by a seeded keyed draw ``u(tag, key)``, ties by key.
+
+    A task ranks whole buckets, so wide rows need fewer in each.
+    """
     n = df.count() if n_rows is None else n_rows
     u = keyed_uniform(tag, F.col(key), seed)
     d = df.withColumn("_u", u)
-    out = with_global_rank(d, uniform_bucket(F.col("_u"), bucket_count(n)), [F.col("_u"), F.col(key)], rank_col)
+    out = with_global_rank(d, uniform_bucket(F.col("_u"), bucket_count(n, rows_per_bucket)), [F.col("_u"), F.col(key)], rank_col)
     return out.drop("_u")
 
 
 def key_rank(
-    df: DataFrame, key: str, n_rows: int | None = None, rank_col: str = "rank"
+    df: DataFrame, key: str, n_rows: int | None = None, rank_col: str = "rank", rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Rank rows by a unique numeric key (0 for the smallest key)."""
+    """Rank rows by a unique numeric key (0 for the smallest key).
+
+    A task ranks whole buckets, so wide rows need fewer in each.
+    """
     n = df.count() if n_rows is None else n_rows
-    b = with_quantile_bucket(df, key, bucket_count(n), "_kb")
+    b = with_quantile_bucket(df, key, bucket_count(n, rows_per_bucket), "_kb")
     return with_global_rank(b, F.col("_kb"), [F.col(key)], rank_col).drop("_kb")
 
 

@@ -134,6 +134,16 @@ def test_images_are_dealt_in_whole_batches(spark, sf001):
     assert len(sizes) == 3 and sum(math.ceil(n / 64) for n in sizes) == math.ceil(tr.count() / 64)
 
 
+def test_tasks_train_on_a_bounded_number_of_images(spark, sf001):
+    tr = I.valid_images(spark, sf001).where(F.col("split") == "train")
+    dealt = N.dealt_images(tr, 2, 16, seed=1, images_per_task=70)
+    sizes = {(r._turn, r._shard): r["count"] for r in dealt.groupBy("_turn", "_shard").count().collect()}
+    assert sum(sizes.values()) == tr.count() and max(sizes.values()) <= 70 and len(sizes) >= tr.count() / 70
+    assert sum(math.ceil(n / 16) for n in sizes.values()) == math.ceil(tr.count() / 16)
+    _, losses = N.fit_mlp(tr, [784, 16, 10], epochs=3, rate=0.01, images_per_task=70)
+    assert losses[2] < losses[1] < losses[0]
+
+
 def test_training_does_not_depend_on_partitioning(spark, sf001):
     tr = I.valid_images(spark, sf001).where(F.col("split") == "train")
     net, losses = N.fit_mlp(tr, [784, 16, 10], epochs=3, rate=0.01)
