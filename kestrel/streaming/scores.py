@@ -115,7 +115,8 @@ def upsert_score_log(spark: SparkSession, source: str, out: str, files_per_batch
             if folders:
                 held = batch.sparkSession.read.option("basePath", target).parquet(*folders)
                 new = fresh.join(held.select("score_id", "logged_day"), ["score_id", "logged_day"], "left_anti")
-            new.write.mode("append").partitionBy("logged_day").parquet(target)
+            # Rows of a day meet before they are written, else every task writes a file for every day.
+            new.hint("rebalance", "logged_day").write.mode("append").partitionBy("logged_day").parquet(target)
         finally:
             fresh.unpersist()
 

@@ -5,6 +5,8 @@ import os
 import shutil
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from kestrel.streaming import scores
 
 SCHEMA = scores.BINARY_LOG_SCHEMA
@@ -51,6 +53,15 @@ def test_upsert_keeps_one_row_per_key_through_restarts(spark, scratch):
     assert [f.name for f in got.schema.fields] == [f.name for f in SCHEMA.fields]
 
 
+def test_a_batch_writes_few_files_a_day(spark, scratch):
+    src = os.path.join(scratch, "arrivals")
+    rows = spark.range(200_000).selectExpr("id AS score_id", "1L AS run_id", "id AS example_id", "1 AS label", "rand(1) AS prob", "timestamp_seconds(1772000000 + id % 10 * 86400) AS scored_at")
+    rows.withColumn("logged_at", F.col("scored_at")).write.parquet(src)
+    got = scores.upsert_score_log(spark, src, os.path.join(scratch, "upsert"))
+    assert got.count() == 200_000
+    assert 10 <= len(got.inputFiles()) <= 20
+
+
 def test_replayed_batch_adds_nothing(spark, scratch):
     """A batch written before its checkpoint commit is replayed on restart."""
     src = os.path.join(scratch, "arrivals")
