@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.session import ship_package
 
 CLOSEST = "image_id long, distance long, nearest_id long, nearest_label int"
+COMPARED_ROWS = 1024  # images of either kind whose distances a task holds at a time
 ROUNDING = 1e-3  # more than the error of a distance, whose square is exact
 
 
@@ -27,6 +28,13 @@ def _matrix(pixels: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(pixels), np.uint8).reshape(len(pixels), -1).astype(np.float64)
 
 
+def _in_slices(batches: Iterator[pd.DataFrame], rows: int = COMPARED_ROWS) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in frames of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact for bytes: all sums are whole numbers below 2^53."""
     return (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * (a @ b.T)
@@ -34,7 +42,7 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compared(images: pd.DataFrame, references: pd.DataFrame) -> pd.DataFrame:
     """The closest reference of each image, the one with the lowest id on ties."""
-    rows = 1024
+    rows = COMPARED_ROWS
     if images.empty or references.empty:
         return pd.DataFrame(columns=[c.split()[0] for c in CLOSEST.split(", ")])
     references = references.sort_values("image_id")
@@ -69,9 +77,9 @@ def closest_images(images: DataFrame, references: DataFrame, max_cells: int = 10
     centres = _matrix(references.orderBy(F.xxhash64("image_id"), "image_id").select("pixels").limit(cells).toPandas()["pixels"])
 
     def in_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            distances = squared_distances(_matrix(batch["pixels"]), centres) if len(batch) else np.empty((0, len(centres)))
-            yield batch.assign(cell=distances.argmin(axis=1).astype(np.int32), away=np.sqrt(distances.min(axis=1, initial=np.inf)))
+        for batch in _in_slices(batches):
+            distances = squared_distances(_matrix(batch["pixels"]), centres)
+            yield batch.assign(cell=distances.argmin(axis=1).astype(np.int32), away=np.sqrt(distances.min(axis=1)))
 
     fields = "image_id long, label int, pixels binary"
     dealt = references.select("image_id", "label", "pixels").mapInPandas(in_cells, fields + ", cell int, away double")
@@ -82,11 +90,10 @@ def closest_images(images: DataFrame, references: DataFrame, max_cells: int = 10
     blocks = max(1, math.ceil(images.count() / part_rows))
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                away = np.sqrt(squared_distances(_matrix(batch["pixels"]), centres))
-                near = away[:, filled] - radius <= away.min(axis=1)[:, None] + ROUNDING
-                yield batch.assign(cells=[filled[row].tolist() for row in near])
+        for batch in _in_slices(batches):
+            away = np.sqrt(squared_distances(_matrix(batch["pixels"]), centres))
+            near = away[:, filled] - radius <= away.min(axis=1)[:, None] + ROUNDING
+            yield batch.assign(cells=[filled[row].tolist() for row in near])
 
     part_count = F.create_map(*[F.lit(int(v)) for item in parts.items() for v in item])[F.col("cell")]
     place = F.xxhash64("image_id")

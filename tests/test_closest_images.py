@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kestrel.operators.closest import closest_images
+from kestrel.operators.closest import _in_slices, closest_images
 from kestrel.plans import images as I
 from tests.oracle import duck
 
@@ -42,6 +42,13 @@ def test_no_training_images(spark, sf0001, scratch):
     assert found and all(r.nearest_id is None and r.nearest_label is None and r.distance is None for r in found)
 
 
+def test_distances_are_worked_out_in_slices():
+    batches = [pd.DataFrame({"image_id": range(low, high)}) for low, high in ((0, 2500), (2500, 2500), (2500, 2600))]
+    slices = list(_in_slices(iter(batches)))
+    assert [len(s) for s in slices] == [1024, 1024, 452, 100]
+    assert pd.concat(slices).image_id.tolist() == list(range(2600))
+
+
 def test_copies_and_small_tasks(spark):
     rng = np.random.default_rng(5)
     shapes = rng.integers(0, 256, (6, 16))
