@@ -15,8 +15,7 @@ sizes:
   and fits every dataset of a chunk at once: each epoch is a vectorised
   NumPy pass over the chunk in blocks, with sums per dataset, so
   thousands of tiny datasets cost no more than one large one.  The
-  perceptron, a sequential rule, runs a tight loop per dataset
-  (``applyInPandas``);
+  perceptron, a sequential rule, runs a tight loop per dataset of a chunk;
 * a larger dataset is never held whole.  Logistic descent runs one
   pass per epoch over the cached blocks of all large datasets.
   The perceptron, whose updates depend on every earlier row, streams the
@@ -290,14 +289,16 @@ def _logistic_big(spark, big, epochs, rate, start) -> DataFrame:
 
 
 def perceptron_pass(x, y, t, wx, wy, b, rate):
-    """One ordered pass of the perceptron rule; returns (wx, wy, b, mistakes)."""
+    """One ordered pass of the perceptron rule; returns (wx, wy, b, mistakes).
+
+    Targets are 0 or 1.  Lists, which are faster to go through than arrays,
+    are taken as they are, so that several passes can share them.
+    """
     mistakes = 0
-    for xi, yi, ti in zip(x.tolist(), y.tolist(), t.tolist()):
-        pred = 1.0 if wx * xi + wy * yi + b >= 0 else 0.0
-        err = ti - pred
-        if err != 0:
+    for xi, yi, ti in zip(*(v if isinstance(v, list) else v.tolist() for v in (x, y, t))):
+        if (wx * xi + wy * yi + b >= 0) != ti:
             mistakes += 1
-            step = rate * err
+            step = rate if ti else -rate
             wx = wx + step * xi
             wy = wy + step * yi
             b = b + step
@@ -321,18 +322,21 @@ def perceptron_history(
     pts = points.select("dataset_id", "seq", "x", "y", F.col("t").cast("double").alias("t"))
     small, big, big_ids, small_rows = split_by_size(pts, max_rows_in_task)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq", kind="stable")
-        x, y, t = (pdf[c].to_numpy(np.float64) for c in ("x", "y", "t"))
-        wx, wy, b = start
-        d = int(pdf["dataset_id"].iloc[0])
-        rows = []
-        for e in range(1, epochs + 1):
-            wx, wy, b, m = perceptron_pass(x, y, t, wx, wy, b, rate)
-            rows.append((d, e, None, None, wx, wy, b, m))
-        return _frame(rows)
-
-    out = by_dataset(small, small_rows).groupBy("dataset_id").applyInPandas(fit, HISTORY_SCHEMA)
+    def fit(batches):
+        for chunk in whole_groups(batches, "dataset_id"):
+            ids, first = np.unique(chunk["dataset_id"].to_numpy(), return_index=True)
+            x, y, t = chunk["x"].to_numpy(), chunk["y"].to_numpy(), (chunk["t"] == 1).to_numpy()
+            rows = []
+            for d, low, high in zip(ids.tolist(), first, [*first[1:], len(chunk)]):
+                own = [v[low:high].tolist() for v in (x, y, t)]
+                w, mistakes = start, None
+                for e in range(1, epochs + 1):
+                    if mistakes != 0:  # a pass without mistakes changes nothing, nor do those after it
+                        *w, mistakes = perceptron_pass(*own, *w, rate)
+                    rows.append((d, e, None, None, *w, mistakes))
+            yield _frame(rows)
+
+    out = by_dataset(small, small_rows).sortWithinPartitions("dataset_id", "seq").mapInPandas(fit, HISTORY_SCHEMA)
     if big_ids is not None:
         out = out.unionByName(_perceptron_big(spark, big, big_ids, epochs, rate, start))
     return out
@@ -371,7 +375,7 @@ def _perceptron_big(spark, big, big_ids, epochs, rate, start) -> DataFrame:
                         yield pd.DataFrame([(dataset, *w, mistakes)], columns=names)
                     dataset, mistakes = d, 0
                     w = tuple(float(part[c].iloc[0]) for c in ("w_x", "w_y", "bias"))
-                *w, m = perceptron_pass(part["x"], part["y"], part["t"], *w, rate)
+                *w, m = perceptron_pass(part["x"], part["y"], part["t"] == 1, *w, rate)
                 mistakes += m
         if dataset is not None:
             yield pd.DataFrame([(dataset, *w, mistakes)], columns=names)

@@ -42,7 +42,7 @@ def _fit_chunk(chunk: pd.DataFrame, fraction: float, epochs: int, perceptron_epo
     steps = []
     for k in range(len(fits)):
         low, high = np.searchsorted(own, (k, k + 1))
-        points = [v[train][low:high] for v in (x, y, t)]
+        points = [v[train][low:high].tolist() for v in (x, y, t == 1)]
         w = start
         for _ in range(perceptron_epochs):
             *w, _ = pointfit.perceptron_pass(*points, *w, PERCEPTRON_RATE)

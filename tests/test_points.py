@@ -163,6 +163,15 @@ def test_perceptron_chunk_chain_equals_task_path(spark, sf0001):
         assert a[c].tolist() == b[c].tolist()
 
 
+def test_perceptron_passes_end_with_the_last_mistake(spark):
+    x, y, t = [0.5, -0.5, 0.25], [0.0, 0.0, 0.0], [True, False, True]
+    *w, mistakes = pointfit.perceptron_pass(x, y, t, 0.0, 0.0, 0.0, 0.01)
+    assert mistakes == 2 and np.allclose(w, (0.0075, 0.0, 0.0))
+    points = spark.createDataFrame([(1, k, *p) for k, p in enumerate(zip(x, y, map(int, t)))], "dataset_id long, seq long, x double, y double, t int")
+    found = pointfit.perceptron_history(points, epochs=4).orderBy("epoch").collect()
+    assert [r.mistakes for r in found] == [2, 0, 0, 0] and len({(r.w_x, r.w_y, r.bias) for r in found}) == 1
+
+
 def test_perceptron_step_literal(spark):
     df = spark.createDataFrame([(1, 1, 0.2, 0.0, 1), (1, 2, 0.9, 0.0, 0)], "dataset_id long, seq long, x double, y double, t int")
     r = pointfit.perceptron_one_pass(df, (0.5, 0.0, 0.5), 0.01).first()
