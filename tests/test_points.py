@@ -126,6 +126,12 @@ def test_loss_trend(spark, sf0001):
     assert [bool(v) for v in sub.rising.iloc[1:]] == [b > a for a, b in zip(losses, losses[1:])]
 
 
+def test_loss_trend_of_large_datasets(spark, sf0001):
+    a, b = (P.loss_trend(spark, sf0001, epochs=12, max_rows_in_task=n).orderBy("dataset_id", "epoch").toPandas() for n in (1_000_000, 40))
+    assert a[["dataset_id", "epoch"]].equals(b[["dataset_id", "epoch"]]) and a.rising.isna().equals(b.rising.isna())
+    assert np.allclose(a.loss, b.loss, rtol=1e-10)
+
+
 def _brute_perceptron(rows, epochs, rate, w):
     wx, wy, b = w
     out = []
