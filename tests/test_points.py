@@ -113,6 +113,12 @@ def test_logistic_history_with_boundary_matches_brute_force(spark, sf0001):
                 assert r.slope is None or math.isnan(r.slope)
 
 
+def test_logistic_history_of_large_datasets(spark, sf0001):
+    a, b = (P.logistic_fit_mean(spark, sf0001, epochs=6, max_rows_in_task=n).orderBy("dataset_id", "epoch").toPandas() for n in (1_000_000, 40))
+    assert a.columns.tolist() == b.columns.tolist() and len(a) == len(b) > 0
+    assert np.allclose(a.astype(float), b.astype(float), rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
 def test_loss_trend(spark, sf0001):
     tr = P.loss_trend(spark, sf0001, epochs=25).orderBy("dataset_id", "epoch").toPandas()
     pdf = _clean_pdf(sf0001)
