@@ -158,23 +158,29 @@ def binary_daily_accuracy(
     return spark.read.parquet(result)
 
 
-def class_hourly_accuracy(
-    spark: SparkSession, source: str, out: str, late_days: int = 3, files_per_batch: int | None = None
-) -> DataFrame:
-    """n valid outputs and n_correct (first largest logit = label) per
-    network and UTC hour of scoring."""
-    s = arriving(spark, source, CLASS_LOG_SCHEMA, files_per_batch)
-    valid = s.where(
+def hourly_hits(outputs: DataFrame, late_days: int) -> DataFrame:
+    """The counts of ``class_hourly_accuracy`` for a stream of logged outputs."""
+    valid = outputs.where(
         F.col("logits").isNotNull()
         & (F.size("logits") == 10)
         & F.forall("logits", lambda x: is_finite(x))
         & F.col("label").between(0, 9)
     )
-    d = valid.withWatermark("scored_at", f"{late_days + 1} days").dropDuplicatesWithinWatermark(["score_id"])
-    agg = d.groupBy("model_id", utc_hour("scored_at").alias("hour")).agg(
+    # Outputs are judged before copies are dropped, so their logits are never shuffled.
+    judged = valid.select("score_id", "model_id", "scored_at", (argmax("logits") == F.col("label")).alias("correct"))
+    d = judged.withWatermark("scored_at", f"{late_days + 1} days").dropDuplicatesWithinWatermark(["score_id"])
+    return d.groupBy("model_id", utc_hour("scored_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(argmax("logits") == F.col("label")).alias("n_correct"),
+        F.count_if("correct").alias("n_correct"),
     )
+
+
+def class_hourly_accuracy(
+    spark: SparkSession, source: str, out: str, late_days: int = 3, files_per_batch: int | None = None
+) -> DataFrame:
+    """n valid outputs and n_correct (first largest logit = label) per
+    network and UTC hour of scoring."""
+    agg = hourly_hits(arriving(spark, source, CLASS_LOG_SCHEMA, files_per_batch), late_days)
     result = out + "/result"
     run_available(agg.writeStream.outputMode("complete").foreachBatch(_overwrite(result)), out + "/checkpoint")
     return spark.read.parquet(result)
