@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from kestrel.operators.closest import _in_slices, closest_images
+from kestrel.operators.closest import _in_slices, closest_images, grouped_cells
 from kestrel.plans import images as I
 from tests.oracle import duck
 
@@ -60,3 +60,16 @@ def test_copies_and_small_tasks(spark):
     want = closest(rows[:80], rows[80:])
     assert len(found) == 80 and {r.image_id: (r.distance, r.nearest_id, r.nearest_label) for r in found} == want
     assert sum(r.distance == 0 for r in found) > 10
+
+
+def test_neighbouring_cells_share_a_group():
+    rng = np.random.default_rng(3)
+    shape = rng.permutation(np.repeat(np.arange(5), 8))
+    centres = shape[:, None] * 50.0 + rng.integers(0, 3, (40, 16))
+    groups = grouped_cells(centres, np.full(40, 10), 80)
+    assert len(set(zip(shape, groups))) == len(set(groups)) == 5
+    sizes = rng.integers(0, 60, 40)
+    sizes[7] = 500  # larger than a group may be
+    groups = grouped_cells(centres, sizes, 100)
+    held = np.bincount(groups, sizes)
+    assert sorted(held)[-1] == 500 and sorted(held)[-2] <= 100 and len(held) < 30
